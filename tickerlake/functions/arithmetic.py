@@ -14,8 +14,3 @@ def safe_subtract(*terms: str) -> str:
 def safe_divide(numerator: str, denominator: str) -> str:
     """The true quotient as a double; null if either side is null or the divisor is 0."""
     return f"(CAST({numerator} AS DOUBLE) / nullif(CAST({denominator} AS DOUBLE), 0))"
-
-
-def percent_change(new: str, old: str) -> str:
-    """The change from ``old`` to ``new`` in percent; null if ``old`` is 0. Decimals stay decimals."""
-    return f"(({new} - {old}) * 100 / nullif({old}, 0))"

@@ -24,14 +24,14 @@ def finite(value: str) -> str:
 def fixed_point(value: str, precision: int = 18, scale: int = 4) -> str:
     """A double rounded half away from zero from its shortest decimal form; null if it does not fit.
 
-    Spark's cast gets there by printing the double, which dominates a price scan. Only values next to a
-    tie, or too large for exact double arithmetic, need that; the rest are rounded as scaled integers.
+    Spark's cast gets there by printing the double, which would dominate a price scan. Only values next to a
+    tie, or too large for double arithmetic, take that way; the rest are rounded as scaled integers.
     """
     target = f"DECIMAL({precision}, {scale})"
     scaled = f"({value}) * 1e{scale}"
     digits = min(precision, 13)
     return f"""CASE
-        WHEN abs({scaled}) < 1e{digits - 1} AND abs({scaled} - rint({scaled})) < 0.49D
+        WHEN abs({scaled}) < 1e{digits - 1} AND abs({scaled} - rint({scaled})) < 0.499D
         THEN CAST(CAST(CAST(rint({scaled}) AS BIGINT) AS DECIMAL({digits}, 0)) * 1e-{scale}BD AS {target})
         ELSE try_cast({value} AS {target}) END"""
 

@@ -7,6 +7,7 @@ sessions, not calendar days. With one row per day, a partition cannot outgrow th
 import math
 
 from tickerlake.functions.calendars import MARKET_CALENDAR
+from tickerlake.functions.casts import nan_to_null
 
 SERIES = "PARTITION BY symbol ORDER BY date"
 RUNNING = f"({SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -25,14 +26,18 @@ def rolling(aggregate: str, value: str, sessions: int) -> str:
 
 
 def full_rolling(aggregate: str, value: str, sessions: int) -> str:
-    """Like :func:`rolling`, but null unless the frame holds ``sessions`` non-null values."""
-    is_full = f"{rolling('count', value, sessions)} = {sessions}"
-    return f"CASE WHEN {is_full} THEN {rolling(aggregate, value, sessions)} END"
+    """A moving sum, mean or deviation of doubles that is null unless the frame is full of non-null values.
+
+    Spark recomputes a frame for every row, so counting its values would be as costly as the aggregate.
+    Instead a null poisons the frame as NaN, and the row number tells whether the frame is full.
+    """
+    poisoned = rolling(aggregate, f"coalesce({value}, CAST('NaN' AS DOUBLE))", sessions)
+    return f"CASE WHEN {SESSION_NUMBER} >= {sessions} THEN {nan_to_null(poisoned)} END"
 
 
 def sma(value: str, sessions: int) -> str:
     """The simple moving average."""
-    return full_rolling("avg", value, sessions)
+    return f"({full_rolling('sum', value, sessions)} / {sessions})"
 
 
 def volatility(value: str, sessions: int) -> str:
@@ -40,10 +45,9 @@ def volatility(value: str, sessions: int) -> str:
     return full_rolling("stddev_samp", value, sessions)
 
 
-def bollinger_bands(value: str, sessions: int = 21, deviations: int = 2) -> tuple[str, str]:
-    """The upper and the lower band around the moving average."""
-    middle, reach = sma(value, sessions), f"{deviations} * {volatility(value, sessions)}"
-    return f"{middle} + {reach}", f"{middle} - {reach}"
+def bollinger_bands(average: str, deviation: str, deviations: int = 2) -> dict[str, str]:
+    """``upper_band`` and ``lower_band``, from a moving average and the deviation over the same frame."""
+    return {"upper_band": f"{average} + {deviations} * {deviation}", "lower_band": f"{average} - {deviations} * {deviation}"}
 
 
 def return_pct(close: str, previous_close: str) -> str:
@@ -55,7 +59,7 @@ def rsi(close: str, previous_close: str, sessions: int = 14) -> str:
     """The relative strength index from plain means: gains as a share of all movement; null if flat."""
     change = f"({close} - {previous_close})"
     gains = rolling("sum", f"greatest({change}, 0)", sessions)
-    return f"100 * ({gains} / nullif({full_rolling('sum', f'abs{change}', sessions)}, 0))"
+    return f"100 * try_divide({gains}, {full_rolling('sum', f'abs{change}', sessions)})"
 
 
 def atr(high: str, low: str, previous_close: str, sessions: int = 14) -> str:

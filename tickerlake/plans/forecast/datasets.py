@@ -108,12 +108,23 @@ def sequence_samples(rows: DataFrame) -> DataFrame:
 
 
 def sequence_checksums(samples: DataFrame) -> DataFrame:
-    """Replace the arrays by figures that a receiver can verify: a position-weighted sum and block means."""
+    """Replace the arrays by figures that a receiver can verify: a position-weighted sum and block means.
+
+    The rows are exploded and summed up again within their task. That runs as generated code, several times
+    faster than Spark's interpreted array lambdas.
+    """
     width = len(MODEL_FEATURES)
-    weighted_step = " + ".join(f"(i * {width} + {j + 1}) * step[{j}]" for j in range(width))
-    plain_step = " + ".join(f"step[{j}]" for j in range(width))
-    figures = {"weighted_sum": f"aggregate(transform(inputs, (step, i) -> {weighted_step}), 0D, (sum, x) -> sum + x)"}
-    for block in range(BLOCKS):
-        total = f"aggregate(blocks[{block}], 0D, (sum, step) -> sum + {plain_step})"
-        figures[f"block_{block + 1}"] = f"{total} / {BLOCK_ROWS * width}"
-    return samples.selectExpr("* EXCEPT (inputs, blocks)", *named(figures))
+    keys = [name for name in samples.columns if name not in ("inputs", "blocks")]
+    row = f"(block * {BLOCK_ROWS} + row_in_block)"
+    steps = (
+        samples.selectExpr("*", "posexplode(blocks) AS (block, block_rows)")
+        .selectExpr("*", "posexplode(block_rows) AS (row_in_block, step)")
+        .selectExpr(
+            *keys,
+            "block",
+            " + ".join(f"({row} * {width} + {j + 1}) * inputs[{row}][{j}]" for j in range(width)) + " AS weighted",
+            " + ".join(f"step[{j}]" for j in range(width)) + " AS plain",
+        )
+    )
+    means = {f"block_{b + 1}": f"sum(if(block = {b}, plain, 0)) / {BLOCK_ROWS * width}" for b in range(BLOCKS)}
+    return summarise(steps, keys, {"weighted_sum": "sum(weighted)", **means})

@@ -35,10 +35,20 @@ def error_metrics(predicted: str) -> dict[str, str]:
     }
 
 
-def graded_metrics(predictions: DataFrame, **other_aggregates: str) -> DataFrame:
-    """Per symbol, the five metrics of ``predicted_close``, the ``grade`` and any other aggregates."""
-    aggregates = {"test_count": "count(*)", **other_aggregates, **error_metrics("predicted_close")}
-    return summarise(predictions, ["symbol"], aggregates).selectExpr("*", f"{GRADE} AS grade")
+def _graded(predictions: DataFrame, keys: Sequence[str], context: dict[str, str]) -> DataFrame:
+    return summarise(predictions, keys, context | error_metrics("predicted_close")).selectExpr("*", f"{GRADE} AS grade")
+
+
+def graded_metrics(predictions: DataFrame) -> DataFrame:
+    """Per symbol, the five metrics of ``predicted_close`` and the ``grade``."""
+    return _graded(predictions, ["symbol"], {"test_count": "count(*)"})
+
+
+def graded_against_baseline(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`graded_metrics`, with the samples that the model was fitted on and the baseline's error."""
+    baseline = error_metrics("previous_close")["rmse"]
+    context = {"train_count": "max(fit_count)", "test_count": "count(*)", "baseline_rmse": baseline}
+    return _graded(predictions, keys, context)
 
 
 def compare_forecasters(predictions: DataFrame, forecasters: Sequence[str]) -> DataFrame:

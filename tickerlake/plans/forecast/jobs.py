@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans.forecast import evaluation, linear
+from tickerlake.operators.reshape import unpivot
+from tickerlake.plans.forecast import evaluation, linear, neural
 from tickerlake.plans.forecast.datasets import WINDOW, feature_bounds
 from tickerlake.plans.forecast.packed import pack, predict_held_out, predict_next
 from tickerlake.plans.forecast.training import stop_early
@@ -60,9 +61,17 @@ def forecast_per_symbol(features: DataFrame, output_dir: str) -> DataFrame:
     """Fit a model to each symbol alone, store the test predictions, and grade each against the baseline."""
     packed = pack(model_features(features)).where("validation_count > 0")
     predictions = _store(predict_held_out(packed, {"predicted_close": linear.own_model}), output_dir, "predictions")
-    baseline = evaluation.error_metrics("previous_close")["rmse"]
-    metrics = evaluation.graded_metrics(predictions, train_count="max(fit_count)", baseline_rmse=baseline)
-    return metrics.selectExpr("symbol", "train_count", "* EXCEPT (symbol, train_count)")
+    return evaluation.graded_against_baseline(predictions, ["symbol"])
+
+
+def forecast_with_networks(features: DataFrame, output_dir: str, settings: neural.Settings) -> DataFrame:
+    """Train the three networks for every symbol, store the test predictions, and grade each symbol's three."""
+    packed = checkpointed(pack(model_features(features)).where("train_count > 0"))
+    forecasters = {name: neural.train_forecaster(packed, name, settings) for name in neural.ARCHITECTURES}
+    predictions = _store(predict_held_out(packed, forecasters), output_dir, "predictions")
+    shared_columns = [name for name in predictions.columns if name not in forecasters]
+    by_model = unpivot(predictions, shared_columns, cast_to="double", field_name="model", value_name="predicted_close")
+    return evaluation.graded_against_baseline(by_model, ["symbol", "model"])
 
 
 def compare_models(features: DataFrame, output_dir: str) -> DataFrame:

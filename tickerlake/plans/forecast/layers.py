@@ -1,0 +1,159 @@
+"""The few layers that the neural forecasters need, as NumPy kernels for use inside tasks.
+
+Signals have the shape (steps, channels, samples). A layer returns its output and a function that carries a
+gradient back through it.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+
+class Tape:
+    """One pass through a network: deals each layer its part of the flat weights and of their gradient."""
+
+    def __init__(self, weights: np.ndarray | None, noise: np.random.Generator | None = None):
+        self.weights, self.noise = weights, noise
+        self.gradient = None if weights is None else np.zeros_like(weights)
+        self.shapes: list[tuple[int, ...]] = []
+
+    def take(self, *shape: int) -> tuple[np.ndarray, np.ndarray]:
+        """Without weights, a pass only records the shapes that the layers ask for."""
+        start = sum(map(math.prod, self.shapes))
+        self.shapes.append(shape)
+        if self.weights is None:
+            return np.zeros(shape), np.zeros(shape)
+        part = slice(start, start + math.prod(shape))
+        return self.weights[part].reshape(shape), self.gradient[part].reshape(shape)
+
+
+Layer = Callable[[Tape, np.ndarray], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
+
+
+def chain(*layers: Layer) -> Layer:
+    """The layers one after another."""
+
+    def layer(tape, x):
+        ways_back = []
+        for inner in layers:
+            x, way_back = inner(tape, x)
+            ways_back.append(way_back)
+
+        def backward(error):
+            for way_back in reversed(ways_back):
+                error = way_back(error)
+            return error
+
+        return x, backward
+
+    return layer
+
+
+def side_by_side(*branches: Layer) -> Layer:
+    """Equally wide branches on one input, with their channels joined."""
+
+    def layer(tape, x):
+        outputs, ways_back = zip(*(branch(tape, x) for branch in branches), strict=True)
+
+        def backward(error):
+            return sum(back(part) for back, part in zip(ways_back, np.split(error, len(branches), 1), strict=True))
+
+        return np.concatenate(outputs, 1), backward
+
+    return layer
+
+
+def per_block(blocks: int, inner: Layer) -> Layer:
+    """Apply one layer to each block of steps alone, and flatten each result into a single step."""
+
+    def layer(tape, x):
+        y, way_back = inner(tape, np.concatenate(np.split(x, blocks), 2))
+
+        def backward(error):
+            return np.concatenate(np.split(way_back(np.hstack(error).reshape(y.shape)), blocks, 2))
+
+        return np.stack(np.split(y.reshape(-1, y.shape[2]), blocks, 1)), backward
+
+    return layer
+
+
+def convolution(filters: int, width: int) -> Layer:
+    """A zero-padded convolution of odd width over the steps; of width 1, a dense layer."""
+
+    def layer(tape, x):
+        steps, channels, _ = x.shape
+        weights, gradient = tape.take(filters, width * channels + 1)
+        padded = np.pad(x, [(width // 2, width // 2), (0, 0), (0, 0)])
+        inputs = np.concatenate([*(padded[i : i + steps] for i in range(width)), np.ones_like(x[:, :1])], 1)
+
+        def backward(error):
+            gradient[:] = (error @ inputs.mT).sum(0)
+            spread = np.zeros_like(padded)
+            for i, part in enumerate(np.split(weights.T[:-1] @ error, width, 1)):
+                spread[i : i + steps] += part
+            return spread[width // 2 :][:steps]
+
+        return weights @ inputs, backward
+
+    return layer
+
+
+def relu(tape, x):
+    """Keep the positive values."""
+    return np.maximum(x, 0), lambda error: error * (x > 0)
+
+
+def max_pool(tape, x):
+    """The greater of each two steps."""
+    y = np.maximum(x[::2], x[1::2])
+    return y, lambda error: error.repeat(2, 0) * (x == y.repeat(2, 0))
+
+
+def dropout(rate: float) -> Layer:
+    """Silence a share of the values, in training passes only."""
+
+    def layer(tape, x):
+        kept = 1 if tape.noise is None else (tape.noise.random(x.shape) >= rate).astype(x.dtype) / (1 - rate)
+        return x * kept, lambda error: error * kept
+
+    return layer
+
+
+def bidirectional_lstm(units: int, every_step: bool) -> Layer:
+    """Two LSTMs that read the steps in opposite directions; gives all their states, or only the final ones."""
+
+    def layer(tape, x):
+        steps, channels, samples = x.shape
+        weights, gradient = tape.take(2, 4 * units, channels + units + 1)
+        inputs = np.ones((steps + 1, 2, channels + units + 1, samples), x.dtype)
+        inputs[:-1, 0, :channels], inputs[:-1, 1, :channels] = x, x[::-1]
+        states = inputs[:, :, channels:-1]
+        states[0], cell, trace = 0, 0, []
+        for step in range(steps):
+            signals = np.tanh(weights @ inputs[step]).reshape(2, 4, units, samples)
+            write, keep, show = (signals[:, :3].swapaxes(0, 1) + 1) / 2
+            before, cell = cell, keep * cell + write * signals[:, 3]
+            squashed = np.tanh(cell)
+            states[step + 1] = show * squashed
+            trace.append((signals, write, keep, show, before, squashed))
+
+        def backward(error):
+            errors = np.zeros_like(inputs)
+            errors[-len(error) :, :, channels:-1] = np.stack([error[:, :units], error[::-1, units:]], 1)
+            at_cell = 0
+            for step in reversed(range(steps)):
+                signals, write, keep, show, before, squashed = trace[step]
+                at_state = errors[step + 1, :, channels:-1]
+                at_cell = at_cell + at_state * show * (1 - squashed**2)
+                at_gates = [at_cell * signals[:, 3] / 2, at_cell * before / 2, at_state * squashed / 2, at_cell * write]
+                at_signals = np.concatenate(at_gates, 1) * (1 - signals**2).reshape(2, -1, samples)
+                gradient[:] += at_signals @ inputs[step].mT
+                errors[step] += weights.mT @ at_signals
+                at_cell = at_cell * keep
+            return errors[:-1, 0, :channels] + errors[-2::-1, 1, :channels]
+
+        shown = states[1:] if every_step else states[-1:]
+        return np.concatenate([shown[:, 0], shown[::-1, 1]], 1), backward
+
+    return layer

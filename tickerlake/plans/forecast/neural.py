@@ -1,0 +1,155 @@
+"""Three recurrent forecasters, trained for every symbol in two stages.
+
+First one network learns from all symbols, data-parallel: in each epoch every task trains a copy on its own
+series, and Spark averages the copies. Then the task that scores a symbol tunes that network to it. A symbol
+has only a few hundred samples, so this needs far fewer passes than training each from nothing.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tickerlake.plans.forecast import layers
+from tickerlake.plans.forecast.datasets import BLOCKS, WINDOW
+from tickerlake.plans.forecast.packed import Forecaster, Series, sum_over_tasks
+from tickerlake.plans.forecast.training import Epoch, stop_early
+from tickerlake.plans.research.features import MODEL_FEATURES
+
+ARCHITECTURES = ("block_cnn_bilstm", "bilstm", "three_branch_cnn_bilstm")
+
+# A network's output is the change from the last close, in this unit of the scaled range.
+CHANGE_UNIT = 0.05
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The size of the networks and the length of their training. The defaults suit executors without GPUs."""
+
+    filters: int = 8
+    units: int = 8
+    branch_convolutions: int = 1
+    recurrent_layers: int = 1
+    dropout: float = 0.2
+    batch_size: int = 256
+    learning_rate: float = 0.01
+    shared_epochs: int = 2
+    symbol_epochs: int = 1
+    seed: int = 0
+
+
+def architecture(name: str, settings: Settings) -> layers.Layer:
+    """The layers of one of the ``ARCHITECTURES``."""
+    recurrent = []
+    for remaining in reversed(range(settings.recurrent_layers)):
+        recurrent += [layers.bidirectional_lstm(settings.units, remaining > 0), layers.dropout(settings.dropout)]
+
+    def convolved(width: int) -> layers.Layer:
+        return layers.chain(layers.convolution(settings.filters, width), layers.relu)
+
+    def branch(width: int) -> layers.Layer:
+        return layers.chain(*[convolved(width)] * settings.branch_convolutions, *recurrent)
+
+    bodies = {
+        "block_cnn_bilstm": [layers.per_block(BLOCKS, layers.chain(convolved(3), layers.max_pool)), *recurrent],
+        "bilstm": recurrent,
+        "three_branch_cnn_bilstm": [layers.side_by_side(branch(3), branch(5), branch(7))],
+    }
+    return layers.chain(*bodies[name], layers.convolution(1, 1))
+
+
+@dataclass(frozen=True)
+class Network:
+    """An architecture with its weights."""
+
+    name: str
+    settings: Settings
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(cls, name: str, settings: Settings) -> "Network":
+        tape, noise = layers.Tape(None), np.random.default_rng(settings.seed)
+        architecture(name, settings)(tape, np.zeros((WINDOW, len(MODEL_FEATURES), 1)))
+        weights = [noise.normal(0, shape[-1] ** -0.5, math.prod(shape)) for shape in tape.shapes]
+        return cls(name, settings, np.concatenate(weights, dtype=np.float32))
+
+    def __call__(self, series: Series, windows: np.ndarray) -> np.ndarray:
+        batches = self._batches(windows)
+        return np.concatenate([np.empty(0), *(self._forward(layers.Tape(self.weights), batch)[0] for batch in batches)])
+
+    def gradient(self, windows: np.ndarray, labels: np.ndarray, noise=None) -> tuple[np.ndarray, float]:
+        """The gradient of the mean squared error, and the summed squared error."""
+        tape = layers.Tape(self.weights, noise)
+        predictions, backward = self._forward(tape, windows)
+        errors = predictions - labels
+        backward((2 * CHANGE_UNIT * errors / len(errors)).astype(self.weights.dtype)[None, None])
+        return tape.gradient, errors @ errors
+
+    def after_epoch(self, all_series: Iterable[Series], epoch: int) -> tuple["Network", float, int]:
+        """One pass of Adam over the training samples: the new network, the squared error met, the samples."""
+        network, noise = replace(self, weights=self.weights.copy()), np.random.default_rng([self.settings.seed, epoch])
+        mean = square = steps = loss = seen = 0
+        for series in all_series:
+            for windows, labels in zip(*map(self._batches, series.samples("train")), strict=True):
+                gradient, error = network.gradient(windows, labels, noise)
+                mean, square, steps = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2, steps + 1
+                rate = self.settings.learning_rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
+                network.weights[:] -= rate * mean / (np.sqrt(square) + 1e-8)
+                loss, seen = loss + error, seen + len(labels)
+        return network, loss, seen
+
+    def validation_error(self, all_series: Iterable[Series]) -> np.ndarray:
+        """The summed squared error over the validation samples, and their number."""
+        total = np.zeros(2)
+        for series in all_series:
+            windows, labels = series.samples("validation")
+            total += np.square(self(series, windows) - labels).sum(), len(labels)
+        return total
+
+    def _batches(self, samples: np.ndarray) -> list[np.ndarray]:
+        """Interleaved, so that every batch spans the whole period."""
+        batches = math.ceil(len(samples) / self.settings.batch_size)
+        return [samples[start::batches] for start in range(batches)]
+
+    def _forward(self, tape: layers.Tape, windows: np.ndarray):
+        signal = np.ascontiguousarray(windows.transpose(1, 2, 0), self.weights.dtype)
+        change, backward = architecture(self.name, self.settings)(tape, signal)
+        return windows[:, -1, 0] + CHANGE_UNIT * change.ravel(), backward
+
+
+def shared_epochs(packed: DataFrame, network: Network) -> Iterator[Epoch]:
+    """Endless data-parallel epochs over all symbols; each task's copy counts by its number of samples."""
+    for epoch in count():
+
+        def train_copy(all_series: Iterator[Series], start: Network = network, epoch: int = epoch) -> np.ndarray:
+            copy, loss, seen = start.after_epoch(all_series, epoch)
+            return np.append(seen * (copy.weights - start.weights), [loss, seen])
+
+        sums = sum_over_tasks(packed, train_copy)
+        means = sums / max(sums[-1], 1)
+        network = replace(network, weights=network.weights + means[:-2].astype(network.weights.dtype))
+        error, samples = sum_over_tasks(packed, network.validation_error)
+        yield Epoch(network, means[-2], error / max(samples, 1))
+
+
+def symbol_epochs(series: Series, network: Network) -> Iterator[Epoch]:
+    """The shared network as it is, then after each further epoch on one symbol."""
+    loss, seen = math.nan, 1
+    for epoch in count():
+        error, samples = network.validation_error([series])
+        yield Epoch(network, loss / max(seen, 1), error / max(samples, 1))
+        network, loss, seen = network.after_epoch([series], epoch)
+
+
+def train_forecaster(packed: DataFrame, name: str, settings: Settings) -> Forecaster:
+    """Train the shared network now. The forecaster tunes it to each symbol, if that helps on validation."""
+    shared = stop_early(shared_epochs(packed, Network.untrained(name, settings)), settings.shared_epochs).best.model
+
+    def forecaster(series: Series, windows: np.ndarray) -> np.ndarray:
+        tuned = stop_early(symbol_epochs(series, shared), 1 + settings.symbol_epochs).best.model
+        return tuned(series, windows)
+
+    return forecaster

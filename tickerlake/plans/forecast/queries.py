@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans.forecast import datasets, evaluation, jobs
+from tickerlake.plans.forecast import datasets, evaluation, jobs, neural
 from tickerlake.plans.research.features import model_features
 from tickerlake.plans.research.queries import feature_file, feature_rows
 from tickerlake.session import checkpointed, scratch_folder
@@ -65,3 +65,9 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss curve of a model trained with early stopping."""
     return jobs.train_with_early_stopping(feature_rows(spark, data_dir), scratch_folder(spark, "forecast"))
+
+
+def forecast_neural_networks(spark: SparkSession, data_dir: str, settings: neural.Settings | None = None) -> DataFrame:
+    """The held-out metrics and grade of three recurrent networks for every symbol."""
+    output_dir = scratch_folder(spark, "forecast")
+    return jobs.forecast_with_networks(feature_rows(spark, data_dir), output_dir, settings or neural.Settings())

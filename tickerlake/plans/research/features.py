@@ -39,24 +39,23 @@ def feature_table(sessions: DataFrame) -> DataFrame:
     close, before = "close_price", "previous_close"
     prices = sessions.selectExpr("symbol", "date", *(f"CAST({c} AS DOUBLE) AS {c}" for c in PRICE_COLUMNS), "volume")
     numbered = prices.selectExpr("*", *named({"session": indicators.SESSION_NUMBER, before: indicators.previous(close)}))
-    upper_band, lower_band = indicators.bollinger_bands(close)
     return_pct = indicators.return_pct(close, before)
     measures = {
         "sma7": indicators.sma(close, 7),
         "sma21": indicators.sma(close, 21),
         "ema26": indicators.ema(close, before, "session", 26),
         "ema12": indicators.ema(close, before, "session", 12),
-        "upper_band": upper_band,
-        "lower_band": lower_band,
+        "deviation21": indicators.volatility(close, 21),
         "rsi": indicators.rsi(close, before),
         "atr": indicators.atr("high_price", "low_price", before),
         "return_pct": return_pct,
         "volatility_14": indicators.volatility(return_pct, 14),
     }
+    derived = {"macd": "ema12 - ema26", **indicators.bollinger_bands("sma21", "deviation21")}
     return (
         numbered.selectExpr("*", *named(measures))
         .where(f"session > {WARM_UP_SESSIONS}")
-        .selectExpr(*named({name: name for name in FEATURE_COLUMNS} | {"macd": "ema12 - ema26"}))
+        .selectExpr(*named({name: name for name in FEATURE_COLUMNS} | derived))
     )
 
 

@@ -18,7 +18,7 @@ fractions AS (
            [sum(volume) OVER w20, count(volume) OVER w20] AS q_volume,
            max(high_price) OVER w20 AS high_20_days,
            min(low_price) OVER w20 AS low_20_days,
-           stddev_samp(close_price) OVER w30 AS volatility
+           stddev_samp(c) OVER w30 / 10000 AS volatility
     FROM scoped
     WINDOW w AS (PARTITION BY full_history, symbol ORDER BY date),
            w7 AS (w ROWS 6 PRECEDING), w20 AS (w ROWS 19 PRECEDING), w30 AS (w ROWS 29 PRECEDING)
@@ -35,5 +35,5 @@ SELECT full_history, company_key, symbol, company_name, industry,
        (r[1] * 0.01)::DECIMAL(24, 2) AS daily_return_pct, (r[2] * 0.01)::DECIMAL(24, 2) AS daily_spread_pct,
        (r[3] * 0.01)::DECIMAL(24, 2) AS ma_7_days, (r[4] * 0.01)::DECIMAL(24, 2) AS ma_30_days,
        r[5]::DECIMAL(20, 0) AS avg_volume_20_days, high_20_days, low_20_days,
-       (volatility + 1e-10)::DECIMAL(24, 2) AS volatility_30_days
+       (volatility * (1 + 1e-12))::DECIMAL(24, 2) AS volatility_30_days
 FROM rounded

@@ -10,9 +10,11 @@ from tickerlake.plans.forecast.packed import pack, predict_held_out, predict_nex
 from tickerlake.plans.forecast.training import stop_early
 from tickerlake.plans.research.features import model_features, read_features
 from tickerlake.plans.research.series import latest_sessions
-from tickerlake.session import checkpointed, small_table
+from tickerlake.session import checkpointed, in_parallel, small_table
 from tickerlake.sources.stored import StoredTable
 
+SYMBOLS_PER_TRAINING_TASK = 250
+
 LOSS_CURVE_SCHEMA = (
     "epoch int, train_count bigint, validation_count bigint, train_loss double, validation_loss double, is_best boolean"
 )
@@ -66,8 +68,13 @@ def forecast_per_symbol(features: DataFrame, output_dir: str) -> DataFrame:
 
 def forecast_with_networks(features: DataFrame, output_dir: str, settings: neural.Settings) -> DataFrame:
     """Train the three networks for every symbol, store the test predictions, and grade each symbol's three."""
+    spark = features.sparkSession
     packed = checkpointed(pack(model_features(features)).where("train_count > 0"))
-    forecasters = {name: neural.train_forecaster(packed, name, settings) for name in neural.ARCHITECTURES}
+    # Training is much work on little data, so the task count follows the symbols rather than the bytes.
+    tasks = max(packed.count() // SYMBOLS_PER_TRAINING_TASK, spark.sparkContext.defaultParallelism)
+    packed = checkpointed(packed.repartition(tasks, "symbol").sortWithinPartitions("symbol"))
+    trained = in_parallel(spark, lambda name: neural.train_forecaster(packed, name, settings), neural.ARCHITECTURES)
+    forecasters = dict(zip(neural.ARCHITECTURES, trained, strict=True))
     predictions = _store(predict_held_out(packed, forecasters), output_dir, "predictions")
     shared_columns = [name for name in predictions.columns if name not in forecasters]
     by_model = unpivot(predictions, shared_columns, cast_to="double", field_name="model", value_name="predicted_close")

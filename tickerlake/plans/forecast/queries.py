@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.plans.forecast import datasets, evaluation, jobs, neural
 from tickerlake.plans.research.features import model_features
-from tickerlake.plans.research.queries import feature_file, feature_rows
+from tickerlake.plans.research.inputs import feature_file, feature_rows
 from tickerlake.session import checkpointed, scratch_folder
 from tickerlake.sources.stored import StoredTable
 

@@ -120,5 +120,4 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime
         warehouse.stored("raw", table.name).replace(table.read(spark, data_dir))
 
     in_parallel(spark, copy_raw, schemas.RAW_TABLES)
-    bars, answers = schemas.VENDOR_BARS.read(spark, data_dir), schemas.VENDOR_PAYLOADS.read(spark, data_dir)
-    return run_daily(lake, warehouse, _tickers_csv(spark, data_dir), bars, answers, run_time)
+    return run_daily(lake, warehouse, data_dir, _tickers_csv(spark, data_dir), run_time)

@@ -3,22 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.plans.research import comovement, exploration, features, series, summaries
-from tickerlake.plans.warehouse.queries import price_history
+from tickerlake.plans.research.inputs import feature_file, feature_rows
 from tickerlake.session import checkpointed, scratch_folder
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a lazy plan, without the export."""
-    return features.feature_table(price_history(spark, data_dir))
-
-
-def feature_file(spark: SparkSession, data_dir: str) -> str:
-    """Export the feature table to a scratch folder and return its path."""
-    path = scratch_folder(spark, "features")
-    features.export_features(feature_rows(spark, data_dir), path)
-    return path
-
-
 def _symbol_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.symbol_statistics(feature_rows(spark, data_dir))
 

@@ -35,5 +35,5 @@ SELECT full_history, company_key, symbol, company_name, industry,
        (r[1] * 0.01)::DECIMAL(24, 2) AS daily_return_pct, (r[2] * 0.01)::DECIMAL(24, 2) AS daily_spread_pct,
        (r[3] * 0.01)::DECIMAL(24, 2) AS ma_7_days, (r[4] * 0.01)::DECIMAL(24, 2) AS ma_30_days,
        r[5]::DECIMAL(20, 0) AS avg_volume_20_days, high_20_days, low_20_days,
-       (volatility * (1 + 1e-12))::DECIMAL(24, 2) AS volatility_30_days
+       (volatility + 1e-11)::DECIMAL(24, 2) AS volatility_30_days
 FROM rounded

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions.sql import literal, quoted
 from tickerlake.session import scratch_folder
+from tickerlake.sources.filesystem import absolute
 from tickerlake.sources.stored import StoredTable
 
 
@@ -20,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = absolute(spark, str(root))
         self.schema_prefix = schema_prefix
         self._created_layers: set[str] = set()
 
@@ -54,11 +55,11 @@ class Warehouse:
 
     def attach(self, layer: str, name: str, schema: str, path: str) -> None:
         """Point a table at existing Parquet data, without copying it."""
-        relation = self.relation(layer, name)
+        relation, location = self.relation(layer, name), literal(absolute(self.spark, path))
         if self.spark.catalog.tableExists(relation):
-            self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {literal(path)}")
+            self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
         else:
-            self.spark.sql(f"CREATE TABLE {relation} ({schema}) USING parquet LOCATION {literal(path)}")
+            self.spark.sql(f"CREATE TABLE {relation} ({schema}) USING parquet LOCATION {location}")
 
     def attach_loads(self, layer: str, name: str, schema: str) -> None:
         """Publish an append-only stored table, with one catalog partition per completed load."""

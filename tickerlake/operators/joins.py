@@ -19,8 +19,9 @@ def join_lookup(
     that was just grouped by the same keys does not. Joining on the keys' hash as well gives it one.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
+    key_type = dict(rows.dtypes)[keys[0]]
     matches = [
-        f"hash(CAST({quoted(keys[0])} AS STRING)) = hash(CAST({quoted(renamed[keys[0]])} AS STRING))",
+        f"hash({quoted(keys[0])}) = hash(try_cast({quoted(renamed[keys[0]])} AS {key_type}))",
         *(f"{quoted(key)} = {quoted(other)}" for key, other in renamed.items()),
         f"({condition})",
     ]

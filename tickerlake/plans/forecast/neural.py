@@ -110,9 +110,7 @@ class Network:
         return total
 
     def _batches(self, samples: np.ndarray) -> list[np.ndarray]:
-        """Interleaved, so that every batch spans the whole period."""
-        batches = math.ceil(len(samples) / self.settings.batch_size)
-        return [samples[start::batches] for start in range(batches)]
+        return np.array_split(samples, math.ceil(len(samples) / self.settings.batch_size)) if len(samples) else []
 
     def _forward(self, tape: layers.Tape, windows: np.ndarray):
         signal = np.ascontiguousarray(windows.transpose(1, 2, 0), self.weights.dtype)

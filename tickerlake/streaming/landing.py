@@ -18,7 +18,8 @@ class Landing:
 
     def drain(self, spark: SparkSession, table: Table, apply_batch: Callable[[DataFrame], object]) -> None:
         """Pass every file not yet taken to ``apply_batch``, oldest first, and return when none is left."""
-        reader = spark.readStream.schema(table.ddl)
+        # By default Spark skips a file that is stamped a week before the newest one that it has seen.
+        reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         (

@@ -115,6 +115,11 @@ def test_earnings_impact_counts_calendar_days(spark, companies):
     assert rows_of(mart, "report_date", "price_impact_3_days_pct") == [(20240108, None), (20240109, 300), (20240112, 75)]
 
 
+def test_a_mistyped_raw_folder_does_not_build_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        build.attach_raw(Warehouse.scratch(spark), str(tmp_path / "mistyped"))
+
+
 def test_one_layer_can_be_built_alone(spark, smallest_data_dir):
     warehouse = Warehouse.scratch(spark)
     build.attach_raw(warehouse, smallest_data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions.sql import literal, quoted
 from tickerlake.session import scratch_folder
-from tickerlake.sources.filesystem import absolute
+from tickerlake.sources.filesystem import absolute, require
 from tickerlake.sources.stored import StoredTable
 
 
@@ -55,6 +55,7 @@ class Warehouse:
 
     def attach(self, layer: str, name: str, schema: str, path: str) -> None:
         """Point a table at existing Parquet data, without copying it."""
+        require(self.spark, path)
         relation, location = self.relation(layer, name), literal(absolute(self.spark, path))
         if self.spark.catalog.tableExists(relation):
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail on a missing path, which a catalog table or a stream would take for one without rows."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted, visible entries of a folder. A missing folder has none; any other error is raised."""
     filesystem, location = _locate(spark, path)

@@ -11,11 +11,13 @@ from tickerlake.operators.reshape import union_all
 from tickerlake.plans.ingest.payloads import REPORT_FEEDS
 from tickerlake.plans.warehouse.dimensions import version_overview
 from tickerlake.session import scratch_folder
+from tickerlake.sources.filesystem import require
 from tickerlake.streaming import fundamentals, prices
 from tickerlake.streaming.landing import Landing
 
 
 def _landing(spark: SparkSession, data_dir: str, table: schemas.Table) -> Landing:
+    require(spark, table.path(data_dir))
     # As a pattern, the path may be a single file as well as a folder.
     return Landing(f"{data_dir}/{{{table.name}.parquet}}", scratch_folder(spark, "stream-progress"))
 

@@ -6,6 +6,7 @@ from tests.builders import random_walk, rows_of, sessions, values_of
 from tests.comparison import assert_same_rows, run_sql
 from tickerlake.definitions import definition
 from tickerlake.functions import indicators
+from tickerlake.operators.reshape import slug
 from tickerlake.plans.research import exploration, features, queries, series, summaries
 from tickerlake.sources.stored import StoredTable
 
@@ -97,4 +98,5 @@ def test_most_traded_returns_equal_a_pandas_pivot(spark, data_dir):
     leaders = exact.groupby("symbol").volume.sum().nlargest(20).index
     expected = exact.set_index(["date", "symbol"]).return_pct.unstack().ffill().bfill()[leaders]
     actual = queries.most_traded_returns(spark, data_dir).toArrow().to_pandas().set_index("date").sort_index()
-    pd.testing.assert_frame_equal(actual, expected, check_names=False)
+    expected.columns = [slug(f"top{rank}_{symbol}") for rank, symbol in enumerate(leaders, start=1)]
+    pd.testing.assert_frame_equal(actual, expected)

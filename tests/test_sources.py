@@ -84,6 +84,26 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("*-patch/part=*")] == ["part=1"]
 
 
+def test_tables_are_compacted_before_their_folders_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerlake.sources.stored.MAX_FOLDERS", 2)
+    appended, patched = StoredTable(spark, tmp_path / "a"), PartitionedTable(spark, tmp_path / "p", "id bigint", "id")
+    for n in range(4):
+        appended.append(spark.range(n, n + 1))
+        patched.replace_partitions(spark.range(n, n + 1))
+    for stored in (appended, patched):
+        assert len(stored.versions()) == 2 and values_of(stored.read(), "id") == [0, 1, 2, 3]
+
+
+def test_catalog_forgets_superseded_loads_but_leaves_their_files(spark):
+    warehouse = Warehouse.scratch(spark)
+    stored = warehouse.stored("raw", "t")
+    for n in range(2):
+        stored.replace(spark.range(n, n + 1))
+        warehouse.attach_loads("raw", "t", "id bigint")
+    assert values_of(warehouse.read("raw", "t"), "id") == [1]
+    assert values_of(spark.read.parquet(*stored.superseded()), "id") == [0]
+
+
 def test_catalog_follows_a_replaced_table_but_not_a_failed_one(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.publish_table("core", "t", spark.range(1))

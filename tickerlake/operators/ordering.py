@@ -1,25 +1,33 @@
 """Row numbers and neighbours in an order that spans a whole table or a very large group.
 
 A window would pass all such rows through one task. Here Spark's range partitioning cuts the sorted rows into
-slices, each slice is handled alone, and one summary row per slice joins the seams.
+slices and each slice is handled alone. Only one summary row per slice, that is per shuffle partition, is
+collected and sent back to close the seams.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.sql import column_list, quoted
 from tickerlake.operators.aggregate import summarise
-from tickerlake.session import checkpointed
+from tickerlake.session import checkpointed, small_table
 
 
-def with_position(rows: DataFrame, order_by: str, name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in the column ``name``."""
+def with_position(rows: DataFrame, order_by: str, name: str, count_name: str | None = None) -> DataFrame:
+    """Number all rows from 1, without gaps, in the column ``name``; ``count_name`` gets how many there are."""
     sliced = _sorted_slices(rows, order_by)
-    sizes = summarise(sliced, ["_slice"], {"size": "count(*)", "last_id": "max(_id)"})
-    shifts = sizes.selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - last_id AS _shift")
-    return _with_seams(sliced, shifts).selectExpr(*map(quoted, rows.columns), f"_id + _shift AS {quoted(name)}")
+    slices = sorted(summarise(sliced, ["_slice"], {"size": "count(*)", "last_id": "max(_id)"}).collect())
+    ends = accumulate(part.size for part in slices)
+    shifts = [(part["_slice"], end - part.last_id) for part, end in zip(slices, ends, strict=True)]
+    seams = small_table(rows.sparkSession, shifts, "_slice int, _shift bigint")
+
+    columns = [*map(quoted, rows.columns), f"_id + _shift AS {quoted(name)}"]
+    if count_name:
+        columns.append(f"{sum(part.size for part in slices)}L AS {quoted(count_name)}")
+    return sliced.join(F.broadcast(seams), "_slice").selectExpr(*columns)
 
 
 def with_neighbour(
@@ -29,27 +37,27 @@ def with_neighbour(
 
     The struct is null at the end of a group. Without ``group_by`` the table is one group.
     """
-    shift, edge = {"previous": ("lag", "max_by"), "next": ("lead", "min_by")}[side]
+    shift, edge, direction = {"previous": ("lag", "max_by", "ascending"), "next": ("lead", "min_by", "descending")}[side]
     group = f"struct({column_list(group_by) or 0})"
     entry = f"struct({group} AS owner, struct({column_list(columns)}) AS value)"
+    sliced = _sorted_slices(rows, ", ".join([*map(quoted, group_by), order_by]))
+
+    edges = summarise(sliced, ["_slice"], {"_across": f"{edge}({entry}, _id)"})
+    in_turn = edges.toArrow().sort_by([("_slice", direction)])
+    handed_on = in_turn[:-1].set_column(0, "_slice", in_turn["_slice"][1:])
+    seams = rows.sparkSession.createDataFrame(handed_on, edges.schema)
 
-    sliced = _sorted_slices(rows, ", ".join([*map(quoted, group_by), order_by])).selectExpr("*", f"{entry} AS _entry")
-    edges = summarise(sliced, ["_slice"], {"edge": f"{edge}(_entry, _id)"})
-    seams = edges.selectExpr("_slice", f"{shift}(edge) OVER (ORDER BY _slice) AS _across")
-    nearest = f"coalesce({shift}(_entry) OVER (PARTITION BY _slice ORDER BY _id), _across)"
+    nearest = f"coalesce({shift}({entry}) OVER (PARTITION BY _slice ORDER BY _id), _across)"
     return (
-        _with_seams(sliced, seams)
+        sliced.repartitionById(max(len(in_turn), 1), "_slice")
+        .join(F.broadcast(seams), "_slice", "left")
         .selectExpr("*", f"{nearest} AS _nearest")
-        .selectExpr(*map(quoted, rows.columns), f"if(_nearest.owner = _entry.owner, _nearest.value, NULL) AS {side}")
+        .selectExpr(*map(quoted, rows.columns), f"if(_nearest.owner = {group}, _nearest.value, NULL) AS {side}")
     )
 
 
 def _sorted_slices(rows: DataFrame, order_by: str) -> DataFrame:
     """Slice bounds are sampled, so the checkpoint is what makes every later read see the same slices."""
     ordered = rows.sparkSession.sql("SELECT * FROM {rows} ORDER BY " + order_by, rows=rows)
-    return checkpointed(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
-
-
-def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
-    """``seams`` has one row per shuffle partition, which bounds its window and this broadcast."""
-    return sliced.join(F.broadcast(seams), "_slice")
+    numbered = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
+    return checkpointed(numbered)

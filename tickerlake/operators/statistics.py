@@ -1,7 +1,7 @@
 """Descriptive statistics in long form: the numbers behind box plots, histograms and heat maps."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, product
+from itertools import combinations_with_replacement, permutations
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from tickerlake.functions.sql import column_list, literal, named, quoted, rows_o
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.ordering import with_position
 from tickerlake.operators.reshape import unpivot
-from tickerlake.session import checkpointed
+from tickerlake.session import checkpointed, small_table
 
 # Doubles this close count as equal, so that rounding noise cannot move a value over an edge.
 TOLERANCE = 1e-9
@@ -60,24 +60,26 @@ def approximate_quantiles(
     )
 
 
+def _complete_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*named({name: f"CAST({quoted(name)} AS DOUBLE)" for name in columns})).dropna()
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over the rows that have them all, in one pass.
 
     A constant column gives null, where Spark's ``corr`` would raise or return rounding noise.
     """
-    positions = range(len(columns))
-    values = rows.selectExpr(*(f"CAST({quoted(name)} AS DOUBLE) AS x{i}" for i, name in enumerate(columns))).dropna()
-    moments = {"row_count": "count(*)"}
-    moments |= {f"std{i}": f"if(min(x{i}) < max(x{i}), stddev_pop(x{i}), NULL)" for i in positions}
-    moments |= {f"cov{i}_{j}": f"covar_pop(x{i}, x{j})" for i, j in combinations(positions, 2)}
-
-    def cell(i: int, j: int) -> dict[str, str]:
-        covariance = f"std{i} * std{j}" if i == j else f"cov{min(i, j)}_{max(i, j)}"
-        correlation = f"try_divide({covariance}, std{i} * std{j})"
-        return {"feature_a": literal(columns[i]), "feature_b": literal(columns[j]), "correlation": correlation}
-
-    cells = rows_of(cell(i, j) for i, j in product(positions, repeat=2))
-    return values.selectExpr(*named(moments)).selectExpr(cells, "row_count")
+    pairs = list(combinations_with_replacement(columns, 2))
+    values = _complete_doubles(rows, columns).selectExpr(
+        rows_of({"pair": str(number), "x": quoted(a), "y": quoted(b)} for number, (a, b) in enumerate(pairs))
+    )
+    pearson = "try_divide(covar_pop(x, y), sqrt(covar_pop(x, x) * covar_pop(y, y)))"
+    measured = summarise(
+        values, ["pair"], {"correlation": f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)", "n": "count(*)"}
+    )
+    cells = sorted({(number, *cell) for number, pair in enumerate(pairs) for cell in permutations(pair)})
+    matrix = small_table(rows.sparkSession, cells, "pair int, feature_a string, feature_b string")
+    return matrix.join(measured, "pair", "left").selectExpr("* EXCEPT (pair, n)", "coalesce(n, 0) AS row_count")
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
@@ -86,7 +88,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     Only rows that have all the columns count. A bin includes its lower edge, and the last also its upper.
     A constant column gets a range of 1 around its value.
     """
-    values = checkpointed(rows.selectExpr(*named({c: f"CAST({quoted(c)} AS DOUBLE)" for c in columns})).dropna())
+    values = checkpointed(_complete_doubles(rows, columns))
 
     def bounds(name: str) -> str:
         low, high = f"min({quoted(name)})", f"max({quoted(name)})"

@@ -21,6 +21,7 @@ WINDOW = BLOCKS * BLOCK_ROWS
 FIT_PERCENT = 80
 TRAIN_PERCENT = 90
 
+BOUND_COLUMNS = [f"{feature}_{side}" for feature in MODEL_FEATURES for side in ("min", "max")]
 BEFORE_TEST = "split IS DISTINCT FROM 'test'"
 
 
@@ -68,17 +69,13 @@ def scale(bounded: DataFrame) -> DataFrame:
                         WHEN {feature} BETWEEN {low} AND {high} THEN 0
                         ELSE {feature} - {low} END"""
 
-    return bounded.selectExpr(
-        f"* EXCEPT ({', '.join([*MODEL_FEATURES, *_bounds()])})",
-        *named({feature: scaled(feature) for feature in MODEL_FEATURES}),
-        "close_price_min AS close_min",
-        "close_price_max AS close_max",
-    )
+    columns = {name: scaled(name) if name in MODEL_FEATURES else name for name in bounded.columns}
+    return bounded.selectExpr(*named(columns))
 
 
 def unscaled_close(value: str) -> str:
     """A scaled close as a price."""
-    return f"({value} * (close_max - close_min) + close_min)"
+    return f"({value} * (close_price_max - close_price_min) + close_price_min)"
 
 
 def scale_by_training_period(rows: DataFrame) -> DataFrame:

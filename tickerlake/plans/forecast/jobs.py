@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators.reshape import unpivot
 from tickerlake.plans.forecast import evaluation, linear, neural
-from tickerlake.plans.forecast.datasets import WINDOW, feature_bounds
+from tickerlake.plans.forecast.datasets import BOUND_COLUMNS, WINDOW
 from tickerlake.plans.forecast.packed import pack, predict_held_out, predict_next
 from tickerlake.plans.forecast.training import stop_early
 from tickerlake.plans.research.features import model_features, read_features
@@ -24,9 +24,10 @@ def _store(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return StoredTable(rows.sparkSession, f"{output_dir}/{name}").replace(rows)
 
 
-def save_model(model: linear.LinearModel, bounds: DataFrame, output_dir: str) -> None:
+def save_model(model: linear.LinearModel, packed: DataFrame, output_dir: str) -> None:
     """Store the weights as one more row of the scaling bounds, so that one write replaces both together."""
-    weights = small_table(bounds.sparkSession, [(model.design, model.weights)], "design string, weights array<double>")
+    bounds = packed.selectExpr("symbol", *BOUND_COLUMNS)
+    weights = small_table(packed.sparkSession, [(model.design, model.weights)], "design string, weights array<double>")
     _store(bounds.unionByName(weights, allowMissingColumns=True), output_dir, "model")
 
 
@@ -39,10 +40,9 @@ def load_model(spark: SparkSession, model_dir: str) -> tuple[linear.LinearModel,
 
 def train_pooled_model(features: DataFrame, output_dir: str) -> DataFrame:
     """Fit one model to all symbols and store it. Returns its predictions for the test samples, as a lazy plan."""
-    rows = checkpointed(model_features(features))
-    packed = checkpointed(pack(rows))
+    packed = checkpointed(pack(model_features(features)))
     model = linear.fit_ridge(linear.pooled_moments(packed, "sequence"))
-    save_model(model, feature_bounds(rows), output_dir)
+    save_model(model, packed, output_dir)
     return predict_held_out(packed, {"predicted_close": model}).drop("fit_count")
 
 
@@ -93,12 +93,12 @@ def compare_models(features: DataFrame, output_dir: str) -> DataFrame:
 
 def train_with_early_stopping(features: DataFrame, output_dir: str) -> DataFrame:
     """Train epoch by epoch, store the model of the best epoch, and return the loss curve."""
-    rows = checkpointed(model_features(features))
-    moments = linear.pooled_moments(pack(rows), "sequence")
+    packed = checkpointed(pack(model_features(features)))
+    moments = linear.pooled_moments(packed, "sequence")
     curve = []
     if moments.train_count:
         run = stop_early(linear.gradient_epochs(moments))
-        save_model(run.best.model, feature_bounds(rows), output_dir)
+        save_model(run.best.model, packed, output_dir)
         counts = moments.train_count, moments.validation_count
         curve = [
             (number, *counts, epoch.train_loss, epoch.validation_loss, epoch is run.best)

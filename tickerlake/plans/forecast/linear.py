@@ -20,8 +20,8 @@ RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
 
 
 def _block_summary(windows: np.ndarray) -> np.ndarray:
-    blocks = windows.reshape(len(windows), BLOCKS, BLOCK_ROWS, len(MODEL_FEATURES))
-    return np.concatenate([blocks.mean(axis=2), blocks.max(axis=2), blocks[:, :, -1]], axis=1)
+    rows = np.moveaxis(windows.reshape(len(windows), BLOCKS, BLOCK_ROWS, len(MODEL_FEATURES)), 2, 0).copy()
+    return np.concatenate([rows.mean(axis=0), rows.max(axis=0), rows[-1]], axis=1)
 
 
 # How a model reads a window: all 50 rows, or the mean, greatest and last value of each 10-row block.

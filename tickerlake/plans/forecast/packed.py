@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tickerlake.functions.sql import named
 from tickerlake.operators.aggregate import summarise
-from tickerlake.plans.forecast.datasets import WINDOW, scale, unscaled_close, with_bounds, with_split
+from tickerlake.plans.forecast.datasets import BOUND_COLUMNS, WINDOW, scale, unscaled_close, with_bounds, with_split
 from tickerlake.plans.research.features import MODEL_FEATURES
 
 # Partial sums are added up in pieces of this many values, so that many tasks share the adding.
@@ -65,8 +65,7 @@ def pack(rows: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
             "held_out": f"sort_array(collect_list({held_out}) FILTER (WHERE split = 'test'))",
             "as_of_date": "max(date)",
             "last_close": "max_by(actual_close, date)",
-            "close_min": "min(close_min)",
-            "close_max": "max(close_max)",
+            **{bound: f"max({bound})" for bound in BOUND_COLUMNS},
         },
     )
 
@@ -93,8 +92,7 @@ def predict_held_out(packed: DataFrame, forecasters: Mapping[str, Forecaster]) -
     samples = predicted.selectExpr(
         "symbol",
         "train_count + validation_count AS fit_count",
-        "close_min",
-        "close_max",
+        *BOUND_COLUMNS,
         f"inline(arrays_zip(held_out, {', '.join(forecasters)}))",
     )
     prices = named({name: unscaled_close(name) for name in forecasters})

@@ -17,7 +17,9 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features scaled from 0 to 1 within each symbol, by bounds that are stored for later use."""
     rows = checkpointed(_model_rows(spark, data_dir))
     bounds = StoredTable(spark, scratch_folder(spark, "bounds")).replace(datasets.feature_bounds(rows))
-    return datasets.scale(rows.join(bounds, "symbol"))
+    return datasets.scale(rows.join(bounds, "symbol")).selectExpr(
+        *rows.columns, "close_price_min AS close_min", "close_price_max AS close_max"
+    )
 
 
 def scaled_features_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,12 @@ def scaled_features_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.scale_by_training_period(_model_rows(spark, data_dir))
 
 
-def forecast_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample with its label, its split and checksums of its input arrays."""
-    return datasets.sequence_checksums(datasets.sequence_samples(_model_rows(spark, data_dir)))
+def forecast_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every sample with its label, its split and checksums of its input arrays; ``output_dir`` gets the arrays."""
+    samples = datasets.sequence_samples(_model_rows(spark, data_dir))
+    if output_dir:
+        samples = StoredTable(spark, output_dir).replace(samples)
+    return datasets.sequence_checksums(samples)
 
 
 def forecast_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tickerlake.operators.dedupe import latest_load
 from tickerlake.operators.merge import delete_keys, upsert, with_change
 from tickerlake.plans.ingest.prices import normalise_bars
 from tickerlake.schemas import BAR_KEY, COMPANY, PRICES
-from tickerlake.session import checkpointed
+from tickerlake.session import materialised
 from tickerlake.sources.stored import PartitionedTable, StoredTable
 from tickerlake.sources.text import read_bulk_text, write_bulk_text
 
@@ -19,7 +19,7 @@ def price_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def correct_prices(table: PartitionedTable, vendor_bars: DataFrame) -> DataFrame:
     """Upsert the vendor's closes and volumes. Returns the table afterwards, with each row's ``action``."""
-    corrections = checkpointed(normalise_bars(vendor_bars).selectExpr(*BAR_KEY, "close_price", "volume"))
+    corrections = materialised(normalise_bars(vendor_bars).selectExpr(*BAR_KEY, "close_price", "volume"))
     before = table.read()
     table.merge(corrections, lambda stored, batch: upsert(stored, batch, BAR_KEY))
     return with_change(table.read(), before, corrections, BAR_KEY, "action", ("kept", "updated", "inserted"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.operators.reshape import slug
 from tickerlake.plans.research import comovement, exploration, features, series, summaries
 from tickerlake.plans.research.inputs import feature_file, feature_rows
 from tickerlake.session import checkpointed, scratch_folder
@@ -94,11 +95,12 @@ def returns_matrix_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_traded_returns(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The filled returns of the most traded symbols, side by side: one column per symbol."""
+    """The filled returns of the most traded symbols side by side, in columns such as ``top1_abc``."""
     rows = checkpointed(feature_rows(spark, data_dir).selectExpr("symbol", "date", "return_pct", "volume"))
     volumes = rows.groupBy("symbol").sum("volume").toDF("symbol", "volume")
-    leaders = volumes.orderBy(volumes.volume.desc(), "symbol").take(count)
-    return comovement.wide_returns(comovement.returns_matrix(rows), [leader.symbol for leader in leaders])
+    leaders = [row.symbol for row in volumes.orderBy(volumes.volume.desc(), "symbol").take(count)]
+    names = (slug(f"top{rank} {symbol}") for rank, symbol in enumerate(leaders, start=1))
+    return comovement.wide_returns(comovement.returns_matrix(rows), leaders).toDF("date", *names)
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

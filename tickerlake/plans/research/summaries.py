@@ -66,11 +66,11 @@ def volume_share(symbols: DataFrame) -> DataFrame:
 def performance_tiers(symbols: DataFrame) -> DataFrame:
     """Rank the symbols by what 100 invested became, in thirds. ``ntile`` would favour the top third."""
     values = checkpointed(symbols.selectExpr("symbol", "100 * growth AS final_value"))
-    ranked = with_position(values, "round(final_value, 6) DESC, symbol", "performance_rank")
-    return with_totals(ranked, {"symbols": "count(*)"}).selectExpr(
-        "* EXCEPT (totals)",
-        """CASE WHEN performance_rank <= totals.symbols DIV 3 THEN 'top'
-                WHEN performance_rank <= 2 * totals.symbols DIV 3 THEN 'mid'
+    ranked = with_position(values, "round(final_value, 6) DESC, symbol", "performance_rank", count_name="n")
+    return ranked.selectExpr(
+        "* EXCEPT (n)",
+        """CASE WHEN performance_rank <= n DIV 3 THEN 'top'
+                WHEN performance_rank <= 2 * n DIV 3 THEN 'mid'
                 ELSE 'low' END AS tier""",
     )
 

@@ -68,6 +68,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialised(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as Parquet: Spark then knows the size, and broadcasts the rows if they are few."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held by the application, built without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -69,12 +69,14 @@ class Warehouse:
             f"""CREATE TABLE IF NOT EXISTS {relation} ({schema}, load_batch string)
                 USING parquet PARTITIONED BY (load_batch) LOCATION {literal(stored.path)}"""
         )
-        partitions = [
-            f"PARTITION (load_batch = {literal(folder.rpartition('/')[2])}) LOCATION {literal(folder)}"
-            for folder in stored.versions()
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {relation} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+        def partition(folder: str) -> str:
+            return f"PARTITION (load_batch = {literal(folder.rpartition('/')[2])})"
+
+        if superseded := stored.superseded():
+            self.spark.sql(f"ALTER TABLE {relation} DROP IF EXISTS {', '.join(map(partition, superseded))}")
+        if loads := [f"{partition(folder)} LOCATION {literal(folder)}" for folder in stored.versions()]:
+            self.spark.sql(f"ALTER TABLE {relation} ADD IF NOT EXISTS {' '.join(loads)}")
 
     def publish_table(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return its stored rows."""

@@ -20,6 +20,9 @@ from tickerlake.sources import filesystem
 
 _VERSION_NAME = re.compile(r"\d{8}-(full|append|patch)")
 
+# Once a table is spread over this many folders, the next change rewrites it as one.
+MAX_FOLDERS = 200
+
 
 class _VersionedFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
@@ -81,9 +84,12 @@ class StoredTable(_VersionedFolder):
         folder = self._write(rows.write, "full")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` or, if stopped, none."""
-        self._write(rows.write, "append")
+    def append(self, rows: DataFrame, compact: bool = True) -> None:
+        """Add all of ``rows`` or, if stopped, none. Without ``compact``, earlier folders are never rewritten."""
+        if compact and len(self.versions()) >= MAX_FOLDERS:
+            self.replace(self.read().unionByName(rows))
+        else:
+            self._write(rows.write, "append")
 
 
 class PartitionedTable(_VersionedFolder):
@@ -113,6 +119,8 @@ class PartitionedTable(_VersionedFolder):
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace, all at once, the partitions in which ``rows`` has any."""
         self._write(self._partitioned(rows), "patch")
+        if len(self.versions()) > MAX_FOLDERS:
+            self.replace(self.read())
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``, and name them."""

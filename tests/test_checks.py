@@ -31,7 +31,11 @@ def test_row_rules(table, rule, offenders):
 
 def test_group_rules_also_test_groups_of_nulls(table):
     rows = table("k string, x int", ("nulls", None), ("flat", 1), ("flat", 1), ("flat", None), ("ok", 1), ("ok", 2))
-    group_rules = {"any": rules.at_least_one("x"), "moves": rules.not_constant("x"), "full": rules.not_null_proportion("x", 0.7)}
+    group_rules = {
+        "any": rules.at_least_one("x"),
+        "moves": rules.not_constant("x"),
+        "full": rules.not_null_proportion("x", 0.7),
+    }
     assert rows_of(checks.broken_group_rules(rows, ["k"], group_rules)) == [
         ("flat", "full", 3, 2 / 3),
         ("flat", "moves", 3, 1.0),
@@ -88,7 +92,8 @@ def test_symmetric_difference_is_of_sets(table):
 )
 def test_conflicting_ranges(table, options, failing):
     seconds = [("overlap", 4, 9), ("touch", 5, 9), ("gap", 6, 9)]
-    rows = table("k string, lo int, hi int", *((k, 1, 5) for k, _, _ in seconds), *seconds, ("empty", 1, 1), ("null", 1, None))
+    firsts, malformed = [(k, 1, 5) for k, _, _ in seconds], [("empty", 1, 1), ("null", 1, None)]
+    rows = table("k string, lo int, hi int", *firsts, *seconds, *malformed)
     assert values_of(checks.conflicting_ranges(rows, "lo", "hi", ["k"], **options), "k") == failing
 
 

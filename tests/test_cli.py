@@ -45,7 +45,8 @@ def test_from_landed_files_to_forecasts(spark, smallest_data_dir, tmp_path):
 
 
 def test_stream_command(spark, smallest_data_dir, tmp_path):
-    run(f"stream prices --landing {smallest_data_dir}/raw_prices* --checkpoint {tmp_path}/progress --output {tmp_path}/t")
+    folders = f"--checkpoint {tmp_path}/progress --output {tmp_path}/t"
+    run(f"stream prices --landing {smallest_data_dir}/raw_prices* {folders}")
     assert not price_table(spark, tmp_path / "t").read().isEmpty()
 
 

@@ -112,7 +112,8 @@ def test_linear_models_learn_a_regular_swing(spark, waves, tmp_path):
     compared = jobs.compare_models(waves, str(tmp_path / "pooled")).where("metric = 'rmse' AND symbol LIKE 'W%'")
     assert max(values_of(compared, "greatest(block_model, sequence_model) / last_close")) < 0.15
     own = jobs.forecast_per_symbol(waves, str(tmp_path / "own"))
-    assert rows_of(own, "symbol", "train_count", "test_count", "grade") == [(f"W{n}", 184, 46, "high") for n in range(8)]
+    grades = rows_of(own, "symbol", "train_count", "test_count", "grade")
+    assert grades == [(f"W{n}", 184, 46, "high") for n in range(8)]
     assert max(values_of(own, "rmse / baseline_rmse")) < 0.15
     assert StoredTable(spark, tmp_path / "own" / "predictions").read().count() == 8 * 46
 
@@ -128,7 +129,8 @@ def test_a_stored_model_forecasts_the_next_session(waves, tmp_path):
 @pytest.mark.parametrize("name", neural.ARCHITECTURES)
 def test_network_gradients_equal_finite_differences(name):
     dice = np.random.default_rng(0)
-    network = neural.Network.untrained(name, neural.Settings(filters=3, units=2, branch_convolutions=2, recurrent_layers=2))
+    settings = neural.Settings(filters=3, units=2, branch_convolutions=2, recurrent_layers=2)
+    network = neural.Network.untrained(name, settings)
     windows, labels = dice.random((4, 50, 8)), dice.random(4)
 
     def at(weights):
@@ -152,7 +154,8 @@ def test_pooled_forecast_of_the_market(spark, data_dir, market):
     held_out = market.query("split == 'test'")
     both = held_out.merge(predictions, on=["symbol", "date", "actual_close", "previous_close"])
     assert len(both) == len(held_out) == len(predictions) and np.isfinite(both.predicted_close).all()
-    model, baseline = (((both[c] - both.actual_close) / both.span).pow(2).mean() for c in ("predicted_close", "previous_close"))
+    errors = both[["predicted_close", "previous_close"]].sub(both.actual_close, axis=0).div(both.span, axis=0)
+    model, baseline = errors.pow(2).mean()
     assert baseline != model <= 1.1**2 * baseline
 
 
@@ -165,7 +168,8 @@ def test_next_session_forecast_of_the_market(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "models", "needed"), [(queries.forecast_per_symbol, 1, "validation"), (queries.forecast_neural_networks, 3, "train")]
+    ("query", "models", "needed"),
+    [(queries.forecast_per_symbol, 1, "validation"), (queries.forecast_neural_networks, 3, "train")],
 )
 def test_symbol_forecasts_of_the_market(spark, data_dir, market, query, models, needed):
     baseline = run_sql(definition("forecast_baseline_metrics"), data_dir).to_pandas().set_index("symbol")
@@ -180,7 +184,8 @@ def test_symbol_forecasts_of_the_market(spark, data_dir, market, query, models,
 
 def test_model_comparison_of_the_market(spark, data_dir):
     baseline = run_sql(definition("forecast_baseline_metrics"), data_dir).to_pandas().set_index("symbol").sort_index()
-    table = queries.forecast_model_comparison(spark, data_dir).toArrow().to_pandas().pivot(index="symbol", columns="metric")
+    compared = queries.forecast_model_comparison(spark, data_dir).toArrow().to_pandas()
+    table = compared.pivot(index="symbol", columns="metric")
     np.testing.assert_allclose(table.last_close, baseline[table.last_close.columns])
     for model in (table.block_model, table.sequence_model):
         assert (model.rmse / baseline.rmse).median() < 1.1

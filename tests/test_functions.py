@@ -25,7 +25,8 @@ def four_places(value):
 
 
 @pytest.mark.parametrize(
-    "value", [None, True, -7, 0.1, Decimal("1.50"), "it's \\ ${x} {y}\n", date(2024, 2, 29), datetime(2024, 1, 2, 3, 4, 5, 6)]
+    "value",
+    [None, True, -7, 0.1, Decimal("1.50"), "it's \\ ${x} {y}\n", date(2024, 2, 29), datetime(2024, 1, 2, 3, 4, 5, 6)]
 )
 def test_literals_come_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {sql.literal(value)}").first()[0] == value
@@ -47,7 +48,8 @@ def test_percent_change_is_exact_for_all_prices(spark):
     prices = [0, 1, -1, 3, 20_000, 20_001, 19_999, -20_001, 10**15 + 7, 10**18 - 1, 1 - 10**18]
     pairs = [(new, old) for new in prices for old in prices]
     with localcontext(prec=60):
-        expected = [(Decimal(100 * (n - o)) / o).quantize(Decimal("0.01"), ROUND_HALF_UP) if o else None for n, o in pairs]
+        exact = [Decimal(100 * (new - old)) / old if old else None for new, old in pairs]
+        expected = [change and change.quantize(Decimal("0.01"), ROUND_HALF_UP) for change in exact]
     assert evaluate(spark, ticks.percent_change("a", "b"), "a bigint, b bigint", pairs) == expected
 
 
@@ -102,8 +104,15 @@ def test_great_circle_distance(spark):
         geo.great_circle_distance(*"abcd", unit="yards")
 
 
-def test_url_parts(spark):
-    sites = ["https://a.example:81/x/y#top?src=n&z=1", "b.example?src=", "android-app://c.example/", "d.example/?my_src=2"]
-    assert evaluate(spark, urls.url_host("u"), "u string", sites) == ["a.example:81", "b.example", "c.example", "d.example"]
-    assert evaluate(spark, urls.url_path("u"), "u string", sites) == ["x/y#top", "", "/c.example/", ""]
-    assert evaluate(spark, urls.url_parameter("u", "src"), "u string", sites) == ["n", None, None, "2"]
+@pytest.mark.parametrize(
+    ("url", "parts"),
+    [
+        ("https://a.example:81/x/y#top?src=n&z=1", ("a.example:81", "x/y#top", "n")),
+        ("b.example?src=", ("b.example", "", None)),
+        ("android-app://c.example/", ("c.example", "/c.example/", None)),
+        ("d.example/?my_src=2", ("d.example", "", "2")),
+    ],
+)
+def test_url_parts(table, url, parts):
+    split = table("u string", (url,)).selectExpr(urls.url_host("u"), urls.url_path("u"), urls.url_parameter("u", "src"))
+    assert split.first() == parts

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -70,17 +70,20 @@ def test_history_versions(table):
 
 def test_history_is_the_same_however_loads_are_batched_or_repeated(table):
     dice = random.Random(3)
-    rows = [(k, dice.choice(["x", "x", "y", None]), 0, at(day)) for k in "abcd" for day in dice.sample(range(120), 30)]
+    keys = [f"k{n:02}" for n in range(1, 60)]
+    days = {key: dice.sample(range(120), count) for count, key in enumerate(keys, start=1)}
+    rows = [(key, dice.choice(["x", "x", "x", "y", None]), 0, at(day)) for key in keys for day in days[key]]
     expected = []
-    for key in "abcd":
+    for key in keys:
         ordered = sorted((row for row in rows if row[0] == key), key=lambda row: row[3])
         starts = [next(run)[3] for _, run in groupby(ordered, key=lambda row: row[1])]
-        expected += [(key, start, end) for start, end in zip(starts, [*starts[1:], None], strict=True)]
+        expected += [(key, start, end, start == starts[0]) for start, end in pairwise([*starts, None])]
 
-    history = None
-    for first, last in [(0, 40), (40, 41), (0, 90), (90, 120), (20, 60)]:
-        history = extend(history, table(OBSERVATIONS, *(row for row in rows if at(first) <= row[3] < at(last))))
-    assert rows_of(history, "k", "valid_from", "valid_to") == expected
+    for batches in ([(0, 120)], [(0, 40), (40, 41), (0, 90), (90, 120), (20, 60)]):
+        history = None
+        for first, last in batches:
+            history = extend(history, table(OBSERVATIONS, *(row for row in rows if at(first) <= row[3] < at(last))))
+        assert rows_of(history, "k", "valid_from", "valid_to", "is_first_version") == expected
 
 
 @pytest.mark.parametrize(("moment", "expected"), [("start", [1, 1, 3, 4]), ("end", [1, 3, 3, 4])])

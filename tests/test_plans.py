@@ -51,7 +51,9 @@ def test_raw_prices_are_reduced_by_day_before_anything_groups_them_by_symbol(spa
     assert re.search(r"WindowGroupLimit .* Partial", before_it)
 
 
-@pytest.mark.parametrize("query", [feature_rows, research.trading_signals, research.close_summary, forecast.forecast_sequences])
+@pytest.mark.parametrize(
+    "query", [feature_rows, research.trading_signals, research.close_summary, forecast.forecast_sequences]
+)
 def test_series_jobs_stay_in_the_jvm_and_add_no_shuffle(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian|SinglePartition", plan)

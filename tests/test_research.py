@@ -12,7 +12,8 @@ from tickerlake.sources.stored import StoredTable
 
 
 def with_ema(rows, span, **options):
-    numbered = rows.selectExpr("*", f"{indicators.SESSION_NUMBER} AS n", f"{indicators.previous('close_price')} AS before")
+    before = indicators.previous("close_price")
+    numbered = rows.selectExpr("*", f"{indicators.SESSION_NUMBER} AS n", f"{before} AS before")
     return numbered.selectExpr("n", indicators.ema("close_price", "before", "n", span, **options))
 
 
@@ -47,18 +48,20 @@ def test_indicators_at_their_limits(spark):
 
 def test_an_investment_does_not_recover_from_a_zero_close(spark):
     table = features.feature_table(sessions(spark, {"A": [*[1] * 20, 2, 0, 4, 8]}))
-    assert [row[1] for row in rows_of(series.cumulative_return(table), "date", "cumulative_return")] == [200, 0, None, 0]
+    values = rows_of(series.cumulative_return(table), "date", "cumulative_return")
+    assert [value for _, value in values] == [200, 0, None, 0]
 
 
 def test_twenty_symbols_split_into_six_seven_and_seven(table, many_partitions):
-    tiers = summaries.performance_tiers(table("symbol string, growth double", *((f"S{n:02}", -(n // 2)) for n in range(20))))
+    tied_in_pairs = table("symbol string, growth double", *((f"S{n:02}", -(n // 2)) for n in range(20)))
+    tiers = summaries.performance_tiers(tied_in_pairs)
     assert rows_of(tiers, "symbol", "performance_rank", "tier") == [
         (f"S{n:02}", n + 1, tier) for n, tier in enumerate(["top"] * 6 + ["mid"] * 7 + ["low"] * 7)
     ]
 
 
 def test_quadrants_count_ties_as_low(table):
-    symbols = [("dangerous", 1.0, 3.0), ("ideal", 3.0, 0.0), ("safe", 2.0, 2.0), ("speculative", 3.0, 3.0), (None, 1.0, None)]
+    symbols = [("dangerous", 1, 3), ("ideal", 3, 0), ("safe", 2, 2), ("speculative", 3, 3), (None, 1, None)]
     quadrants = summaries.risk_quadrants(table("symbol string, avg_return double, std_return double", *symbols))
     assert all(expected == quadrant for expected, quadrant in rows_of(quadrants, "symbol", "quadrant"))
 

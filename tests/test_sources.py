@@ -14,7 +14,7 @@ from tickerlake.sources.database import Database, range_slices
 from tickerlake.sources.stored import PartitionedTable, StoredTable
 
 # Made up for the tests: text that a careless format would damage.
-AWKWARD_TEXTS = ["﻿mark", None, "", " a ", "\\N", "\\\\n", "\\/", "a\\", 'say "hi", ok', "x\ty", "l1\nl2\r\nl3", "#é😀"]
+AWKWARD_TEXTS = ["\ufeff", None, "", " a ", "\\N", "\\\\n", "\\/", "a\\", 'say "hi", ok', "x\ty", "l1\nl2\r\nl3", "#é😀"]
 
 
 def failing(rows):

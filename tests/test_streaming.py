@@ -70,14 +70,16 @@ def test_price_merge(spark, landing, smallest_data_dir, tmp_path):
 def test_latest_indicators(spark, landing, smallest_data_dir, tmp_path):
     land(landing, *shuffled_parts(PRICES, smallest_data_dir, 2))
     root = str(tmp_path / "state")
-    stop_after_applying(spark, landing, PRICES, lambda batch: prices.merge_bars(prices.LatestIndicators(spark, root).bars, batch))
+    bars = prices.LatestIndicators(spark, root).bars
+    stop_after_applying(spark, landing, PRICES, lambda batch: prices.merge_bars(bars, batch))
     indicators = prices.stream_indicators(spark, landing, root)
     assert_same_table(indicators.toArrow(), run_sql(definition("stream_latest_indicators"), smallest_data_dir))
 
 
 def test_a_withdrawn_close_revises_the_indicators_and_touches_one_month(spark, tmp_path):
     state, columns = prices.LatestIndicators(spark, str(tmp_path)), "symbol date close_price load_timestamp"
-    state.apply(raw(spark, PRICES, columns, ("A", at(1), 1.0, at(50)), ("A", at(40), 14.0, at(50)), ("B", at(1), 1.0, at(50))))
+    first_load = [("A", at(1), 1.0, at(50)), ("A", at(40), 14.0, at(50)), ("B", at(1), 1.0, at(50))]
+    state.apply(raw(spark, PRICES, columns, *first_load))
     assert rows_of(state.indicators.read(), "symbol", "ema12") == [("A", pytest.approx(3)), ("B", pytest.approx(1))]
     state.apply(raw(spark, PRICES, columns, ("A", at(1), None, at(51)), ("B", at(1), np.nan, at(51))))
     assert rows_of(state.indicators.read(), "symbol", "bar_count", "ema12") == [("A", 1, pytest.approx(14))]
@@ -102,7 +104,8 @@ def test_report_routing(spark, landing, data_dir, tmp_path):
 
     verdicts = run_sql(definition("payload_triage"), data_dir).to_pandas().sort_values("payload_id")
     for feed in REPORT_FEEDS:
-        assert_same_table(tables.table(feed).read().toArrow(), run_sql(definition(f"delivered_{feed.endpoint}"), data_dir))
+        delivered = run_sql(definition(f"delivered_{feed.endpoint}"), data_dir)
+        assert_same_table(tables.table(feed).read().toArrow(), delivered)
         refused = verdicts[(verdicts.endpoint == feed.endpoint) & (verdicts.status != "ok")]
         logged = rows_of(tables.lake.rejected(feed.endpoint).read(), "payload_id", "reason")
         assert logged == list(zip(refused.payload_id, refused.status, strict=True))

@@ -22,7 +22,8 @@ def test_neighbours_cross_slices_but_not_groups(table, many_partitions, side, st
     rows = [(None, 0), (None, 1), *(("hot", x) for x in range(200)), ("lone", 0)]
     shuffled = table("k string, x int", *random.Random(0).sample(rows, len(rows)))
     result = ordering.with_neighbour(shuffled, ["k"], "x", ["x"], side)
-    assert rows_of(result, "k", "x", f"{side}.x") == [(k, x, x + step if (k, x + step) in rows else None) for k, x in rows]
+    expected = [(k, x, x + step if (k, x + step) in rows else None) for k, x in rows]
+    assert rows_of(result, "k", "x", f"{side}.x") == expected
 
 
 @pytest.mark.parametrize(
@@ -61,7 +62,10 @@ def test_column_selection(table):
 
 
 def test_union_relations(table):
-    relations = {"one": table("id int, N string", (1, "x")), "two": table("n int, id int, c string", (7, 2, "c"), (8, 3, "d"))}
+    relations = {
+        "one": table("id int, N string", (1, "x")),
+        "two": table("n int, id int, c string", (7, 2, "c"), (8, 3, "d")),
+    }
     assert rows_of(reshape.union_relations(relations, where="id < 3")) == [("one", 1, "x", None), ("two", 2, "7", "c")]
     narrowed = reshape.union_relations(relations, exclude=["n", "C"], column_types={"ID": "double"}, source_column=None)
     assert narrowed.dtypes == [("id", "double")]
@@ -89,7 +93,8 @@ def test_gaps_are_filled_forward_then_backward(table):
     rows = table("k string, d date, v double", *((k, at(day).date(), v) for k, day, v in observed))
     filled = grid.fill_gaps(rows, "k", "d", "v")
     assert rows_of(filled.where("NOT is_filled"), "k", "v") == [("a", 3.0), ("a", 5.0), ("b", 1.0)]
-    assert rows_of(grid.as_vectors(filled, "k", "d", "v")) == [("a", [3, 3, 3, 3, 5]), ("b", [1] * 5), ("none", [0] * 5)]
+    vectors = rows_of(grid.as_vectors(filled, "k", "d", "v"))
+    assert vectors == [("a", [3, 3, 3, 3, 5]), ("b", [1] * 5), ("none", [0] * 5)]
 
 
 def test_box_statistics(table):

@@ -85,7 +85,8 @@ def test_an_older_load_never_stands_in_for_a_withdrawn_close(spark, companies):
 
 def test_the_mart_restarts_with_the_current_version_unless_asked_for_all(spark, companies):
     series = daily_bars(spark, *((at(day), float(day)) for day in range(1, 11)))
-    current = rows_of(marts.technical_indicators(series, companies), "ma_7_days", "daily_return_pct", "volatility_30_days")
+    mart = marts.technical_indicators(series, companies)
+    current = rows_of(mart, "ma_7_days", "daily_return_pct", "volatility_30_days")
     assert len(current) == 4 and current[:2] == [(7, None, None), (Decimal("7.50"), Decimal("14.29"), Decimal("0.71"))]
     whole = values_of(marts.technical_indicators(series, companies, full_history=True), "ma_7_days")
     assert whole == [1, 1.5, 2, 2.5, 3, 3.5, 4, 5, 6, 7]
@@ -94,7 +95,8 @@ def test_the_mart_restarts_with_the_current_version_unless_asked_for_all(spark,
 def test_moving_averages_round_exactly_at_ties_and_extremes(spark, companies):
     closes = [None, 1.0, 1.01, -5.025, None, 9.9e13, 9.9e13, -0.0001, 0.0]
     volumes = [None, 1, 2, -9, 0, 2**63 - 1, 2**63 - 1, None, -(2**63)]
-    series = daily_bars(spark, *zip(map(at, range(1, 10)), closes, volumes, strict=True), columns="date close_price volume")
+    rows = zip(map(at, range(1, 10)), closes, volumes, strict=True)
+    series = daily_bars(spark, *rows, columns="date close_price volume")
 
     def mean(values, places):
         known = [Decimal(repr(value)) for value in values if value is not None]
@@ -112,7 +114,8 @@ def test_earnings_impact_counts_calendar_days(spark, companies):
     published = [("AB", at(-day), "quarterly", str(at(day).date())) for day in weekdays[:5]]
     reports = raw(spark, EARNINGS, "symbol fiscal_date_ending report_type reported_date", *published)
     mart = marts.earnings_impact(marts.earnings_reactions(reports, series, companies))
-    assert rows_of(mart, "report_date", "price_impact_3_days_pct") == [(20240108, None), (20240109, 300), (20240112, 75)]
+    impacts = rows_of(mart, "report_date", "price_impact_3_days_pct")
+    assert impacts == [(20240108, None), (20240109, 300), (20240112, 75)]
 
 
 def test_a_mistyped_raw_folder_does_not_build_an_empty_warehouse(spark, tmp_path):

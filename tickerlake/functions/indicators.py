@@ -47,7 +47,8 @@ def volatility(value: str, sessions: int) -> str:
 
 def bollinger_bands(average: str, deviation: str, deviations: int = 2) -> dict[str, str]:
     """``upper_band`` and ``lower_band``, from a moving average and the deviation over the same frame."""
-    return {"upper_band": f"{average} + {deviations} * {deviation}", "lower_band": f"{average} - {deviations} * {deviation}"}
+    reach = f"{deviations} * {deviation}"
+    return {"upper_band": f"{average} + {reach}", "lower_band": f"{average} - {reach}"}
 
 
 def return_pct(close: str, previous_close: str) -> str:
@@ -90,5 +91,6 @@ def ema(value: str, previous_value: str, position: str, span: int, max_rows: int
         weighted = f"coalesce({value} - {previous_value}, 0) * pow({decay}D, {anchor} - {position})"
         in_reach = f"{position} BETWEEN {anchor - lookback} AND {anchor + stretch}"
         total = f"sum(CASE WHEN {in_reach} THEN {weighted} END) OVER {RUNNING}"
-        branches.append(f"WHEN {position} <= {anchor + stretch} THEN {total} * pow({decay}D, {position} - {anchor - 1})")
+        trail = f"{total} * pow({decay}D, {position} - {anchor} + 1)"
+        branches.append(f"WHEN {position} <= {anchor + stretch} THEN {trail}")
     return f"{value} - CASE {' '.join(branches)} ELSE raise_error('a series has over {max_rows} rows') END"

@@ -66,7 +66,8 @@ def stale_groups(
     most_recent, threshold = f"max({quoted(field)})", f"timestampadd({unit}, {-max_age}, {literal(now)})"
     if ignore_time:
         most_recent, threshold = day_of(most_recent), day_of(threshold)
-    return summarise(rows, group_by, {"most_recent": most_recent, "threshold": threshold}).where("most_recent < threshold")
+    groups = summarise(rows, group_by, {"most_recent": most_recent, "threshold": threshold})
+    return groups.where("most_recent < threshold")
 
 
 def _counts_on_both_sides(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.joins import join_lookup
 from tickerlake.session import checkpointed
 
-# How many Arrow batches of links a task holds at a time while it contracts them.
+# How many Arrow batches of links a task holds at a time while it collapses them.
 BATCHES_IN_MEMORY = 100
 
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the two ends of each link in ``a`` and ``b``.
     """
     edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-    edges = checkpointed(edges.mapInArrow(_contract, edges.schema))
+    edges = checkpointed(edges.mapInArrow(_collapse, edges.schema))
     while not _are_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "root")
@@ -42,7 +42,7 @@ def least_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return roots
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links that one task sees by stars that connect the same nodes, which saves steps."""
     for group in batched(batches, BATCHES_IN_MEMORY):
         edges = pa.concat_batches(group)

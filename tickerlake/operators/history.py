@@ -21,12 +21,12 @@ def extend_history(
 ) -> DataFrame:
     """Apply any number of loads, at once, to a history; pass ``None`` to start one.
 
-    A history has the columns of ``observations`` plus ``valid_from`` and ``valid_to``, which is null while a
-    version is open. A version keeps the values of the row that opened it. Keys that are no longer observed
-    stay open. Of a key's rows at one instant, the first by ``tie_break`` counts. Rows no later than the
-    key's open version are ignored, so applying a load again changes nothing.
+    A history has the columns of ``observations`` plus ``valid_from``, ``valid_to`` (null while a version is
+    open) and ``is_first_version``. A version keeps the values of the row that opened it. Keys that are no
+    longer observed stay open. Of a key's rows at one instant, the first by ``tie_break`` counts. Rows no later
+    than the key's open version are ignored, so applying a load again changes nothing.
     """
-    candidates = observations.selectExpr("*", f"{quoted(observed_at)} AS valid_from")
+    candidates = observations.selectExpr("*", f"{quoted(observed_at)} AS valid_from", "true AS is_first_version")
     if history is None:
         return _versions(candidates, keys, tracked, tie_break)
 
@@ -38,16 +38,34 @@ def extend_history(
 
 
 def _versions(candidates: DataFrame, keys: Sequence[str], tracked: Sequence[str], tie_break: str) -> DataFrame:
-    """Keep the rows that differ from their predecessor.
+    """Keep the rows that differ from their predecessor, without a window over all rows of a key.
 
-    A hot key is thinned in steps: copies go before the first shuffle and unchanged rows month by month, so
-    the window over the whole key sees only its changes and one row per month.
+    Copies go before the first shuffle. Then each month is worked out alone. Only a month's first and last
+    version depend on other months, so only those two meet in the key's window.
     """
-    key = column_list(keys)
+    key, month = column_list(keys), month_number("valid_from")
     rows = candidates.selectExpr("*", f"{fingerprint(tracked)} AS _state")
     rows = first_per_key(rows, [*keys, "valid_from"], tie_break)
-    for scope in (f"{key}, {month_number('valid_from')}", key):
-        unchanged = f"_state <=> lag(_state) OVER (PARTITION BY {scope} ORDER BY valid_from)"
-        rows = rows.selectExpr("*", f"{unchanged} AS _unchanged").where("NOT _unchanged").drop("_unchanged")
-    valid_to = f"lead(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from)"
-    return rows.selectExpr("* EXCEPT (_state)", f"{valid_to} AS valid_to")
+
+    in_month = f"(PARTITION BY {key}, _month ORDER BY valid_from)"
+    monthly = (
+        rows.selectExpr("*", f"{month} AS _month")
+        .selectExpr("*", f"lag(_state) OVER {in_month} AS _before")
+        .where("_state IS DISTINCT FROM _before")
+        .selectExpr("*", "_before IS NULL AS _opens_month", f"lead(valid_from) OVER {in_month} AS _next_in_month")
+        .selectExpr("*", "if(_opens_month OR _next_in_month IS NULL, 0, _month) AS _scope")
+    )
+
+    across = f"(PARTITION BY {key}, _scope ORDER BY valid_from)"
+    next_change = f"lead(if(_continues, _next_in_month, valid_from)) IGNORE NULLS OVER {across}"
+    return (
+        monthly.selectExpr("*", f"lag(_state) OVER {across} AS _earlier")
+        .selectExpr("*", "_opens_month AND _state <=> _earlier AS _continues")
+        .selectExpr("*", f"coalesce(_next_in_month, {next_change}) AS valid_to")
+        .where("NOT _continues")
+        .selectExpr(
+            *(quoted(name) for name in candidates.columns if name != "is_first_version"),
+            "valid_to",
+            "is_first_version AND _opens_month AND _earlier IS NULL AS is_first_version",
+        )
+    )

@@ -15,6 +15,9 @@ from tickerlake.functions.sql import column_list, quoted
 from tickerlake.operators.aggregate import summarise
 from tickerlake.session import checkpointed, small_table
 
+# Per side: the window function, the aggregate for the row that a slice hands on, and the direction it goes in.
+_SIDES = {"previous": ("lag", "max_by", "ascending"), "next": ("lead", "min_by", "descending")}
+
 
 def with_position(rows: DataFrame, order_by: str, name: str, count_name: str | None = None) -> DataFrame:
     """Number all rows from 1, without gaps, in the column ``name``; ``count_name`` gets how many there are."""
@@ -37,7 +40,7 @@ def with_neighbour(
 
     The struct is null at the end of a group. Without ``group_by`` the table is one group.
     """
-    shift, edge, direction = {"previous": ("lag", "max_by", "ascending"), "next": ("lead", "min_by", "descending")}[side]
+    shift, edge, direction = _SIDES[side]
     group = f"struct({column_list(group_by) or 0})"
     entry = f"struct({group} AS owner, struct({column_list(columns)}) AS value)"
     sliced = _sorted_slices(rows, ", ".join([*map(quoted, group_by), order_by]))

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tickerlake.functions.sql import Value, literal, named, quoted
+from tickerlake.functions.sql import Value, column_list, literal, named, quoted
 
 
 def _folded(names: Collection[str]) -> set[str]:
@@ -87,7 +87,7 @@ def unpivot(
     identifiers = [quoted(name) for name in rows.columns if name.lower() in kept]
     fields = [name for name in rows.columns if name.lower() not in kept | removed]
     pairs = ", ".join(f"{literal(name)}, CAST({quoted(name)} AS {cast_to})" for name in fields)
-    return rows.selectExpr(*identifiers, f"stack({len(fields)}, {pairs}) AS ({quoted(field_name)}, {quoted(value_name)})")
+    return rows.selectExpr(*identifiers, f"stack({len(fields)}, {pairs}) AS ({column_list([field_name, value_name])})")
 
 
 def slug(text: str) -> str:

@@ -57,7 +57,8 @@ def feature_bounds(rows: DataFrame) -> DataFrame:
 
 def with_bounds(rows: DataFrame, period: str = "true") -> DataFrame:
     """Add the columns of :func:`feature_bounds` to every row, measured over the rows in ``period``."""
-    return rows.selectExpr("*", *named({name: f"{bound} OVER {WHOLE_SERIES}" for name, bound in _bounds(period).items()}))
+    bounds = {name: f"{bound} OVER {WHOLE_SERIES}" for name, bound in _bounds(period).items()}
+    return rows.selectExpr("*", *named(bounds))
 
 
 def scale(bounded: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def graded_against_baseline(predictions: DataFrame, keys: Sequence[str]) -> Data
 def compare_forecasters(predictions: DataFrame, forecasters: Sequence[str]) -> DataFrame:
     """One row per symbol and ``metric``, with one column per forecaster."""
     aggregates = {f"{name}_{metric}": value for name in forecasters for metric, value in error_metrics(name).items()}
-    table = rows_of({"metric": literal(metric)} | {name: f"{name}_{metric}" for name in forecasters} for metric in METRICS)
-    return summarise(predictions, ["symbol"], aggregates).selectExpr("symbol", table)
+    rows = [{"metric": literal(metric)} | {name: f"{name}_{metric}" for name in forecasters} for metric in METRICS]
+    return summarise(predictions, ["symbol"], aggregates).selectExpr("symbol", rows_of(rows))
 
 
 def recent_error(predictions: DataFrame, days: int = 10) -> DataFrame:

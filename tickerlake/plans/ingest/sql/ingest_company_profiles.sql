@@ -1,7 +1,8 @@
--- uses: judged_payloads
+-- uses: triaged_payloads
 WITH records AS (
     SELECT symbol, payload_id, load_timestamp, unnest(items) AS record, generate_subscripts(items, 1) AS position
-    FROM (SELECT *, json_extract(doc, '$[*]') AS items FROM judged_payloads WHERE endpoint = 'profile' AND status = 'ok')
+    FROM (SELECT *, json_extract(doc, '$[*]') AS items
+          FROM triaged_payloads WHERE endpoint = 'profile' AND status = 'ok')
 ),
 winners AS (
     SELECT DISTINCT ON (symbol) * FROM records WHERE json_type(record) = 'OBJECT'

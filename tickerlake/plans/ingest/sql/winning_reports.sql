@@ -1,5 +1,5 @@
--- uses: judged_payloads
-WITH sections AS (SELECT *, unnest(['annual', 'quarterly']) AS report_type FROM judged_payloads WHERE status = 'ok'),
+-- uses: triaged_payloads
+WITH sections AS (SELECT *, unnest(['annual', 'quarterly']) AS report_type FROM triaged_payloads WHERE status = 'ok'),
 arrays AS (SELECT *, json_extract(json_extract(doc, '$.' || report_type || suffix), '$[*]') AS items FROM sections),
 records AS (
     SELECT endpoint, symbol, report_type, payload_id, load_timestamp,

@@ -1,6 +1,7 @@
 """The constraints that a database would enforce on the raw tables, and that Parquet cannot."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,8 @@ AUDITED_TABLES = (*schemas.RAW_TABLES, schemas.MARKET_CAP)
 
 def _key(table: schemas.Table, name: str, columns: Sequence[str]) -> DataTest:
     """Violated by every row beyond the first of its key."""
-    return DataTest(table.name, ", ".join(columns), name, lambda rows: repeated_keys(rows, columns), weight="n_records - 1")
+    repeats = partial(repeated_keys, keys=columns)
+    return DataTest(table.name, ", ".join(columns), name, repeats, weight="n_records - 1")
 
 
 def _constraints(table: schemas.Table, companies: DataFrame) -> Iterator[DataTest]:
@@ -31,7 +33,8 @@ def _constraints(table: schemas.Table, companies: DataFrame) -> Iterator[DataTes
         yield DataTest(table.name, "symbol", "company_fk", unknown_symbols, weight="n_records")
         yield DataTest(table.name, day, "calendar_fk", rules.expression_is_true(LEGACY_CALENDAR.contains(day_of(day))))
     if table in schemas.REPORT_TABLES:
-        yield DataTest(table.name, "report_type", "report_type_enum", rules.accepted_values("report_type", REPORT_TYPES))
+        unknown_type = rules.accepted_values("report_type", REPORT_TYPES)
+        yield DataTest(table.name, "report_type", "report_type_enum", unknown_type)
     if table == schemas.PRICES:
         for column in ("open_price", "close_price", "volume"):
             yield DataTest(table.name, column, f"not_null_{column}", rules.not_null(nan_to_null(column)))

@@ -106,12 +106,13 @@ def check_traded_symbols_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_quarter_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly reports that do not come three months after the company's previous one."""
     reports = reshape.union_relations(
-        {table.name: table.read(spark, data_dir) for table in schemas.REPORT_TABLES},
+        schemas.read_tables(spark, data_dir, schemas.REPORT_TABLES),
         include=schemas.REPORT_KEY,
         source_column="table_name",
         where="report_type = 'quarterly'",
     )
-    months = reports.selectExpr("table_name", "symbol", f"trunc({day_of('fiscal_date_ending')}, 'month') AS fiscal_month")
+    month = f"trunc({day_of('fiscal_date_ending')}, 'month')"
+    months = reports.selectExpr("table_name", "symbol", f"{month} AS fiscal_month")
     breaks = checks.sequence_breaks(months.distinct(), "fiscal_month", 3, "month", ["table_name", "symbol"])
     return breaks.selectExpr(
         "* EXCEPT (previous_value)",
@@ -128,7 +129,7 @@ def check_unique_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every not-null, key and enumeration constraint of the raw tables."""
-    return constraints.audit_constraints({table.name: table.read(spark, data_dir) for table in constraints.AUDITED_TABLES})
+    return constraints.audit_constraints(schemas.read_tables(spark, data_dir, constraints.AUDITED_TABLES))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

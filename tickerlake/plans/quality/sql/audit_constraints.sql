@@ -6,7 +6,8 @@ WITH keyed AS (
     UNION ALL BY NAME SELECT 'raw_market_cap' AS table_name, symbol, date, cap_id FROM raw_market_cap
 ),
 audited (t) AS (
-    SELECT 'raw_' || unnest(['prices', 'company', 'earnings', 'balance_sheet', 'cash_flow', 'income_statement', 'market_cap'])
+    SELECT 'raw_' || unnest(['prices', 'company', 'earnings', 'balance_sheet', 'cash_flow',
+                             'income_statement', 'market_cap'])
 ),
 counted AS (
     SELECT t AS table_name, count(symbol) AS row_count,
@@ -15,7 +16,8 @@ counted AS (
            if(t = 'raw_market_cap', row_count - count(DISTINCT cap_id), NULL) AS primary_key,
            if(t IN ('raw_prices', 'raw_company', 'raw_market_cap'), NULL,
               count(*) FILTER (report_type NOT IN ('annual', 'quarterly'))) AS report_type_enum,
-           if(t = 'raw_company', NULL, count(symbol) FILTER (symbol NOT IN (SELECT symbol FROM raw_company))) AS company_fk,
+           if(t = 'raw_company', NULL,
+              count(symbol) FILTER (symbol NOT IN (SELECT symbol FROM raw_company))) AS company_fk,
            if(t = 'raw_company', NULL, count(*) FILTER (year(date) NOT BETWEEN 2010 AND 2035)) AS calendar_fk
     FROM audited LEFT JOIN keyed ON keyed.table_name = t
     GROUP BY t

@@ -78,14 +78,16 @@ def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = "reported_currency reported_eps total_assets operating_cashflow total_revenue net_income".split()
     columns = [*schemas.REPORT_KEY, *figures, "load_timestamp"]
     stacked = reshape.union_relations(
-        {table.name: table.read(spark, data_dir) for table in schemas.REPORT_TABLES},
+        schemas.read_tables(spark, data_dir, schemas.REPORT_TABLES),
         include=columns,
         column_types={"fiscal_date_ending": "date"},
     )
     return stacked.selectExpr("source_relation", *columns)
 
 
-def load_log_by_pattern(spark: SparkSession, data_dir: str, pattern: str = "RAW%", exclude: str = "%MARKET%") -> DataFrame:
+def load_log_by_pattern(
+    spark: SparkSession, data_dir: str, pattern: str = "RAW%", exclude: str = "%MARKET%"
+) -> DataFrame:
     """The rows and symbols that each load delivered, for the tables that the catalog lists under a pattern."""
     warehouse = Warehouse.scratch(spark)
     attach_raw(warehouse, data_dir, [schemas.TICKERS, *schemas.RAW_TABLES, schemas.MARKET_CAP])

@@ -38,7 +38,8 @@ def feature_table(sessions: DataFrame) -> DataFrame:
     """
     close, before = "close_price", "previous_close"
     prices = sessions.selectExpr("symbol", "date", *(f"CAST({c} AS DOUBLE) AS {c}" for c in PRICE_COLUMNS), "volume")
-    numbered = prices.selectExpr("*", *named({"session": indicators.SESSION_NUMBER, before: indicators.previous(close)}))
+    context = {"session": indicators.SESSION_NUMBER, before: indicators.previous(close)}
+    numbered = prices.selectExpr("*", *named(context))
     return_pct = indicators.return_pct(close, before)
     measures = {
         "sma7": indicators.sma(close, 7),

@@ -83,7 +83,8 @@ def close_summary(features: DataFrame) -> DataFrame:
 
 def volatility_box_by_year(features: DataFrame) -> DataFrame:
     """The box plot of each symbol's volatility in each year."""
-    boxes = statistics.box_statistics(features.selectExpr("*", "year(date) AS year"), ["symbol", "year"], "volatility_14")
+    by_year = features.selectExpr("*", "year(date) AS year")
+    boxes = statistics.box_statistics(by_year, ["symbol", "year"], "volatility_14")
     return boxes.selectExpr(*"symbol year value_count whisker_low q1 median q3 whisker_high outlier_count".split())
 
 

@@ -61,6 +61,17 @@ def build_marts(warehouse: Warehouse) -> None:
     _publish_all(warehouse, "marts", tables)
 
 
+def build_market_cap(warehouse: Warehouse, raw_market_cap: DataFrame, companies: DataFrame) -> DataFrame:
+    """Replace the market value fact and its calendar, and publish the rejected rows for review.
+
+    No vendor feed fills its raw table, so it is not part of the daily build.
+    """
+    fact = facts.fact_market_cap(raw_market_cap, companies)
+    warehouse.publish_table("audit", "rejected_market_cap", fact.rejected)
+    _publish_all(warehouse, "core", {"dim_time": dimensions.dim_time(warehouse.spark), "fact_market_cap": fact.rows})
+    return warehouse.read("core", "fact_market_cap")
+
+
 def core_tests(companies: DataFrame, prices: DataFrame, dates: DataFrame) -> DataFrame:
     """The report of the ten data tests on the company dimension, the price fact and the calendar."""
     return data_tests.run_tests(

@@ -50,12 +50,11 @@ def version_overview(history: DataFrame) -> DataFrame:
 
 def dim_company(history: DataFrame) -> DataFrame:
     """The versions, stretched so that each symbol's ranges cover all time and old facts find one too."""
-    is_first = "row_number() OVER (PARTITION BY symbol ORDER BY valid_from) = 1"
     return history.selectExpr(
         "scd_id AS company_key",
         "company_info_id AS company_id",
-        "* EXCEPT (scd_id, company_info_id, valid_from, valid_to)",
-        f"if({is_first}, {literal(BEGINNING_OF_TIME)}, valid_from) AS valid_from",
+        "* EXCEPT (scd_id, company_info_id, valid_from, valid_to, is_first_version)",
+        f"if(is_first_version, {literal(BEGINNING_OF_TIME)}, valid_from) AS valid_from",
         f"coalesce(valid_to, {literal(END_OF_TIME)}) AS valid_to",
         "valid_to IS NULL AS is_current",
     )

@@ -112,10 +112,8 @@ def fact_income_statement(spark: SparkSession, data_dir: str, run_time: datetime
 
 def fact_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """One market value per company version and day. Rows without either are published for review."""
-    warehouse = Warehouse.scratch(spark)
-    fact = facts.fact_market_cap(schemas.MARKET_CAP.read(spark, data_dir), _companies(spark, data_dir))
-    warehouse.publish_table("audit", "rejected_market_cap", fact.rejected)
-    return warehouse.publish_table("core", "fact_market_cap", fact.rows)
+    raw_market_cap = schemas.MARKET_CAP.read(spark, data_dir)
+    return build.build_market_cap(Warehouse.scratch(spark), raw_market_cap, _companies(spark, data_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

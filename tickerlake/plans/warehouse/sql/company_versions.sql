@@ -15,5 +15,6 @@ changes AS (
 )
 SELECT md5(company_info_id || '|' || source_load_timestamp::VARCHAR) AS scd_id, *,
        source_load_timestamp AS valid_from,
-       lead(source_load_timestamp) OVER (PARTITION BY symbol ORDER BY source_load_timestamp) AS valid_to
+       lead(source_load_timestamp) OVER (PARTITION BY symbol ORDER BY source_load_timestamp) AS valid_to,
+       source_load_timestamp = min(source_load_timestamp) OVER (PARTITION BY symbol) AS is_first_version
 FROM changes

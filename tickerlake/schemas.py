@@ -1,6 +1,6 @@
 """The declared columns and natural keys of every input table. Inputs are never read by inference."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ class Table:
         return spark.read.schema(self.ddl).parquet(self.path(data_dir))
 
 
+def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> dict[str, DataFrame]:
+    """Several tables of one folder, by name."""
+    return {table.name: table.read(spark, data_dir) for table in tables}
+
+
 # The measures of the three financial statements, in the order in which the vendor reports them.
 BALANCE_SHEET_MEASURES = """
     total_assets total_current_assets cash_and_cash_equivalents_at_carrying_value

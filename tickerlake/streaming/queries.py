@@ -36,7 +36,8 @@ def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_company_scd2(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The versions in the company history, kept by a stream."""
     landing = _landing(spark, data_dir, schemas.COMPANY)
-    return version_overview(fundamentals.stream_company_history(spark, landing, scratch_folder(spark, "history"), run_time))
+    history = fundamentals.stream_company_history(spark, landing, scratch_folder(spark, "history"), run_time)
+    return version_overview(history)
 
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, permutations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerlake.functions.casts import nan_to_null
 from tickerlake.functions.sql import column_list, literal, named, quoted, rows_of
@@ -88,33 +89,21 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     Only rows that have all the columns count. A bin includes its lower edge, and the last also its upper.
     A constant column gets a range of 1 around its value.
     """
-    values = checkpointed(_complete_doubles(rows, columns))
-
-    def bounds(name: str) -> str:
-        low, high = f"min({quoted(name)})", f"max({quoted(name)})"
-        margin = f"if({low} = {high}, 0.5D, 0)"
-        return f"struct({low} - {margin} AS low, ({high} + {margin}) - ({low} - {margin}) AS width)"
-
-    ranges = values.selectExpr(*map(bounds, columns)).first()
-
-    def slot(position: int) -> str:
-        low, width = map(literal, ranges[position])
-        offset = f"CAST({bins} * ({quoted(columns[position])} - {low}) / {width} + {TOLERANCE} AS INT)"
-        return f"{position * bins} + least({offset}, {bins - 1})"
-
-    def of_column(constants: Sequence) -> str:
-        return f"array({', '.join(map(literal, constants))})[slot DIV {bins}]"
-
-    hits = values.selectExpr(f"explode(array({', '.join(map(slot, range(len(columns))))})) AS slot", "1 AS hit")
-    slots = 0 if ranges[0].low is None else len(columns) * bins
-    every_slot = rows.sparkSession.range(slots, numPartitions=1).selectExpr("CAST(id AS INT)", "0")
-    low, width = (of_column([bound[field] for bound in ranges]) for field in ("low", "width"))
-    return summarise(hits.union(every_slot), ["slot"], {"row_count": "sum(hit)"}).selectExpr(
-        f"{of_column(columns)} AS feature",
-        f"slot % {bins} + 1 AS bin",
-        f"{low} + (slot % {bins}) * {width} / {bins} AS bin_low",
-        f"{low} + (slot % {bins} + 1) * {width} / {bins} AS bin_high",
-        "row_count",
+    values = unpivot(checkpointed(_complete_doubles(rows, columns)), cast_to="double", field_name="feature")
+    margin = "if(min(value) = max(value), 0.5D, 0)"
+    bounds = {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"}
+    one_row_per_column = checkpointed(summarise(values, ["feature"], bounds))
+
+    number = f"least(CAST({bins} * (value - low) / (high - low) + {TOLERANCE} AS INT) + 1, {bins})"
+    binned = values.join(F.broadcast(one_row_per_column), "feature").selectExpr("feature", f"{number} AS bin")
+    counts = summarise(binned, ["feature", "bin"], {"hits": "count(*)"})
+    all_bins = one_row_per_column.selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
+    return all_bins.join(counts, ["feature", "bin"], "left").selectExpr(
+        "feature",
+        "bin",
+        f"low + (bin - 1) * (high - low) / {bins} AS bin_low",
+        f"low + bin * (high - low) / {bins} AS bin_high",
+        "coalesce(hits, 0) AS row_count",
     )
 
 
@@ -140,10 +129,12 @@ def bucket_counts(rows: DataFrame, column: str, low: float, high: float, buckets
     )
 
 
-def value_frequencies(rows: DataFrame, column: str, max_values: int | None = None) -> DataFrame:
-    """The distinct values with ``row_count`` and ``value_rank``: most frequent first, then by value."""
+def value_frequencies(
+    rows: DataFrame, column: str, order_by: str = "row_count DESC", max_values: int | None = None
+) -> DataFrame:
+    """The distinct values with ``row_count`` and ``value_rank``. Ties go by value, with null last."""
     counts = summarise(rows, [column], {"row_count": "count(*)"})
-    ranked = with_position(counts, f"row_count DESC, {quoted(column)} NULLS LAST", "value_rank")
+    ranked = with_position(counts, f"{order_by}, {quoted(column)} NULLS LAST", "value_rank")
     if max_values is not None:
         ranked = ranked.where(f"value_rank <= {max_values}")
     return ranked.selectExpr("value_rank", quoted(column), "row_count")

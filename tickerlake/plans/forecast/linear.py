@@ -16,7 +16,8 @@ from tickerlake.plans.forecast.packed import Series, sum_over_tasks
 from tickerlake.plans.forecast.training import Epoch
 from tickerlake.plans.research.features import MODEL_FEATURES
 
-RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
+# The greatest penalty leaves little more than the last close, which suits a series without a pattern.
+RIDGE_PENALTIES = (1e-1, 1e1, 1e3, 1e5)
 
 
 def _block_summary(windows: np.ndarray) -> np.ndarray:

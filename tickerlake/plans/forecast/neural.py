@@ -27,7 +27,11 @@ CHANGE_UNIT = 0.05
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the networks and the length of their training. The defaults suit executors without GPUs."""
+    """The size of the networks and the length of their training. The defaults suit executors without GPUs.
+
+    A large market needs fewer passes than a small one, so shared training also ends with the epoch in which
+    the network has met ``enough_samples``. Every epoch covers all training samples.
+    """
 
     filters: int = 8
     units: int = 8
@@ -36,7 +40,8 @@ class Settings:
     dropout: float = 0.2
     batch_size: int = 256
     learning_rate: float = 0.01
-    shared_epochs: int = 2
+    shared_epochs: int = 4
+    enough_samples: int = 200_000
     symbol_epochs: int = 1
     seed: int = 0
 
@@ -119,18 +124,21 @@ class Network:
 
 
 def shared_epochs(packed: DataFrame, network: Network) -> Iterator[Epoch]:
-    """Endless data-parallel epochs over all symbols; each task's copy counts by its number of samples."""
+    """Data-parallel epochs over all symbols; each task's copy counts by its number of samples."""
     for epoch in count():
-
-        def train_copy(all_series: Iterator[Series], start: Network = network, epoch: int = epoch) -> np.ndarray:
-            copy, loss, seen = start.after_epoch(all_series, epoch)
-            return np.append(seen * (copy.weights - start.weights), [loss, seen])
-
-        sums = sum_over_tasks(packed, train_copy)
-        means = sums / max(sums[-1], 1)
-        network = replace(network, weights=network.weights + means[:-2].astype(network.weights.dtype))
-        error, samples = sum_over_tasks(packed, network.validation_error)
-        yield Epoch(network, means[-2], error / max(samples, 1))
+        sums = sum_over_tasks(packed, partial(_train_copy, network, epoch))
+        change, (loss, samples) = sums[:-2], sums[-2:]
+        network = replace(network, weights=(network.weights + change / max(samples, 1)).astype(np.float32))
+        error, validated = sum_over_tasks(packed, network.validation_error)
+        yield Epoch(network, loss / max(samples, 1), error / max(validated, 1))
+        if (epoch + 1) * samples >= network.settings.enough_samples:
+            return
+
+
+def _train_copy(network: Network, epoch: int, all_series: Iterator[Series]) -> np.ndarray:
+    """One task's share of an epoch: its change of the weights times its samples, its loss, its samples."""
+    trained, loss, samples = network.after_epoch(all_series, epoch)
+    return np.append(samples * (trained.weights - network.weights), [loss, samples])
 
 
 def symbol_epochs(series: Series, network: Network) -> Iterator[Epoch]:

@@ -40,7 +40,7 @@ def database_round_trip(
 
     Without a ``database``, an embedded one stands in; that works in a ``local`` session only.
     """
-    database = database or Database.embedded(spark, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    database = database or Database.embedded(spark, hashlib.sha256(str(data_dir).encode()).hexdigest()[:16])
     earnings = schemas.EARNINGS.read(spark, data_dir)
     loaded_earlier = "load_timestamp < TIMESTAMP_NTZ '2025-01-01'"
     database.write(earnings.where(loaded_earlier), table, "replace")

@@ -1,5 +1,6 @@
 """The company history, the company dimension built from it, and the calendars."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,18 @@ BEGINNING_OF_TIME = datetime(1900, 1, 1)
 END_OF_TIME = datetime(9999, 12, 31)
 
 
-def company_history(raw_company: DataFrame, run_time: datetime, stored: DataFrame | None = None) -> DataFrame:
+def company_history(
+    raw_company: DataFrame,
+    run_time: datetime,
+    stored: DataFrame | None = None,
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+) -> DataFrame:
     """Every version of every company, from profile loads applied to the ``stored`` history, if any."""
     versions = extend_history(
         None if stored is None else stored.drop("scd_id"),
         COMPANY_INFORMATION.apply(raw_company, run_time),
         keys=["symbol"],
-        tracked=TRACKED_COLUMNS,
+        tracked=tracked,
         observed_at="source_load_timestamp",
         tie_break="company_info_id",
     )

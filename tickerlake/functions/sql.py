@@ -41,12 +41,6 @@ def literal(value: Value) -> str:
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 
-def names_that_hold(conditions: Mapping[Value, str]) -> str:
-    """An array of the keys whose condition is true; explode it for one row per match."""
-    cases = ", ".join(f"CASE WHEN {condition} THEN {literal(name)} END" for name, condition in conditions.items())
-    return f"array_compact(array({cases}))"
-
-
 def rows_of(records: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into one row per ``{column: expression}`` record."""
     structs = ", ".join(f"struct({', '.join(named(record))})" for record in records)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from tickerlake.functions.casts import day_of
 from tickerlake.functions.rules import GroupRule
-from tickerlake.functions.sql import column_list, literal, names_that_hold, quoted, rows_of
+from tickerlake.functions.sql import Value, column_list, literal, quoted, rows_of
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.ordering import with_neighbour
+from tickerlake.operators.reshape import label_matches
 
 # How a range's end must compare with the start of the next range.
 _GAP_RULES = {"allowed": "<=", "not_allowed": "=", "required": "<"}
@@ -26,10 +27,9 @@ DIFFERENCE_FAILURES = {
 }
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[str, str], name: str = "rule_name") -> DataFrame:
+def broken_rules(rows: DataFrame, rules: Mapping[Value, str], name: str = "rule_name") -> DataFrame:
     """One row per input row and rule that it breaks, with the rule's key in the column ``name``."""
-    offenders = rows.where(" OR ".join(f"({rule})" for rule in rules.values()))
-    return offenders.selectExpr(f"explode({names_that_hold(rules)}) AS {quoted(name)}", "*")
+    return label_matches(rows, rules, name)
 
 
 def broken_group_rules(rows: DataFrame, group_by: Sequence[str], rules: Mapping[str, GroupRule]) -> DataFrame:

@@ -90,6 +90,13 @@ def unpivot(
     return rows.selectExpr(*identifiers, f"stack({len(fields)}, {pairs}) AS ({column_list([field_name, value_name])})")
 
 
+def label_matches(rows: DataFrame, conditions: Mapping[Value, str], name: str) -> DataFrame:
+    """One row per input row and condition that it meets, with the condition's key in a first column ``name``."""
+    labels = ", ".join(f"CASE WHEN {condition} THEN {literal(key)} END" for key, condition in conditions.items())
+    matching = rows.where(" OR ".join(f"({condition})" for condition in conditions.values()))
+    return matching.selectExpr(f"explode(array({labels})) AS {quoted(name)}", "*").where(f"{quoted(name)} IS NOT NULL")
+
+
 def slug(text: str) -> str:
     """Text as a column name that needs no quoting."""
     name = re.sub(r"\W", "", "_".join(re.split("[ -]+", text.lower())), flags=re.ASCII)

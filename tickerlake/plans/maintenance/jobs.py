@@ -20,8 +20,8 @@ def price_table(spark: SparkSession, path: str) -> PartitionedTable:
 def correct_prices(table: PartitionedTable, vendor_bars: DataFrame) -> DataFrame:
     """Upsert the vendor's closes and volumes. Returns the table afterwards, with each row's ``action``."""
     corrections = materialised(normalise_bars(vendor_bars).selectExpr(*BAR_KEY, "close_price", "volume"))
-    before = table.read()
-    table.merge(corrections, lambda stored, batch: upsert(stored, batch, BAR_KEY))
+    before = table.read(table.partitions_of(corrections))
+    table.replace_partitions(upsert(before, corrections, BAR_KEY))
     return with_change(table.read(), before, corrections, BAR_KEY, "action", ("kept", "updated", "inserted"))
 
 

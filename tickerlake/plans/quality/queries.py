@@ -46,7 +46,8 @@ SERIES_RULES = {
 def _reported(check: str, rows: DataFrame, failures: dict[str, str]) -> DataFrame:
     """Log a check's failure counts, and return its rows without computing them again."""
     rows = checkpointed(rows)
-    log.info("%s failures: %s", check, summarise(rows, [], failures).first().asDict())
+    counts = summarise(rows, [], failures).first()
+    log.log(logging.WARNING if any(counts) else logging.INFO, "%s failures: %s", check, counts.asDict())
     return rows
 
 

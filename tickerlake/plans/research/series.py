@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.indicators import SESSION_NUMBER, WHOLE_SERIES, ema, previous
-from tickerlake.functions.sql import names_that_hold, rows_of
+from tickerlake.functions.sql import rows_of
+from tickerlake.operators.reshape import label_matches
 from tickerlake.operators.statistics import TOLERANCE
 
 # The RSI levels from which a symbol counts as overbought and oversold.
@@ -34,7 +35,7 @@ def trading_signals(features: DataFrame) -> DataFrame:
         "oversold": f"rsi <= {OVERSOLD_RSI} + {TOLERANCE}",
     }
     rows = with_macd_signal(features).selectExpr("*", f"{previous('macd_histogram')} AS histogram_before")
-    return rows.selectExpr("symbol", "date", f"explode({names_that_hold(signals)}) AS signal_name", "close_price")
+    return label_matches(rows, signals, "signal_name").selectExpr("symbol", "date", "signal_name", "close_price")
 
 
 def cumulative_return(features: DataFrame, invested: float = 100.0) -> DataFrame:

@@ -1,6 +1,7 @@
 """A warehouse as SQL users see it: one catalog schema per layer, over tables stored under one root."""
 
 import re
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -24,6 +25,7 @@ class Warehouse:
         self.root = absolute(spark, str(root))
         self.schema_prefix = schema_prefix
         self._created_layers: set[str] = set()
+        self._creating = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -33,9 +35,10 @@ class Warehouse:
     def schema(self, layer: str) -> str:
         """The layer's catalog schema, created on first use."""
         schema = quoted(self.schema_prefix + layer)
-        if layer not in self._created_layers:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/{layer}')}")
-            self._created_layers.add(layer)
+        with self._creating:
+            if layer not in self._created_layers:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/{layer}')}")
+                self._created_layers.add(layer)
         return schema
 
     def relation(self, layer: str, name: str) -> str:

@@ -16,6 +16,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tickerlake.session import small_table
 from tickerlake.sources import filesystem
 
 _VERSION_NAME = re.compile(r"\d{8}-(full|append|patch)")
@@ -57,12 +58,12 @@ class _VersionedFolder:
         return names
 
     def _read(self, folders: Collection[str]) -> DataFrame:
+        if folders:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*folders)
         if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"no table is stored at {self.path}")
-            return self.spark.read.parquet(*folders)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return small_table(self.spark, [], self.schema)
 
     def _write(self, writer: DataFrameWriter, kind: str) -> str:
         names = self._version_names()

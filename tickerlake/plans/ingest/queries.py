@@ -46,7 +46,7 @@ def _ingested_reports(spark: SparkSession, data_dir: str, feed: payloads.ReportF
 def missing_price_ranges(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The dates that the next price fetch must ask for, per listed symbol and mode."""
     tickers, stored = schemas.TICKERS.read(spark, data_dir), schemas.PRICES.read(spark, data_dir)
-    return union_all([prices.missing_ranges(tickers, stored, mode, run_time) for mode in MODES])
+    return prices.missing_ranges(tickers, stored, MODES, run_time)
 
 
 def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:

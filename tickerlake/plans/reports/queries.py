@@ -22,6 +22,17 @@ from tickerlake.sources.catalog import Warehouse
 BULKY_PROFILE_COLUMNS = ("description", "phone", "image", "default_image")
 REQUIRED_PROFILE_COLUMNS = ["symbol", "company_name", "sector", "industry", "market_cap"]
 REPORT_TIMES = ("pre-market", "post-market")
+DEBT_MEASURES = ("short_term_debt", "long_term_debt", "capital_lease_obligations")
+RATIO_MEASURES = {
+    schemas.BALANCE_SHEET: (
+        *DEBT_MEASURES,
+        "total_current_assets",
+        "total_current_liabilities",
+        "total_shareholder_equity",
+    ),
+    schemas.CASH_FLOW: ("operating_cashflow", "capital_expenditures"),
+    schemas.INCOME_STATEMENT: ("net_income", "total_revenue"),
+}
 
 
 def _current(spark: SparkSession, data_dir: str, table: schemas.Table) -> DataFrame:
@@ -112,14 +123,18 @@ def clean_profile_export(
 
 def statement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debt, free cash flow, margin and leverage per period, from whichever statements the period has."""
-    balance, cash, income = (_current(spark, data_dir, table) for table in schemas.STATEMENT_TABLES)
-    key = list(schemas.REPORT_KEY)
-    periods = balance.join(cash.drop("net_income"), key, "full").join(income, key, "full")
+    statements = reshape.union_relations(schemas.read_tables(spark, data_dir, RATIO_MEASURES))
+    latest = {
+        measure: f"max_by({measure}, load_timestamp) FILTER (WHERE source_relation = '{table.name}')"
+        for table, measures in RATIO_MEASURES.items()
+        for measure in measures
+    }
+    periods = summarise(statements, schemas.REPORT_KEY, latest)
 
     def widened(*measures: str) -> list[str]:
         return [f"CAST({measure} AS DECIMAL(19, 0))" for measure in measures]
 
-    debt = safe_add(*widened("short_term_debt", "long_term_debt", "capital_lease_obligations"))
+    debt = safe_add(*widened(*DEBT_MEASURES))
     free_cash_flow = safe_subtract(*widened("operating_cashflow", "capital_expenditures"))
     measures = {
         "total_debt": f"CAST({debt} AS DECIMAL(21, 0))",
@@ -128,7 +143,7 @@ def statement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_ratio": safe_divide("total_current_assets", "total_current_liabilities"),
         "debt_to_equity": safe_divide(debt, "total_shareholder_equity"),
     }
-    return periods.selectExpr(*key, *named(measures))
+    return periods.selectExpr(*schemas.REPORT_KEY, *named(measures))
 
 
 def office_move_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_sequences_hold_the_fifty_rows_before_their_label(waves, samples):
         assert sample["label"] == pytest.approx(scaled[start + 50, 0])
 
 
+def test_sequences_can_be_stored_for_other_tools(spark, smallest_data_dir, tmp_path):
+    checksums = queries.forecast_sequences(spark, smallest_data_dir, str(tmp_path))
+    sample = StoredTable(spark, tmp_path).read().join(checksums, ["symbol", "date"]).first()
+    assert sample.weighted_sum == pytest.approx(np.ravel(sample.inputs) @ np.arange(1, 401))
+    assert sample.block_5 == pytest.approx(np.mean(sample.blocks[4]))
+
+
 def test_scaling_by_the_training_period_does_not_clip(spark):
     rising = model_features(feature_table(sessions(spark, {"A": range(1, 81), "too short": range(1, 71)})))
     scaled = datasets.scale_by_training_period(rising)

@@ -7,7 +7,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tickerlake.definitions import definition
 from tickerlake.functions import indicators
 from tickerlake.operators.reshape import slug
-from tickerlake.plans.research import exploration, features, queries, series, summaries
+from tickerlake.plans.research import comovement, exploration, features, queries, series, summaries
 from tickerlake.sources.stored import StoredTable
 
 
@@ -84,6 +84,13 @@ def test_exploration_stores_every_report(spark, tmp_path):
         assert_same_rows(StoredTable(spark, tmp_path / "out" / name).read(), report(summaries.symbol_statistics(table)))
 
 
+def test_wide_returns_take_any_symbol_and_fill_after_a_delisting(spark):
+    closes = {"A.B": [*[1] * 20, 2, 0, 5], "gone": [*[2] * 20, 1], "other": [1] * 23, "zero": [0] * 22}
+    matrix = comovement.returns_matrix(features.feature_table(sessions(spark, closes)))
+    wide = comovement.wide_returns(matrix, ["A.B", "gone", "zero"])
+    assert [row[1:] for row in rows_of(wide)] == [(100, -50, None), (-100, -50, None), (-100, -50, None)]
+
+
 def test_market_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
     exact = run_sql(definition("feature_table"), data_dir).to_pandas(date_as_object=False)
     results = queries.market_quantiles_approx(spark, data_dir).collect()

@@ -103,6 +103,16 @@ def test_box_statistics(table):
     assert figures == [(1, 50.0, 26.0, 26.0, 1), (2, None, 5.0, 5.0, 0)]
 
 
+def test_approximate_quantiles_skip_nulls_and_merge_across_tasks(spark):
+    rows = spark.range(30_000, numPartitions=7).selectExpr("id % 3 > 0 AS k", "if(k, id, NULL) AS x", "-5 AS same")
+    quantiles = statistics.approximate_quantiles(rows, ["k"], ["x", "same"], {"low": 0.01, "mid": 0.5})
+    assert rows_of(quantiles) == [
+        (False, "same", 10_000, -5, -5),
+        (True, "same", 20_000, -5, -5),
+        (True, "x", 20_000, pytest.approx(300, abs=5), pytest.approx(15_000, abs=5)),
+    ]
+
+
 def test_correlation_matrix_uses_complete_rows_and_gives_null_for_constants(table):
     rows = table("a double, b int, c double", (1.0, 6, 0.1), (2.0, 4, 0.1), (3.0, 2, 0.1), (9.0, 9, None))
     cells = {a + b: (value, n) for a, b, value, n in rows_of(statistics.correlation_matrix(rows, ["a", "b", "c"]))}

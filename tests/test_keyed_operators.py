@@ -42,6 +42,8 @@ def test_upsert_writes_only_the_supplied_columns_nulls_included(table):
     once = checkpointed(merge.upsert(stored, updates, ["k"]))
     assert rows_of(once) == [(None, "a0", "new"), (1, "a1", "b1"), (2, "a2", None), (3, None, "b3")]
     assert rows_of(merge.upsert(once, updates, ["k"])) == rows_of(once)
+    with pytest.raises(ValueError, match="misspelt"):
+        merge.upsert(stored, updates.toDF("k", "misspelt"), ["k"])
 
 
 def test_delete_keys_keeps_repeats_of_other_keys(table):

@@ -1,7 +1,8 @@
 """The plain SQL definitions that lie beside the queries, in each package's ``sql`` folder.
 
 They state in DuckDB's dialect what each query returns, independently of how Spark computes it, and the tests
-compare the two. A definition builds on the others that its ``-- uses:`` line names.
+compare the two. A definition builds on the others that its ``-- uses:`` line names, and
+``${name}`` embeds another whole, so that it reads the tables as they are defined at that place.
 """
 
 import re
@@ -27,4 +28,4 @@ def _with_dependencies(name: str) -> dict[str, str]:
     for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
         for used in line.split(", "):
             steps |= _with_dependencies(used)
-    return steps | {name: text}
+    return steps | {name: re.sub(r"\$\{(\w+)\}", lambda embedded: definition(embedded[1]), text)}

@@ -19,6 +19,7 @@ class Calendar:
         return (self.last_day - self.first_day).days + 1
 
     def contains(self, day: str) -> str:
+        """The condition that a date lies in the calendar."""
         return f"({day} BETWEEN {literal(self.first_day)} AND {literal(self.last_day)})"
 
     def key(self, day: str) -> str:

@@ -56,6 +56,8 @@ def _versions(candidates: DataFrame, keys: Sequence[str], tracked: Sequence[str]
         .selectExpr("*", "if(_opens_month OR _next_in_month IS NULL, 0, _month) AS _scope")
     )
 
+    # Scope 0 holds the edges of all months. A month's first row may only continue the month before; it is
+    # then dropped, and the version that it continues lasts until the month's next change.
     across = f"(PARTITION BY {key}, _scope ORDER BY valid_from)"
     next_change = f"lead(if(_continues, _next_in_month, valid_from)) IGNORE NULLS OVER {across}"
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.casts import day_of
-from tickerlake.functions.sql import column_list, quoted
+from tickerlake.functions.sql import quoted
 
 
 def join_lookup(
@@ -43,7 +43,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: s
         return day_of(bound) if moment == "end" else f"{day_of(f'{bound} - INTERVAL 1 MICROSECOND')} + 1"
 
     spans = versions.selectExpr(
-        f"* EXCEPT ({column_list(['valid_from', 'valid_to'])})",
+        "* EXCEPT (valid_from, valid_to)",
         f"{first_day('valid_from')} AS _from_day",
         f"{first_day('valid_to')} AS _to_day",
     ).where("_from_day < _to_day")

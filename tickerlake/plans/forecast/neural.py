@@ -77,6 +77,7 @@ class Network:
 
     @classmethod
     def untrained(cls, name: str, settings: Settings) -> "Network":
+        """Random weights, scaled to each layer's number of inputs."""
         tape, noise = layers.Tape(None), np.random.default_rng(settings.seed)
         architecture(name, settings)(tape, np.zeros((WINDOW, len(MODEL_FEATURES), 1)))
         weights = [noise.normal(0, shape[-1] ** -0.5, math.prod(shape)) for shape in tape.shapes]

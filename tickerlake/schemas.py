@@ -25,6 +25,7 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table in a folder of ``<name>.parquet`` files or folders."""
         return spark.read.schema(self.ddl).parquet(self.path(data_dir))
 
 

@@ -26,6 +26,8 @@ MAX_FOLDERS = 200
 
 
 class _VersionedFolder:
+    """The numbered folders under ``path``. Without a declared ``schema``, reads take it from the files."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -48,6 +50,7 @@ class _VersionedFolder:
         return [folder for folder in folders if live and folder < live[0]]
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self.versions())
 
     def _version_names(self) -> list[str]:

@@ -34,10 +34,13 @@ class ReportTables:
         self.buckets = buckets
 
     def table(self, feed: ReportFeed) -> PartitionedTable:
+        """One feed's reports."""
         path, schema = f"{self.lake.root}/{feed.endpoint}", f"{feed.table.ddl}, payload_id bigint"
         return PartitionedTable(self.lake.spark, path, schema, f"pmod(xxhash64(symbol), {self.buckets})")
 
     def apply(self, answers: DataFrame) -> None:
+        """Route a batch of vendor answers to the four tables and the log."""
+
         def route(feed: ReportFeed) -> None:
             reports = report_records(screen_answers(self.lake, answers, feed.endpoint), feed.table)
             winners = checkpointed(first_per_key(reports, REPORT_KEY, REPORT_PRECEDENCE).drop("position"))

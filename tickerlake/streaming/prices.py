@@ -45,6 +45,7 @@ class LatestIndicators:
         self.indicators = StoredTable(spark, f"{root}/indicators", INDICATOR_SCHEMA)
 
     def apply(self, batch: DataFrame) -> None:
+        """Merge a batch of bars and revise what depends on them. A replay repeats all three steps."""
         if touched := merge_bars(self.bars, batch):
             self.months.replace_partitions(_summarise_months(self.bars.read(touched)))
             self.indicators.replace(_combine_months(self.months.read()))

@@ -35,14 +35,19 @@ def build_staging(warehouse: Warehouse, run_time: datetime) -> None:
     in_parallel(warehouse.spark, lambda view: view.publish(warehouse, run_time), staging.VIEWS)
 
 
-def build_core(warehouse: Warehouse, run_time: datetime) -> None:
-    """Extend the company history, then replace the dimensions and facts."""
+def build_dimensions(warehouse: Warehouse, run_time: datetime) -> None:
+    """Extend the company history, then replace the company dimension and the calendar."""
     raw_company = warehouse.read("raw", schemas.COMPANY.name)
-    stored = warehouse.read("core", HISTORY_TABLE) if warehouse.stored("core", HISTORY_TABLE).exists() else None
-    history = warehouse.publish_table("core", HISTORY_TABLE, dimensions.company_history(raw_company, run_time, stored))
-    companies = warehouse.publish_table("core", "dim_company", dimensions.dim_company(history))
+    stored = warehouse.stored("core", HISTORY_TABLE)
+    extended = dimensions.company_history(raw_company, run_time, stored.read() if stored.exists() else None)
+    history = warehouse.publish_table("core", HISTORY_TABLE, extended)
+    tables = {"dim_company": dimensions.dim_company(history), "dim_date": dimensions.dim_date(warehouse.spark)}
+    _publish_all(warehouse, "core", tables)
+
 
-    tables = {"dim_date": dimensions.dim_date(warehouse.spark)}
+def build_facts(warehouse: Warehouse, run_time: datetime) -> None:
+    """Replace the five facts."""
+    companies, tables = warehouse.read("core", "dim_company"), {}
     for fact in facts.FACTS:
         staged = fact.view.apply(warehouse.read("raw", fact.view.source.name), run_time)
         tables[fact.name] = fact.build(staged, companies)
@@ -102,13 +107,15 @@ def build_warehouse(warehouse: Warehouse, run_time: datetime, layer: str | None
     """Build one layer, or all in dependency order, from the warehouse's raw tables."""
     if layer not in (None, *LAYERS):
         raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
-    if layer in (None, "staging"):
+    chosen = LAYERS if layer is None else (layer,)
+    if "staging" in chosen:
         build_staging(warehouse, run_time)
-    if layer in (None, "core"):
-        build_core(warehouse, run_time)
-    if layer in (None, "marts"):
-        build_marts(warehouse)
-    if layer in (None, "audit"):
+    if "core" in chosen:
+        build_dimensions(warehouse, run_time)
+    # Facts and marts need the dimensions but not each other.
+    steps = {"core": lambda: build_facts(warehouse, run_time), "marts": lambda: build_marts(warehouse)}
+    in_parallel(warehouse.spark, lambda name: steps[name](), [name for name in steps if name in chosen])
+    if "audit" in chosen:
         build_audit(warehouse, run_time)
 
 

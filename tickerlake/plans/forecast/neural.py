@@ -67,6 +67,23 @@ def architecture(name: str, settings: Settings) -> layers.Layer:
     return layers.chain(*bodies[name], layers.convolution(1, 1))
 
 
+class _Adam:
+    """The optimiser of Kingma and Ba (2015), with their decay rates."""
+
+    MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
+
+    def __init__(self, learning_rate: float):
+        self.learning_rate = learning_rate
+        self.mean = self.square = self.steps = 0
+
+    def step(self, gradient: np.ndarray) -> np.ndarray:
+        self.steps += 1
+        self.mean = self.MEAN_DECAY * self.mean + (1 - self.MEAN_DECAY) * gradient
+        self.square = self.SQUARE_DECAY * self.square + (1 - self.SQUARE_DECAY) * gradient**2
+        correction = math.sqrt(1 - self.SQUARE_DECAY**self.steps) / (1 - self.MEAN_DECAY**self.steps)
+        return self.learning_rate * correction * self.mean / (np.sqrt(self.square) + 1e-8)
+
+
 @dataclass(frozen=True)
 class Network:
     """An architecture with its weights."""
@@ -98,13 +115,11 @@ class Network:
     def after_epoch(self, all_series: Iterable[Series], epoch: int) -> tuple["Network", float, int]:
         """One pass of Adam over the training samples: the new network, the squared error met, the samples."""
         network, noise = replace(self, weights=self.weights.copy()), np.random.default_rng([self.settings.seed, epoch])
-        mean = square = steps = loss = seen = 0
+        optimiser, loss, seen = _Adam(self.settings.learning_rate), 0.0, 0
         for series in all_series:
             for windows, labels in zip(*map(self._batches, series.samples("train")), strict=True):
                 gradient, error = network.gradient(windows, labels, noise)
-                mean, square, steps = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2, steps + 1
-                rate = self.settings.learning_rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
-                network.weights[:] -= rate * mean / (np.sqrt(square) + 1e-8)
+                network.weights[:] -= optimiser.step(gradient)
                 loss, seen = loss + error, seen + len(labels)
         return network, loss, seen
 

@@ -1,6 +1,9 @@
 """The tables of a text corpus, and what makes a row a document."""
 
-from pyspark.sql import DataFrame
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.sql import quoted
@@ -53,3 +56,19 @@ def with_fields(rows: DataFrame, result: F.Column) -> DataFrame:
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Let a stored table of ids come to the texts if it is small. Otherwise the join shuffles both."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def shared(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code, as executors need not have this library installed.
+
+    Each Python worker loads it once and keeps it from task to task.
+    """
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

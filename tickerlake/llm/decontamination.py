@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import arrays
 from tickerlake.llm.arrays import HashSet
-from tickerlake.llm.corpus import other_columns, with_fields
+from tickerlake.llm.corpus import other_columns, shared, with_fields
 from tickerlake.llm.scratch import stored
 from tickerlake.llm.words import NON_ALPHANUMERIC, SPANS, Words, text_udf, window_hashes
 
@@ -48,7 +48,7 @@ def find_contamination(
     )
     for share in range(shares):
         index = _Index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toArrow(), window)
-        scan = text_udf(partial(_scan, docs.sparkSession.sparkContext.broadcast(index)), _FINDINGS)
+        scan = text_udf(partial(_scan, shared(docs.sparkSession, index)), _FINDINGS)
         found = with_fields(stored(found) if share else found, scan("doc.text", "hit_spans"))
         found = found.withColumn("item_ids", F.array_sort(F.array_union("item_ids", "new_items")))
 
@@ -118,8 +118,8 @@ def _normalised(texts: arrays.Column) -> Words:
     return Words.of(texts, NON_ALPHANUMERIC, lower=True)
 
 
-def _scan(shared: Broadcast, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
-    index, words = shared.value, _normalised(texts)
+def _scan(benchmark: Broadcast, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
+    index, words = benchmark.value, _normalised(texts)
     hashes, hit = words.hashes(), words.marked(earlier_spans)
     sightings = [np.empty((2, 0), np.int64)]
     for length, windows in index.windows.items():

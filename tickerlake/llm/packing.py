@@ -13,12 +13,12 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.corpus import one_per_id
-from tickerlake.llm.tokens import TOKENISED_BYTES, encoder
+from tickerlake.llm.corpus import one_per_id, shared
+from tickerlake.llm.tokens import TOKENISED_BYTES, Encoder
 from tickerlake.llm.words import in_pieces
 
 ID_BYTES = 4
@@ -97,8 +97,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, rules: Harmoni
     documents as :func:`one_per_id` says, other columns are ignored, and an empty table gives no pieces.
     """
     texts = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    pack = partial(_pack, shared(docs.sparkSession, Encoder(vocabulary)), end_id, rules)
     # With a fixed order, a task that is run again packs the same sequences again.
-    return texts.sortWithinPartitions("doc_id").mapInArrow(partial(_pack, vocabulary, end_id, rules), _PIECES)
+    return texts.sortWithinPartitions("doc_id").mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -113,18 +114,20 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _pieces(vocabulary: str, end_id: int, rules: Harmonic, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+def _pieces(encoder: Broadcast, end_id: int, rules: Harmonic, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     for batch in batches:
         for rows in in_pieces(batch["text"], TOKENISED_BYTES):
-            ids, offsets = encoder(vocabulary).encode(batch["text"][rows], end_id)
+            ids, offsets = encoder.value.encode(batch["text"][rows], end_id)
             for row, doc_id in enumerate(batch["doc_id"][rows].to_pylist()):
                 document = ids[offsets[row] : offsets[row + 1]].astype("<u4", copy=False)
                 for start, length in rules.cuts(len(document)):
                     yield Piece(doc_id, start, length, document[start : start + length].tobytes(), len(document))
 
 
-def _pack(vocabulary: str, end_id: int, rules: Harmonic, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sequences = rules.sequences(_pieces(vocabulary, end_id, rules, batches))
+def _pack(
+    encoder: Broadcast, end_id: int, rules: Harmonic, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sequences = rules.sequences(_pieces(encoder, end_id, rules, batches))
     for numbered in batched(enumerate(sequences, TaskContext.get().partitionId() << 32), _SEQUENCES_PER_BATCH):
         rows = []
         for sequence_id, sequence in numbered:

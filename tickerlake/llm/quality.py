@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.sql import quoted
 from tickerlake.llm import arrays
+from tickerlake.llm.corpus import shared
 from tickerlake.llm.scratch import Scratch
 from tickerlake.llm.text_features import STRUCTURE, WORD_ENTRY, WORD_SLOTS, text_features
 from tickerlake.llm.training import labelled_sample, sigmoid
@@ -104,7 +105,7 @@ def score_quality(docs: DataFrame, machine: Machine) -> DataFrame:
     Every row is scored on its own, from its whole text. A null text is an empty one, and null metadata is a
     feature of its own.
     """
-    score = text_udf(partial(_score, docs.sparkSession.sparkContext.broadcast(machine)), "double")
+    score = text_udf(partial(_score, shared(docs.sparkSession, machine)), "double")
     return docs.withColumn("score", score("text", *_numbers(machine.metadata)))
 
 
@@ -127,8 +128,8 @@ def _packed_inputs(texts: pa.Array, *metadata: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(packed, ["words", "dense"])
 
 
-def _score(shared: Broadcast, texts: pa.Array, *metadata: pa.Array) -> pa.Array:
-    machine = shared.value
+def _score(trained: Broadcast, texts: pa.Array, *metadata: pa.Array) -> pa.Array:
+    machine = trained.value
     log_odds, _, _ = machine.forward(machine.features(*_inputs(texts, *metadata)))
     return pa.array(sigmoid(log_odds.astype(np.float64)))
 

@@ -7,7 +7,18 @@ checksums. Files go to a new scratch folder.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontamination, packing, quality, sharding, token_files, toxicity
+from tickerlake.llm import (
+    decontamination,
+    jaccard_join,
+    minhash,
+    packing,
+    pitman_yor,
+    quality,
+    repeats,
+    sharding,
+    token_files,
+    toxicity,
+)
 from tickerlake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from tickerlake.llm.tokens import vocabulary_path
 from tickerlake.session import scratch_folder
@@ -26,6 +37,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, chain).drop("text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier documents, and a digest of the words it keeps."""
+    cut = repeats.remove_repeats(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as rANS-coded token files, and report each document as it is read back from them."""
     path = scratch_folder(spark, "tokens")
@@ -62,6 +80,11 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cluster of near duplicates, found by MinHash bands and verified exactly."""
+    return minhash.near_duplicates(DOCUMENTS.read(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the held-out fifth."""
     docs, labels = DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir)
@@ -72,11 +95,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a model of the corpus less its held-out tenth."""
+    scores = pitman_yor.score_documents(DOCUMENTS.read(spark, data_dir), ~_held_out(10))
+    return scores.withColumn("learnt", ~F.col("learnt")).withColumnRenamed("learnt", "held_out")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.pack_documents(DOCUMENTS.read(spark, data_dir), vocabulary_path(), PACKING_END_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of partners in the exact similarity join."""
+    return jaccard_join.jaccard_components(DOCUMENTS.read(spark, data_dir), count_links=True)
+
+
 def _held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0

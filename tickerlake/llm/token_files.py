@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import arrays, rans
-from tickerlake.llm.corpus import one_per_id, part_count
+from tickerlake.llm.corpus import one_per_id, part_count, shared
 from tickerlake.llm.scratch import Scratch, write_table
-from tickerlake.llm.tokens import TOKENISED_BYTES, encoder
+from tickerlake.llm.tokens import TOKENISED_BYTES, Encoder
 from tickerlake.llm.words import in_pieces
 from tickerlake.session import small_table
 
@@ -45,15 +45,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     spark = docs.sparkSession
     texts = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     in_order = texts.repartitionByRange(part_count(texts, part_bytes), "doc_id").sortWithinPartitions("doc_id")
+    tokenise = partial(_plain_blocks, shared(spark, Encoder(vocabulary)), end_id)
     with Scratch(spark) as scratch:
-        plain = scratch.keep(
-            in_order.withColumn("part", F.spark_partition_id()).mapInArrow(
-                partial(_plain_blocks, vocabulary, end_id), f"{_HEADER}, size bigint, ids binary"
-            )
-        )
+        parts = in_order.withColumn("part", F.spark_partition_id())
+        plain = scratch.keep(parts.mapInArrow(tokenise, f"{_HEADER}, size bigint, ids binary"))
         counted = plain.select("ids").mapInArrow(_count_ids, _FREQUENCIES).groupBy("id").sum("frequency")
         table = rans.FrequencyTable.from_counts(_by_id(counted))
-        coded = plain.mapInArrow(partial(_encode_blocks, spark.sparkContext.broadcast(table)), f"{_HEADER}, {_CODED}")
+        coded = plain.mapInArrow(partial(_encode_blocks, shared(spark, table)), f"{_HEADER}, {_CODED}")
         write_table(coded.sortWithinPartitions("part", "position"), f"{path}/blocks", "part")
         sizes = dict(sorted(plain.groupBy("part").sum("size").collect()))
 
@@ -75,7 +73,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
     if between:
         blocks = blocks.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
     decoded = blocks.mapInArrow(
-        partial(_decode_blocks, spark.sparkContext.broadcast(table), between),
+        partial(_decode_blocks, shared(spark, table), between),
         "part int, doc_id bigint, position bigint, n_tokens bigint, ids binary",
     )
     # One row of twelve bytes per part: under 40 MB for 100 TB of text.
@@ -91,12 +89,12 @@ def _by_id(pairs: DataFrame) -> np.ndarray:
     return dense
 
 
-def _plain_blocks(vocabulary: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plain_blocks(encoder: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     position = 0
     for batch in batches:
         for piece in in_pieces(batch["text"], TOKENISED_BYTES):
             doc_ids = batch["doc_id"][piece].to_numpy()
-            ids, offsets = encoder(vocabulary).encode(batch["text"][piece], end_id)
+            ids, offsets = encoder.value.encode(batch["text"][piece], end_id)
             yield pa.record_batch(
                 {
                     "part": batch["part"][:1],

@@ -1,7 +1,6 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from functools import cache
 from itertools import batched, chain
 
 import numpy as np
@@ -22,7 +21,7 @@ REMEMBERED_IDS = 10_000_000
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> str:
-    """A vocabulary file in ``folder``, by default ``TOKENIZER_DIR``. Every executor must have it there."""
+    """A vocabulary file in ``folder``, by default ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -31,20 +30,15 @@ class Encoder:
 
     A vocabulary that drops whitespace encodes each word on its own. The library is then asked once per distinct
     word, and the ids of the texts are put together from its answers. Any other vocabulary gets the whole texts.
+    A broadcast encoder remembers its answers for as long as its worker lives.
     """
 
     def __init__(self, path: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         probe = b" One  two,\nthree\t4 5\r\n\x0b\x0c's "
         self._by_word = np.array_equal(self._ask_library([probe])[0], self._ask_library(probe.split())[0])
         self._forget()
 
-    @property
-    def size(self) -> int:
-        return self._tokenizer.get_vocab_size()
-
     def encode(self, texts: Column, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ids followed by ``end_id``, as a ragged array. A null is an empty text."""
         if self._by_word:
@@ -70,6 +64,8 @@ class Encoder:
         return self._ids[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)[words.offsets]
 
     def _ask_library(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, lengths = [np.empty(0, np.uint32)], []
         for batch in batched(texts, 256):
             decoded = [text.decode(errors="replace") for text in batch]
@@ -81,9 +77,3 @@ class Encoder:
     def _forget(self) -> None:
         self._words, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
         self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
-
-
-@cache
-def encoder(path: str) -> Encoder:
-    """The encoder of this process for a vocabulary file."""
-    return Encoder(path)

@@ -23,7 +23,7 @@ from tickerlake.llm.corpus import with_fields
 from tickerlake.llm.logistic import SparseRows, fit_logistic
 from tickerlake.llm.scratch import Scratch
 from tickerlake.llm.training import labelled_sample, sigmoid
-from tickerlake.llm.words import NON_ALPHANUMERIC, Words, in_pieces, shingles, text_udf
+from tickerlake.llm.words import NON_ALPHANUMERIC, SHINGLE_WORDS, Words, in_pieces, shingles, text_udf
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.dedupe import first_per_key
 
@@ -175,7 +175,7 @@ def _has_any(words: Sequence[str]) -> F.Column:
 
 def _least_shingle(texts: pa.Array) -> pa.Array:
     """Near copies are likely to agree on this hash. Texts without words get 0."""
-    hashes, offsets = shingles(texts, 5)
+    hashes, offsets = shingles(texts, SHINGLE_WORDS)
     least, filled = np.zeros(len(texts), np.int64), np.diff(offsets) > 0
     least[filled] = np.minimum.reduceat(hashes.view(np.int64), offsets[:-1][filled])
     return pa.array(least)

@@ -15,6 +15,8 @@ from tickerlake.llm.arrays import GOLDEN, Column, mixed
 WHITESPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+SHINGLE_WORDS = 5
+
 # Half-open ranges of a text's words, counted from 0.
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
@@ -103,14 +105,20 @@ class Words:
 
 def in_pieces(texts: Column, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``size`` bytes each."""
-    return arrays.even_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, size)
+    return arrays.even_slices(_sizes(texts), size)
+
+
+def _sizes(texts: Column) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy() + 1
 
 
 def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., F.Column]:
-    """An Arrow UDF of a text column and any others, which hands ``compute`` one piece of the rows at a time."""
+    """An Arrow UDF of text columns and any others, which hands ``compute`` one piece of the rows at a time."""
 
     def by_piece(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[piece] for column in columns)) for piece in in_pieces(columns[0])])
+        sizes = sum(_sizes(column) for column in columns if column.type in (pa.string(), pa.large_string()))
+        pieces = arrays.even_slices(sizes, PIECE_BYTES)
+        return pa.concat_arrays([compute(*(column[piece] for column in columns)) for piece in pieces])
 
     # The mark keeps Spark from running the function once for a filter and again for the columns.
     return F.arrow_udf(by_piece, result_type).asNondeterministic()

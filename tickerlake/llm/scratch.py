@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.session import scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Spark keeps shuffle files until it happens to collect garbage, and hands Python 64 MB at a time.
+_JOB_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 # One cell can hold megabytes, so row groups are kept small and their size is checked from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -15,7 +19,7 @@ _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parq
 
 def write_table(rows: DataFrame, path: str, *folders: str) -> None:
     """Write new Parquet files, cut by the columns ``folders``, and free the disk that the job's shuffles took."""
-    with _shuffles_released(rows.sparkSession):
+    with _job_settings(rows.sparkSession):
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).parquet(path)
 
 
@@ -51,11 +55,12 @@ def _reread(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """By default Spark keeps shuffle files until it happens to collect garbage."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _job_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _JOB_SETTINGS}
     try:
+        for key, value in _JOB_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -48,10 +48,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     tokenise = partial(_plain_blocks, shared(spark, Encoder(vocabulary)), end_id)
     with Scratch(spark) as scratch:
         parts = in_order.withColumn("part", F.spark_partition_id())
-        plain = scratch.keep(parts.mapInArrow(tokenise, f"{_HEADER}, size bigint, ids binary"))
-        counted = plain.select("ids").mapInArrow(_count_ids, _FREQUENCIES).groupBy("id").sum("frequency")
+        plain = scratch.keep(parts.mapInArrow(tokenise, f"{_HEADER}, size bigint, ids binary, counts binary"))
+        counted = plain.select("counts").mapInArrow(_add_counts, _FREQUENCIES).groupBy("id").sum("frequency")
         table = rans.FrequencyTable.from_counts(_by_id(counted))
-        coded = plain.mapInArrow(partial(_encode_blocks, shared(spark, table)), f"{_HEADER}, {_CODED}")
+        coded = plain.drop("counts").mapInArrow(partial(_encode_blocks, shared(spark, table)), f"{_HEADER}, {_CODED}")
         write_table(coded.sortWithinPartitions("part", "position"), f"{path}/blocks", "part")
         sizes = dict(sorted(plain.groupBy("part").sum("size").collect()))
 
@@ -104,27 +104,29 @@ def _plain_blocks(encoder: Broadcast, end_id: int, batches: Iterator[pa.RecordBa
                     "doc_ids": [doc_ids.astype("<i8").tobytes()],
                     "lengths": [np.diff(offsets).astype("<u4").tobytes()],
                     "size": [len(ids)],
-                    "ids": [ids.tobytes()],
+                    "ids": [ids.astype(np.min_scalar_type(ids.max())).tobytes()],
+                    "counts": [np.bincount(ids).astype(np.uint32).tobytes()],
                 }
             )
             position += len(ids)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, np.int64)
     for batch in batches:
-        for block in batch["ids"]:
-            counts = np.bincount(np.frombuffer(block.as_buffer(), np.uint32), minlength=len(totals))
-            counts[: len(totals)] += totals
-            totals = counts
+        for block in batch["counts"]:
+            counts = np.frombuffer(block.as_buffer(), np.uint32)
+            totals = np.pad(totals, (0, max(len(counts) - len(totals), 0)))
+            totals[: len(counts)] += counts
     yield pa.record_batch({"id": np.flatnonzero(totals), "frequency": totals[totals > 0]})
 
 
 def _encode_blocks(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         headers = batch.drop_columns(["size", "ids"])
-        for row, block in enumerate(batch["ids"]):
-            stream, checkpoints = rans.encode(np.frombuffer(block.as_buffer(), np.uint32), table.value)
+        for row, size in enumerate(batch["size"].to_pylist()):
+            ids = batch["ids"][row].as_buffer()
+            stream, checkpoints = rans.encode(np.frombuffer(ids, f"u{len(ids) // size}"), table.value)
             coded = headers.slice(row, 1).append_column("stream", pa.array([stream]))
             yield coded.append_column("checkpoints", pa.array([checkpoints], pa.list_(_CHECKPOINT)))
 

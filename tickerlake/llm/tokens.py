@@ -1,7 +1,9 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ TOKENISED_BYTES = 4 << 20
 # A worker forgets the words it has seen once they hold this many ids, which is about 100 MB.
 REMEMBERED_IDS = 10_000_000
 
+_PROBE = " One  Two,\nthree.\t4 5,\r\n\v\f's It's"
+
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default ``TOKENIZER_DIR``."""
@@ -28,52 +32,87 @@ def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -
 class Encoder:
     """Gives the ids that the library gives without special tokens added, several times as fast.
 
-    A vocabulary that drops whitespace encodes each word on its own. The library is then asked once per distinct
-    word, and the ids of the texts are put together from its answers. Any other vocabulary gets the whole texts.
-    A broadcast encoder remembers its answers for as long as its worker lives.
+    A vocabulary that marks word ends and ignores whitespace and case encodes each word on its own. The library is
+    then asked once per distinct word, and the texts' ids are put together from its answers, which a broadcast
+    encoder remembers for as long as its worker lives. Any other vocabulary gets the whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        probe = b" One  two,\nthree\t4 5\r\n\x0b\x0c's "
-        self._by_word = np.array_equal(self._ask_library([probe])[0], self._ask_library(probe.split())[0])
+        suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
+        self._by_word = np.array_equal(self._encode_words(pa.array([_PROBE]))[0], self._ask_library([_PROBE])[0])
 
     def encode(self, texts: Column, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ids followed by ``end_id``, as a ragged array. A null is an empty text."""
-        if self._by_word:
-            ids, offsets = self._encode_words(Words.of(texts))
-        else:
-            ids, offsets = self._ask_library(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+        ids, offsets = self._encode_words(texts) if self._by_word else self._ask_library(_strings(texts))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, texts: Column) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) > REMEMBERED_IDS:
             self._forget()
+        words = _simplified(Words.of(texts))
         distinct = Groups.of(words.hashes())
         places = np.searchsorted(self._words, distinct.keys)
         new = np.searchsorted(self._words, distinct.keys, "right") == places
-        ids, offsets = self._ask_library(words.spelled(distinct.first_rows[new]).to_pylist())
+        ids, starts, lengths = self._ask_for_words(_strings(words.spelled(distinct.first_rows[new])))
         self._words = np.insert(self._words, places[new], distinct.keys[new])
-        self._starts = np.insert(self._starts, places[new], offsets[:-1] + len(self._ids))
-        self._lengths = np.insert(self._lengths, places[new], np.diff(offsets))
+        self._starts = np.insert(self._starts, places[new], starts + len(self._ids))
+        self._lengths = np.insert(self._lengths, places[new], lengths)
         self._ids = np.concatenate([self._ids, ids])
 
         known, labels = np.searchsorted(self._words, distinct.keys), distinct.labels()
         starts, lengths = self._starts[known][labels], self._lengths[known][labels]
         return self._ids[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)[words.offsets]
 
-    def _ask_library(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _ask_for_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the words, and where each word's begin and how many they are.
+
+        Words of letters alone go to the library many to a text, which halves its time. Each has at least one id
+        that ends a word, so if there are no more such ids than words, they tell the words apart.
+        """
+        plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        answers = [self._ask_library(list(compress(words, ~plain)))]
+        for batch in batched(compress(words, plain), 256):
+            ids, _ = self._ask_library([" ".join(batch)])
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            answers.append((ids, np.append(0, ends)) if len(ends) == len(batch) else self._ask_library(batch))
+        lengths = np.concatenate([offsets[1:] - offsets[:-1] for _, offsets in answers])
+        places = np.argsort(np.argsort(plain, kind="stable"))
+        return np.concatenate([ids for ids, _ in answers]), arrays.offsets_of(lengths)[places], lengths[places]
+
+    def _ask_library(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for batch in batched(texts, 256):
-            decoded = [text.decode(errors="replace") for text in batch]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(ids), arrays.offsets_of(np.array(lengths, np.int64))
+        batches = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batched(texts, 256))
+        encoded = [each.ids for each in chain.from_iterable(batches)]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), arrays.offsets_of([len(ids) for ids in encoded])
 
     def _forget(self) -> None:
         self._words, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
         self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
+
+
+def _simplified(words: Words) -> Words:
+    """Fewer distinct words with the same ids: no leading capitals, and a final comma or stop as a word of its own.
+
+    Both happen only beside a letter from a to z, where no combining mark or run of punctuation is affected.
+    """
+
+    def holds(places: np.ndarray, first: str, last: str) -> np.ndarray:
+        return words.data[places] - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+    data = words.data.copy()
+    capitals = words.starts[holds(words.starts, "A", "Z")]
+    data[capitals[holds(capitals + 1, "a", "z")]] += ord("a") - ord("A")
+    split = np.flatnonzero(np.isin(data[words.stops - 1], list(b",."), kind="sort"))
+    split = split[holds(words.stops[split] - 2, "a", "z")]
+    marks = words.stops[split] - 1
+    starts, stops = np.insert(words.starts, split + 1, marks), np.insert(words.stops, split, marks)
+    return replace(words, data=data, starts=starts, stops=stops, offsets=np.searchsorted(starts, words.text_offsets))
+
+
+def _strings(texts: Column) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_numpy(False)]

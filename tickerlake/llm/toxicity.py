@@ -43,6 +43,10 @@ RATE_WORDS = 100
 # The G statistic from which a term is more common in toxic texts at the 0.1% level.
 MIN_EVIDENCE = 10.83
 
+# How many times as common it must be there. In a large sample, even the plain words of a language or topic with
+# slightly more abuse than others pass the test above.
+MIN_LIFT = 3
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -96,8 +100,8 @@ def fit_chain(
         screened = _telling_terms(sample, settings).toArrow()
         keys, columns = np.unique(screened["term"].to_numpy().view(np.uint64), return_inverse=True)
         terms = HashSet(keys)
-        rated = sample.select("fold", "labels", text_udf(partial(_packed_rates, terms), "binary")("text").alias("rates"))
-        examples = rated.groupBy(rated.columns).count().toArrow()
+        rated = sample.withColumn("rates", text_udf(partial(_packed_rates, terms), "binary")("text"))
+        examples = rated.groupBy("fold", "labels", "rates").count().toArrow()
 
     allowed = np.zeros((settings.folds + 1, len(keys)), bool)
     allowed[screened["left_out"].to_numpy(), columns] = True
@@ -161,7 +165,7 @@ def _telling_terms(sample: DataFrame, settings: Settings) -> DataFrame:
     margins = entropy("all_bad", "all_good", "bad + good", "all_bad + all_good - bad - good")
     return (
         counts.selectExpr("term", tables)
-        .where("bad > 1 AND bad * all_good > good * all_bad")
+        .where(f"bad > 1 AND bad * all_good > {MIN_LIFT} * good * all_bad")
         .selectExpr("left_out", "term", f"2 * ({cells} - ({margins})) AS evidence")
         .where(f"evidence >= {MIN_EVIDENCE}")
         .selectExpr("*", "row_number() OVER (PARTITION BY left_out ORDER BY evidence DESC, term) AS rank")

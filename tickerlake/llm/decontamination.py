@@ -50,7 +50,7 @@ def find_contamination(
         index = _Index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toArrow(), window)
         scan = text_udf(partial(_scan, shared(docs.sparkSession, index)), _FINDINGS)
         found = with_fields(stored(found) if share else found, scan("doc.text", "hit_spans"))
-        found = found.withColumn("item_ids", F.array_sort(F.array_union("item_ids", "new_items")))
+        found = found.withColumn("item_ids", F.array_sort(F.array_union("item_ids", F.array_compact("new_items"))))
 
     added = ["n_words", "n_hit", "hit_spans", "item_ids", "clean_text"]
     kept = (f"doc.{name}" for name in other_columns(docs, added))

@@ -1,4 +1,3 @@
-from dataclasses import replace
 from itertools import islice, repeat
 
 import numpy as np
@@ -8,7 +7,7 @@ import pytest
 from tests.builders import random_walk, rows_of, sessions, values_of
 from tests.comparison import run_sql
 from tickerlake.definitions import definition
-from tickerlake.plans.forecast import datasets, evaluation, jobs, linear, neural, queries
+from tickerlake.plans.forecast import datasets, evaluation, jobs, linear, queries
 from tickerlake.plans.forecast.packed import Series, pack
 from tickerlake.plans.forecast.training import Epoch, stop_early
 from tickerlake.plans.research.features import MODEL_FEATURES, feature_table, model_features
@@ -133,26 +132,8 @@ def test_a_stored_model_forecasts_the_next_session(waves, tmp_path):
     assert scores == rows_of(jobs.score_next_session(waves, str(tmp_path)), "symbol", "predicted_close")
 
 
-@pytest.mark.parametrize("name", neural.ARCHITECTURES)
-def test_network_gradients_equal_finite_differences(name):
-    dice = np.random.default_rng(0)
-    settings = neural.Settings(filters=3, units=2, branch_convolutions=2, recurrent_layers=2)
-    network = neural.Network.untrained(name, settings)
-    windows, labels = dice.random((4, 50, 8)), dice.random(4)
-
-    def at(weights):
-        return replace(network, weights=weights).gradient(windows, labels, np.random.default_rng(1))
-
-    weights = network.weights.astype(float)
-    for direction in dice.normal(size=(3, len(weights))):
-        slope = (at(weights + 1e-7 * direction)[1] - at(weights - 1e-7 * direction)[1]) / 2e-7 / len(labels)
-        assert at(weights)[0] @ direction == pytest.approx(slope, rel=1e-4)
-
-
-def test_networks_learn_a_regular_swing(waves, tmp_path):
-    settings = neural.Settings(batch_size=32, learning_rate=0.03, shared_epochs=3, symbol_epochs=3)
-    metrics = jobs.forecast_with_networks(waves, str(tmp_path), settings)
-    assert metrics.count() == 8 * 3
+def test_seasonal_notes_are_forecast_far_better_than_by_the_last_close(spark, data_dir):
+    metrics = queries.forecast_seasonal_notes(spark, data_dir).where("train_count >= 200")
     assert max(values_of(metrics, "rmse / baseline_rmse")) < 0.5
 
 
@@ -174,15 +155,11 @@ def test_next_session_forecast_of_the_market(spark, data_dir):
     assert ((scores.predicted_close - scores.last_close).abs() <= latest.span / 5).mean() >= 0.9
 
 
-@pytest.mark.parametrize(
-    ("query", "models", "needed"),
-    [(queries.forecast_per_symbol, 1, "validation"), (queries.forecast_neural_networks, 3, "train")],
-)
-def test_symbol_forecasts_of_the_market(spark, data_dir, market, query, models, needed):
+def test_symbol_forecasts_of_the_market(spark, data_dir, market):
     baseline = run_sql(definition("forecast_baseline_metrics"), data_dir).to_pandas().set_index("symbol")
     counts = pd.crosstab(market.symbol, market.split)
-    metrics = query(spark, data_dir).toArrow().to_pandas()
-    assert sorted(metrics.symbol) == sorted(counts.index[counts[needed] > 0].repeat(models))
+    metrics = queries.forecast_per_symbol(spark, data_dir).toArrow().to_pandas()
+    assert sorted(metrics.symbol) == sorted(counts.index[counts.validation > 0])
     assert (metrics.train_count == metrics.symbol.map(counts.train + counts.validation)).all()
     assert (metrics.test_count == metrics.symbol.map(counts.test)).all()
     np.testing.assert_allclose(metrics.baseline_rmse, metrics.symbol.map(baseline.rmse))

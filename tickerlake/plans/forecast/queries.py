@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans.forecast import datasets, evaluation, jobs, neural
-from tickerlake.plans.research.features import model_features
+from tickerlake.plans.forecast import datasets, evaluation, jobs
+from tickerlake.plans.research.features import feature_table, model_features
 from tickerlake.plans.research.inputs import feature_file, feature_rows
+from tickerlake.plans.warehouse.bars import price_history
+from tickerlake.schemas import SEASONAL_PRICES
 from tickerlake.session import checkpointed, scratch_folder
 from tickerlake.sources.stored import StoredTable
 
@@ -72,7 +74,7 @@ def forecast_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_with_early_stopping(feature_rows(spark, data_dir), scratch_folder(spark, "forecast"))
 
 
-def forecast_neural_networks(spark: SparkSession, data_dir: str, settings: neural.Settings | None = None) -> DataFrame:
-    """The held-out metrics and grade of three recurrent networks for every symbol."""
-    output_dir = scratch_folder(spark, "forecast")
-    return jobs.forecast_with_networks(feature_rows(spark, data_dir), output_dir, settings or neural.Settings())
+def forecast_seasonal_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out metrics and grade of a separate model for every seasonal note. Notes have no company profile."""
+    notes = SEASONAL_PRICES.read(spark, data_dir)
+    return jobs.forecast_per_symbol(feature_table(price_history(notes, notes)), scratch_folder(spark, "forecast"))

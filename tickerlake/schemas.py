@@ -145,4 +145,6 @@ OFFICE_MOVES = _table(
 
 STATEMENT_TABLES = (BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT)
 REPORT_TABLES = (EARNINGS, *STATEMENT_TABLES)
+SEASONAL_PRICES = Table("seasonal_prices", PRICES.columns, PRICES.key)
+
 RAW_TABLES = (PRICES, COMPANY, *REPORT_TABLES)

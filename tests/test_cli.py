@@ -31,12 +31,15 @@ def test_from_landed_files_to_forecasts(spark, smallest_data_dir, tmp_path):
     assert not mart.isEmpty() and spark.table("audit.core_quality_report").count() == 10
 
     # Every stage is met a second time, as after a restart, and must add nothing.
+    run(f"compact {tmp_path}/house raw.raw_prices")
+    run(f"compact {tmp_path}/lake raw_prices")
     run(f"daily {lake} {house} {landed}")
     assert rows_of(inventory(warehouse)) == counts
     assert_same_rows(spark.table("marts.mart_technical_indicators"), mart)
 
     features = f"--features {tmp_path}/features"
-    run(f"features {house} {features}")
+    for _ in range(2):
+        run(f"features {house} {features}")
     run(f"explore {features} --output {tmp_path}/report")
     run(f"forecast {features} --output {tmp_path}/forecast")
     run(f"score {features} --model {tmp_path}/forecast --output {tmp_path}/scores")
@@ -46,7 +49,7 @@ def test_from_landed_files_to_forecasts(spark, smallest_data_dir, tmp_path):
 
 def test_stream_command(spark, smallest_data_dir, tmp_path):
     folders = f"--checkpoint {tmp_path}/progress --output {tmp_path}/t"
-    run(f"stream prices --landing {smallest_data_dir}/raw_prices* {folders}")
+    run(f"stream prices --landing {smallest_data_dir}/raw_prices* {folders} --compact")
     assert not price_table(spark, tmp_path / "t").read().isEmpty()
 
 

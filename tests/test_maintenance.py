@@ -4,6 +4,7 @@ from pathlib import Path
 from tests.builders import at, raw, rows_of, values_of
 from tickerlake.plans.maintenance import jobs
 from tickerlake.schemas import COMPANY, PRICES, VENDOR_BARS
+from tickerlake.sources.catalog import Warehouse
 from tickerlake.sources.stored import StoredTable
 
 
@@ -39,8 +40,7 @@ def test_only_the_latest_profile_can_delist_a_symbol(spark, tmp_path):
 
 
 def test_a_text_transfer_replaces_what_the_target_held(spark, table, tmp_path):
-    target = StoredTable(spark, tmp_path / "target")
-    target.replace(spark.range(3))
-    source = table("s string, n int", ("", None), ("", None))
-    jobs.transfer_as_text(source, str(tmp_path / "dump"), target)
-    assert target.read().dtypes == source.dtypes and rows_of(target.read()) == rows_of(source)
+    warehouse, source = Warehouse.scratch(spark), table("s string, n int", ("", None), ("", None))
+    jobs.transfer_as_text(table("s string, n int", ("earlier", 1)), str(tmp_path / "first"), warehouse, "raw", "t")
+    target = jobs.transfer_as_text(source, str(tmp_path / "second"), warehouse, "raw", "t")
+    assert target.dtypes == source.dtypes and rows_of(target) == rows_of(source)

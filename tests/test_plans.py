@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.builders import at
+from tests.builders import at, raw
+from tests.comparison import assert_same_rows
 from tickerlake.operators.checks import orphans
 from tickerlake.plans.forecast import queries as forecast
+from tickerlake.plans.ingest.lake import Lake
+from tickerlake.plans.ingest.raw_load import load_table
 from tickerlake.plans.research import queries as research
 from tickerlake.plans.research.inputs import feature_rows
-from tickerlake.plans.warehouse import dimensions, facts, staging
+from tickerlake.plans.warehouse import build, dimensions, facts, staging
+from tickerlake.plans.warehouse.queries import core_quality_report
 from tickerlake.schemas import COMPANY, PRICES
+from tickerlake.sources.catalog import Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -77,3 +83,44 @@ def test_the_fact_join_splits_a_hot_symbol(spark, data_dir, skewed_prices):
 def test_the_orphan_check_splits_a_hot_symbol(spark, data_dir, skewed_prices):
     unknown = orphans(skewed_prices, "symbol", COMPANY.read(spark, data_dir), "symbol")
     assert "SortMergeJoin(skew=true)" in plan_of(unknown, run=True)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written during a test."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def test_the_quality_report_scans_the_prices_once(spark, smallest_data_dir, written_plans):
+    assert core_quality_report(spark, smallest_data_dir).count() == 10
+    assert "".join(written_plans).count("raw_prices.parquet") == 1
+
+
+def test_a_daily_load_and_history_read_only_the_new_rows(spark, tmp_path, written_plans):
+    lake, warehouse = Lake(spark, tmp_path), Warehouse.scratch(spark)
+
+    def load(*days):
+        rows = [(symbol, f"{symbol} {day // 4}", at(day)) for day in days for symbol in "AB"]
+        lake.dataset(COMPANY).append(raw(spark, COMPANY, "symbol ceo load_timestamp", *rows))
+        written_plans.clear()
+        return load_table(lake, warehouse, COMPANY)
+
+    load(*range(1, 20))
+    build.extend_company_history(warehouse, at(50))
+    assert load(20)[1:5] == (at(19), 40, 2, 40)
+    build.extend_company_history(warehouse, at(50))
+    assert ["GreaterThan(load_timestamp,2024-01-19" in plan for plan in written_plans[:2]] == [True, True]
+
+    # As after a stop between storing the history and recording its progress.
+    progress = warehouse.stored("audit", f"{build.HISTORY_TABLE}_progress")
+    progress.replace(spark.read.parquet(*progress.superseded()))
+    load(21, 24)
+    rebuilt = dimensions.company_history(warehouse.read("raw", COMPANY.name), at(50))
+    assert_same_rows(build.extend_company_history(warehouse, at(50)), rebuilt)

@@ -11,7 +11,7 @@ from tickerlake.session import CHECKPOINT_SETTING, in_parallel, scratch_folder,
 from tickerlake.sources import text
 from tickerlake.sources.catalog import Warehouse
 from tickerlake.sources.database import Database, range_slices
-from tickerlake.sources.stored import PartitionedTable, StoredTable
+from tickerlake.sources.stored import PartitionedTable, RevisedTable, StoredTable
 
 # Made up for the tests: text that a careless format would damage.
 AWKWARD_TEXTS = ["\ufeff", None, "", " a ", "\\N", "\\\\n", "\\/", "a\\", 'say "hi", ok', "x\ty", "l1\nl2\r\nl3", "#é😀"]
@@ -84,14 +84,71 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("*-patch/part=*")] == ["part=1"]
 
 
-def test_tables_are_compacted_before_their_folders_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tickerlake.sources.stored.MAX_FOLDERS", 2)
+def test_only_compaction_gathers_folders_and_it_changes_no_row(spark, tmp_path):
     appended, patched = StoredTable(spark, tmp_path / "a"), PartitionedTable(spark, tmp_path / "p", "id bigint", "id")
+    assert appended.compact() == (0, 0)
     for n in range(4):
-        appended.append(spark.range(n, n + 1))
+        appended.append(spark.range(n % 3, n % 3 + 1, numPartitions=1))
         patched.replace_partitions(spark.range(n, n + 1))
-    for stored in (appended, patched):
-        assert len(stored.versions()) == 2 and values_of(stored.read(), "id") == [0, 1, 2, 3]
+    for stored, files, ids in [(appended, (4, 1), [0, 0, 1, 2]), (patched, (4, 4), [0, 1, 2, 3])]:
+        assert len(stored.versions()) == 4
+        assert stored.compact() == files
+        assert len(stored.versions()) == 1 and values_of(stored.read(), "id") == ids
+    assert appended.compact() == (1, 1)
+    appended.append(spark.range(9, 10))
+    assert values_of(appended.read(), "id") == [0, 0, 1, 2, 9]
+
+
+@pytest.mark.parametrize("listed_keys", [0, 10])
+def test_revisions_win_by_precedence_and_then_by_age(spark, table, tmp_path, monkeypatch, listed_keys):
+    monkeypatch.setattr("tickerlake.sources.stored._MAX_LISTED_KEYS", listed_keys)
+    schema = "key string, rank int, note string"
+    revised = RevisedTable(spark, tmp_path, schema, ["key"], "rank DESC")
+    revised.revise(table(schema, ("a", 2, "stays"), ("it's", 1, "old"), ("c", 1, "alone")))
+    revised.revise(table(schema, ("a", 1, "late"), ("it's", 1, "new")))
+    for _ in range(2):
+        assert values_of(revised.read(), "note") == ["alone", "new", "stays"]
+        assert values_of(revised.read(table("key string", ("it's",), ("it's",), ("z",))), "note") == ["new"]
+        revised.compact()
+    assert spark.read.parquet(*revised.versions()).count() == 3
+
+
+def test_a_republished_table_shows_added_renamed_and_retyped_columns(spark, table):
+    warehouse = Warehouse.scratch(spark)
+    shapes = {"a int": (1,), "a int, b int": (2, 3), "c int, b int": (4, 5), "c string, b int": ("x", 6)}
+    for schema, row in shapes.items():
+        warehouse.publish_table("core", "t", table(schema, row))
+        assert_same_rows(spark.table(warehouse.relation("core", "t")), table(schema, row))
+
+
+@pytest.mark.parametrize("of_loads", [False, True])
+def test_tables_are_filled_compacted_emptied_and_dropped(spark, of_loads):
+    warehouse = Warehouse.scratch(spark)
+    if of_loads:
+        warehouse.attach_loads("raw", "t", "id bigint")
+    for _ in range(2):
+        warehouse.create_like("raw", "t", spark.range(5))
+        warehouse.insert("raw", "t", spark.range(2))
+    assert warehouse.compact("raw", "t").files_after == 1
+    assert values_of(warehouse.read("raw", "t"), "id") == [0, 0, 1, 1]
+    warehouse.truncate("raw", "t")
+    assert values_of(warehouse.read("raw", "t"), "id") == []
+    for _ in range(2):
+        warehouse.drop("raw", "t")
+        assert not warehouse.exists("raw", "t")
+    warehouse.create_like("raw", "t", spark.range(5).toDF("other"))
+    assert values_of(warehouse.read("raw", "t"), "other") == []
+
+
+def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    export = text.CsvExport(spark, tmp_path)
+    export.replace(spark.range(5))
+    export.replace(spark.range(7, 9))
+    with pytest.raises(Exception, match="stopped"):
+        export.replace(failing(spark.range(-50, 50)))
+    assert values_of(export.read("id bigint"), "id") == [7, 8]
+    export.replace(spark.range(0))
+    assert export.read("id bigint").isEmpty()
 
 
 def test_catalog_forgets_superseded_loads_but_leaves_their_files(spark):
@@ -119,8 +176,15 @@ def test_tables_are_found_by_pattern(spark):
     warehouse = Warehouse.scratch(spark)
     for name in ("raw_a", "raw_market", "raw_ab", "other"):
         warehouse.publish_view("raw", name, ["id"], "range(1)")
-    assert list(warehouse.find("raw", "RAW%", exclude="%MARKET%")) == ["raw_a", "raw_ab"]
-    assert list(warehouse.find("raw", "raw__")) == ["raw_a"]
+    assert list(warehouse.find("raw", "RAW%", exclude="%MARKET%")) == [("raw", "raw_a"), ("raw", "raw_ab")]
+    assert list(warehouse.find("raw", "raw__")) == [("raw", "raw_a")]
+
+
+def test_shards_in_several_schemas_are_read_as_one(spark):
+    warehouse = Warehouse.scratch(spark)
+    for layer, columns in {"east_1": ["1 AS a", "2 AS b"], "east_2": ["3 AS B"], "far_east_1": ["4 AS a"]}.items():
+        warehouse.publish_view(layer, "shard", columns, "range(1)")
+    assert rows_of(warehouse.read_matching("EAST%", "sh_rd")) == [("east_1", "shard", 1, 2), ("east_2", "shard", None, 3)]
 
 
 def test_csv_keeps_text_nulls_and_doubles(spark, table, tmp_path):

@@ -1,14 +1,13 @@
 """Each stream is fed in several batches, restarted and replayed, and must end at its batch definition."""
 
 import os
-from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, raw, rows_of
+from tests.builders import answers, at, raw, rows_of
 from tests.comparison import assert_same_table, run_sql
 from tickerlake.defaults import RUN_TIME
 from tickerlake.definitions import definition
@@ -48,6 +47,10 @@ def stop_after_applying(spark, landing, table, apply_batch):
         landing.drain(spark, table, apply_and_stop)
 
 
+def last_written(table):
+    return table.spark.read.parquet(table.versions()[-1])
+
+
 def test_a_restart_reads_only_new_files_however_old_their_time(spark, landing, smallest_data_dir):
     first, second = shuffled_parts(PRICES, smallest_data_dir, 2)
     sizes = []
@@ -70,9 +73,10 @@ def test_price_merge(spark, landing, smallest_data_dir, tmp_path):
 def test_latest_indicators(spark, landing, smallest_data_dir, tmp_path):
     land(landing, *shuffled_parts(PRICES, smallest_data_dir, 2))
     root = str(tmp_path / "state")
-    bars = prices.LatestIndicators(spark, root).bars
-    stop_after_applying(spark, landing, PRICES, lambda batch: prices.merge_bars(bars, batch))
-    indicators = prices.stream_indicators(spark, landing, root)
+    unfinished = prices.LatestIndicators(spark, root)
+    unfinished.symbols.revise = lambda rows: None
+    stop_after_applying(spark, landing, PRICES, unfinished.apply)
+    indicators = prices.stream_indicators(spark, landing, root, compact=True)
     assert_same_table(indicators.toArrow(), run_sql(definition("stream_latest_indicators"), smallest_data_dir))
 
 
@@ -80,10 +84,10 @@ def test_a_withdrawn_close_revises_the_indicators_and_touches_one_month(spark, t
     state, columns = prices.LatestIndicators(spark, str(tmp_path)), "symbol date close_price load_timestamp"
     first_load = [("A", at(1), 1.0, at(50)), ("A", at(40), 14.0, at(50)), ("B", at(1), 1.0, at(50))]
     state.apply(raw(spark, PRICES, columns, *first_load))
-    assert rows_of(state.indicators.read(), "symbol", "ema12") == [("A", pytest.approx(3)), ("B", pytest.approx(1))]
+    assert rows_of(state.read(), "symbol", "ema12") == [("A", pytest.approx(3)), ("B", pytest.approx(1))]
     state.apply(raw(spark, PRICES, columns, ("A", at(1), None, at(51)), ("B", at(1), np.nan, at(51))))
-    assert rows_of(state.indicators.read(), "symbol", "bar_count", "ema12") == [("A", 1, pytest.approx(14))]
-    assert [path.name for path in Path(state.bars.versions()[-1]).glob("part=*")] == ["part=202401"]
+    assert rows_of(state.read(), "symbol", "bar_count", "ema12") == [("A", 1, pytest.approx(14))]
+    assert rows_of(last_written(state.months), "symbol", "month") == [("A", 202401), ("B", 202401)]
 
 
 def test_company_history(spark, landing, smallest_data_dir, tmp_path):
@@ -109,3 +113,34 @@ def test_report_routing(spark, landing, data_dir, tmp_path):
         refused = verdicts[(verdicts.endpoint == feed.endpoint) & (verdicts.status != "ok")]
         logged = rows_of(tables.lake.rejected(feed.endpoint).read(), "payload_id", "reason")
         assert logged == list(zip(refused.payload_id, refused.status, strict=True))
+
+
+ALL_SYMBOLS = [f"S{number}" for number in range(1500)]
+
+
+def test_a_batch_of_bars_rewrites_only_its_own_symbols(spark, tmp_path):
+    state, columns = prices.LatestIndicators(spark, str(tmp_path)), "symbol date close_price load_timestamp"
+    state.apply(raw(spark, PRICES, columns, *((s, at(day), 1.0, at(50)) for s in ALL_SYMBOLS for day in (1, 40))))
+    state.apply(raw(spark, PRICES, columns, *((s, at(40, 9), 14.0, at(51)) for s in ALL_SYMBOLS[:20])))
+    assert [last_written(table).count() for table in (state.bars, state.months, state.symbols)] == [20, 20, 20]
+    assert rows_of(state.read().groupBy("bar_count", "last_close").count()) == [(2, 1, 1480), (3, 14, 20)]
+
+
+def test_a_profile_load_writes_only_the_versions_that_it_changes(spark, tmp_path):
+    history, columns = fundamentals.CompanyHistory(spark, str(tmp_path), RUN_TIME), "symbol ceo load_timestamp"
+    history.apply(raw(spark, COMPANY, columns, *((s, f"ceo {day}", at(day)) for s in ALL_SYMBOLS for day in (1, 2))))
+    load = raw(spark, COMPANY, columns, *((s, "new" if n < 20 else "ceo 2", at(3)) for n, s in enumerate(ALL_SYMBOLS)))
+    for written in (40, 0):
+        history.apply(load)
+        assert last_written(history.versions).count() == written
+    assert rows_of(history.versions.read().selectExpr("count(*)", "count(valid_to)")) == [(3020, 1520)]
+
+
+def test_a_batch_of_answers_writes_only_its_own_reports(spark, tmp_path):
+    tables = fundamentals.ReportTables(spark, str(tmp_path))
+    for day, symbols in [(1, ALL_SYMBOLS), (2, ALL_SYMBOLS[:20])]:
+        body = {"annualEarnings": [{"fiscalDateEnding": "2023-12-31", "reportedEPS": day}]}
+        tables.apply(answers(spark, "earnings", *((symbol, body, at(day)) for symbol in symbols)))
+    earnings = tables.table(REPORT_FEEDS[0])
+    assert last_written(earnings).count() == 20
+    assert rows_of(earnings.read().groupBy("reported_eps").count()) == [(1, 1480), (2, 20)]

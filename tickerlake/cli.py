@@ -46,6 +46,9 @@ OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "default: now, in UTC"},
     "--layer": {"choices": LAYERS, "help": "default: all, in order"},
     "--save": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
+    "--compact": {"action": "store_true", "help": "compact the stream's tables afterwards"},
+    "root": {"help": "root folder of a warehouse or a lake"},
+    "table": {"help": "a warehouse table as layer.name, or the name of a lake dataset"},
     "kind": {"choices": ("prices", "indicators", "companies", "reports")},
     "name": {"help": "name of a query"},
     "data_dir": {"help": "folder of Parquet tables"},
@@ -120,10 +123,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the landed files that a stream has not yet taken."""
     landing = Landing(args.landing, args.checkpoint)
     if args.kind == "companies":
-        stream_company_history(spark, landing, args.output, args.run_time)
+        stream_company_history(spark, landing, args.output, args.run_time, args.compact)
     else:
         job = {"prices": stream_prices, "indicators": stream_indicators, "reports": stream_reports}[args.kind]
-        job(spark, landing, args.output)
+        job(spark, landing, args.output, args.compact)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather a stored table's many small files into few."""
+    layer, _, name = args.table.rpartition(".")
+    warehouse = Warehouse(spark, args.root)
+    table = warehouse.stored(layer, name) if layer else StoredTable(spark, f"{args.root}/{name}")
+    if not table.exists():
+        raise SystemExit(f"no table is stored at {table.path}")
+    compaction = warehouse.compact(layer, name) if layer else table.compact()
+    print(f"{args.table}: {compaction.files_before} files before, {compaction.files_after} after")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +161,8 @@ COMMANDS = {
     "explore": (_explore, "--features --output"),
     "forecast": (_forecast, "--features --output"),
     "score": (_score, "--features --model --output"),
-    "stream": (_stream, "kind --landing --checkpoint --output --run-time"),
+    "stream": (_stream, "kind --landing --checkpoint --output --run-time --compact"),
+    "compact": (_compact, "root table"),
     "query": (_query, "name data_dir --save"),
 }
 

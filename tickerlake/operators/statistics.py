@@ -156,3 +156,18 @@ def null_profile(rows: DataFrame) -> DataFrame:
         .selectExpr("explode(missing) AS (column_name, missing_count)", "row_count")
         .selectExpr("column_name", "row_count", "missing_count")
     )
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """One row per column, with its position from 1, its type, and the counts of all rows and of its values."""
+    columns = (
+        {
+            "column_name": literal(name),
+            "column_position": str(position),
+            "data_type": literal(sql_type),
+            "row_count": "count(*)",
+            "non_null_count": f"count({quoted(name)})",
+        }
+        for position, (name, sql_type) in enumerate(rows.dtypes, start=1)
+    )
+    return rows.selectExpr(rows_of(columns))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions.casts import month_number
+from tickerlake.functions.sql import literal
 from tickerlake.operators.dedupe import latest_load
 from tickerlake.operators.merge import delete_keys, upsert, with_change
 from tickerlake.plans.ingest.prices import normalise_bars
 from tickerlake.schemas import BAR_KEY, COMPANY, PRICES
 from tickerlake.session import materialised
+from tickerlake.sources.catalog import Warehouse
 from tickerlake.sources.stored import PartitionedTable, StoredTable
 from tickerlake.sources.text import read_bulk_text, write_bulk_text
 
@@ -31,10 +33,34 @@ def delete_delisted(table: StoredTable, raw_company: DataFrame) -> DataFrame:
     return table.replace(delete_keys(table.read(), delisted))
 
 
-def transfer_as_text(source: DataFrame, dump_dir: str, target: StoredTable) -> DataFrame:
-    """Dump a table as bulk text and load the dump into ``target``; return the target's rows.
+def transfer_as_text(source: DataFrame, dump_dir: str, warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    """Dump a table as bulk text, load the dump into a new or emptied table like it, and return that table."""
+    write_bulk_text(source, dump_dir)
+    warehouse.create_like(layer, name, source)
+    warehouse.truncate(layer, name)
+    warehouse.insert(layer, name, read_bulk_text(source.sparkSession, dump_dir, source.schema.toDDL()))
+    return warehouse.read(layer, name)
+
+
+def append_by_quarter(table: StoredTable, rows: DataFrame) -> None:
+    """Replay an append-only table into another, one batch per quarter of ``load_timestamp``, oldest first."""
+    starts = rows.selectExpr("trunc(CAST(load_timestamp AS DATE), 'quarter')").distinct().collect()
+    for (start,) in sorted(starts):
+        since = f"CAST({literal(start)} AS TIMESTAMP_NTZ)"
+        table.append(rows.where(f"load_timestamp >= {since} AND load_timestamp < {since} + INTERVAL 3 MONTHS"))
 
-    The target takes the source's shape, and its earlier rows go in the same step as the new ones come.
+
+def shard_prices(warehouse: Warehouse) -> None:
+    """Publish the raw prices as the tables ``market_<year>.prices_q<quarter>``, written in one pass.
+
+    Each year also gets a view ``prices_all``, and ``old_market_copy.prices_q1`` stays as a view of everything.
     """
-    write_bulk_text(source, dump_dir)
-    return target.replace(read_bulk_text(source.sparkSession, dump_dir, source.schema.toDDL()))
+    spark, raw = warehouse.spark, warehouse.relation("raw", PRICES.name)
+    shards = PartitionedTable(spark, f"{warehouse.root}/price_shards", PRICES.ddl, "year(date) * 10 + quarter(date)")
+    shards.replace(spark.table(raw).select(*PRICES.columns))
+    folders = shards.partition_folders()
+    for part, folder in folders.items():
+        warehouse.attach(f"market_{part // 10}", f"prices_q{part % 10}", PRICES.ddl, folder)
+    for year in {part // 10 for part in folders}:
+        warehouse.publish_view(f"market_{year}", "prices_all", PRICES.columns, f"{raw} WHERE year(date) = {year}")
+    warehouse.publish_view("old_market_copy", "prices_q1", PRICES.columns, raw)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas
 from tickerlake.operators.dedupe import latest_load
+from tickerlake.operators.reshape import union_all
+from tickerlake.operators.statistics import describe_columns
 from tickerlake.plans.maintenance import jobs
-from tickerlake.session import scratch_folder
+from tickerlake.session import checkpointed, scratch_folder
+from tickerlake.sources.catalog import Warehouse
 from tickerlake.sources.database import Database, range_slices
 from tickerlake.sources.stored import StoredTable
 
@@ -28,9 +31,43 @@ def delete_delisted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw profiles after a trip through tab-separated text, which must lose nothing."""
-    folder = scratch_folder(spark, "transfer")
-    target = StoredTable(spark, f"{folder}/target")
-    return jobs.transfer_as_text(schemas.COMPANY.read(spark, data_dir), f"{folder}/dump", target)
+    profiles, dump_dir = schemas.COMPANY.read(spark, data_dir), scratch_folder(spark, "dump")
+    return jobs.transfer_as_text(profiles, dump_dir, Warehouse.scratch(spark), "raw", schemas.COMPANY.name)
+
+
+def compact_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw prices after being appended quarter by quarter and then compacted, which must change no row."""
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.stored("raw", schemas.PRICES.name, schemas.PRICES.ddl)
+    jobs.append_by_quarter(table, schemas.PRICES.read(spark, data_dir))
+    warehouse.compact("raw", schemas.PRICES.name)
+    return table.read()
+
+
+def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see after each step: republishing with other columns; making, filling and dropping a copy."""
+    warehouse, earnings = Warehouse.scratch(spark), schemas.EARNINGS.read(spark, data_dir)
+    original, copy = ("core", "earnings"), ("core", "earnings_copy")
+    first = earnings.select("symbol", "fiscal_date_ending", "reported_eps", "report_time")
+    second = earnings.selectExpr(
+        "symbol", "date(fiscal_date_ending) AS fiscal_date_ending", "reported_eps AS eps", "estimated_eps", "surprise"
+    )
+    steps = [
+        lambda: warehouse.publish_table(*original, first),
+        lambda: warehouse.publish_table(*original, second),
+        lambda: warehouse.create_like(*copy, warehouse.read(*original)),
+        lambda: warehouse.insert(*copy, warehouse.read(*original)),
+        lambda: warehouse.create_like(*copy, warehouse.read(*original)),
+        lambda: warehouse.truncate(*copy),
+        lambda: [warehouse.drop(*copy) for _ in range(2)],
+    ]
+    seen = []
+    for number, step in enumerate(steps, start=1):
+        step()
+        for layer, name in (table for table in (original, copy) if warehouse.exists(*table)):
+            columns = checkpointed(describe_columns(warehouse.read(layer, name)))
+            seen.append(columns.selectExpr(f"{number} AS step_number", f"'{name}' AS table_name", "*"))
+    return union_all(seen)
 
 
 def database_round_trip(

@@ -11,7 +11,7 @@ from tickerlake.functions.sql import named
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.statistics import missing_counts
 from tickerlake.schemas import PRICE_COLUMNS
-from tickerlake.sources.text import read_csv, write_csv
+from tickerlake.sources.text import CsvExport
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +75,12 @@ class ExportReport(NamedTuple):
 
 
 def export_features(features: DataFrame, path: str) -> ExportReport:
-    """Write the feature file without identical rows. The report is gathered during the write, at no cost."""
+    """Replace the feature file, less identical rows. The report is gathered during the write, at no cost."""
     distinct = summarise(features, features.columns, {"copies": "count(*)"})
     measures = {"row_count": "count(*)", "removed_copies": "coalesce(sum(copies - 1), 0)", **missing_counts(features)}
     observation = Observation()
-    write_csv(distinct.observe(observation, *map(F.expr, named(measures))).drop("copies"), path)
+    observed_rows = distinct.observe(observation, *map(F.expr, named(measures)))
+    CsvExport(features.sparkSession, path).replace(observed_rows.drop("copies"))
     observed = observation.get
     report = ExportReport(observed.pop("row_count"), observed.pop("removed_copies"), observed)
     log.info("exported features to %s: %s", path, report)
@@ -88,4 +89,4 @@ def export_features(features: DataFrame, path: str) -> ExportReport:
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a feature file."""
-    return read_csv(spark, path, ", ".join(f"{name} {sql_type}" for name, sql_type in FEATURE_COLUMNS.items()))
+    return CsvExport(spark, path).read(", ".join(f"{name} {sql_type}" for name, sql_type in FEATURE_COLUMNS.items()))

@@ -1,10 +1,16 @@
 """The research results, each computed from a folder of raw tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators.reshape import slug
+from tickerlake.functions.sql import literal
+from tickerlake.operators.aggregate import summarise
+from tickerlake.operators.reshape import slug, union_all
 from tickerlake.plans.research import comovement, exploration, features, series, summaries
 from tickerlake.plans.research.inputs import feature_file, feature_rows
+from tickerlake.plans.warehouse.bars import price_history
+from tickerlake.schemas import COMPANY, PRICES
 from tickerlake.session import checkpointed, scratch_folder
 
 
@@ -17,6 +23,27 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.read_features(spark, feature_file(spark, data_dir))
 
 
+def feature_file_refresh(
+    spark: SparkSession, data_dir: str, path: str | None = None, first_run: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Export the features as of ``first_run``, refresh the file with all later loads, and summarise it each time."""
+    path, runs = path or scratch_folder(spark, "features"), []
+    contents = {
+        "row_count": "count(*)",
+        "first_date": "min(date)",
+        "last_date": "max(date)",
+        "mean_close": "avg(close_price)",
+        "last_macd": "max_by(macd, date)",
+        "last_rsi": "max_by(rsi, date)",
+    }
+    for number, seen in enumerate([f"load_timestamp < {literal(first_run)}", "true"], start=1):
+        sessions = price_history(*(table.read(spark, data_dir).where(seen) for table in (PRICES, COMPANY)))
+        features.export_features(features.feature_table(sessions), path)
+        summary = checkpointed(summarise(features.read_features(spark, path), ["symbol"], contents))
+        runs.append(summary.selectExpr(f"{number} AS run_number", "*"))
+    return union_all(runs)
+
+
 def macd_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD with its signal line and histogram."""
     rows = series.with_macd_signal(feature_rows(spark, data_dir))

@@ -11,7 +11,7 @@ from tickerlake.operators import data_tests
 from tickerlake.operators.reshape import union_all
 from tickerlake.plans.warehouse import dimensions, facts, marts, staging
 from tickerlake.plans.warehouse.bars import daily_bars
-from tickerlake.session import checkpointed, in_parallel
+from tickerlake.session import checkpointed, in_parallel, small_table
 from tickerlake.sources.catalog import Warehouse
 
 LAYERS = ("staging", "core", "marts", "audit")
@@ -35,12 +35,26 @@ def build_staging(warehouse: Warehouse, run_time: datetime) -> None:
     in_parallel(warehouse.spark, lambda view: view.publish(warehouse, run_time), staging.VIEWS)
 
 
+def extend_company_history(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Apply the profile loads that came after the last one applied, and return the history.
+
+    Progress is recorded after the history is stored. A stop between the two applies loads again, to no effect.
+    """
+    stored, loads = warehouse.stored("core", HISTORY_TABLE), warehouse.read("raw", schemas.COMPANY.name)
+    progress = warehouse.stored("audit", f"{HISTORY_TABLE}_progress", "last_load timestamp_ntz")
+    before = stored.read() if stored.exists() else None
+    if before is not None and (applied := progress.read().first()):
+        loads = loads.where(f"load_timestamp > {literal(applied.last_load)}")
+    newest = loads.selectExpr("max(load_timestamp)").first()
+    history = warehouse.publish_table("core", HISTORY_TABLE, dimensions.company_history(loads, run_time, before))
+    if newest[0] is not None:
+        progress.replace(small_table(warehouse.spark, [newest], progress.schema))
+    return history
+
+
 def build_dimensions(warehouse: Warehouse, run_time: datetime) -> None:
     """Extend the company history, then replace the company dimension and the calendar."""
-    raw_company = warehouse.read("raw", schemas.COMPANY.name)
-    stored = warehouse.stored("core", HISTORY_TABLE)
-    extended = dimensions.company_history(raw_company, run_time, stored.read() if stored.exists() else None)
-    history = warehouse.publish_table("core", HISTORY_TABLE, extended)
+    history = extend_company_history(warehouse, run_time)
     tables = {"dim_company": dimensions.dim_company(history), "dim_date": dimensions.dim_date(warehouse.spark)}
     _publish_all(warehouse, "core", tables)
 

@@ -8,7 +8,7 @@ from tickerlake import schemas
 from tickerlake.defaults import RUN_TIME
 from tickerlake.functions.sql import named
 from tickerlake.plans.warehouse import bars, build, dimensions, facts, marts, staging
-from tickerlake.session import checkpointed
+from tickerlake.session import checkpointed, materialised
 from tickerlake.sources.catalog import Warehouse
 
 
@@ -148,7 +148,8 @@ def core_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten data tests of the core layer and store their results."""
     companies = checkpointed(_companies(spark, data_dir).selectExpr("company_key", "symbol", "valid_from", "valid_to"))
     staged = staging.STOCK_PRICE.apply(schemas.PRICES.read(spark, data_dir))
-    report = build.core_tests(companies, facts.STOCK_PRICE.build(staged, companies), dimensions.dim_date(spark))
+    prices = facts.STOCK_PRICE.build(staged, companies).select("stock_price_id", "company_key", "close_price")
+    report = build.core_tests(companies, materialised(prices), dimensions.dim_date(spark))
     return Warehouse.scratch(spark).publish_table("audit", "core_quality_report", report)
 
 

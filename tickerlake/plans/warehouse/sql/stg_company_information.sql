@@ -5,7 +5,8 @@ WITH filled AS (
            trim(COLUMNS(['symbol', 'cik', 'isin', 'cusip', 'price_range', 'currency', 'website',
                          'description', 'address', 'zip', 'phone']), ' '),
            COLUMNS(['price', 'beta', 'last_dividend', 'change_value', 'change_percentage'])::VARCHAR,
-           COLUMNS('^is_|volume$|image$'), market_cap, full_time_employees, ipo_date, load_timestamp
+           is_etf, is_actively_trading, is_adr, is_fund, volume, average_volume, image, default_image,
+           market_cap, full_time_employees, ipo_date, load_timestamp
     FROM raw_company
 )
 SELECT company_info_id, symbol[:50] AS symbol, company_name[:255] AS company_name,
@@ -18,6 +19,6 @@ SELECT company_info_id, symbol[:50] AS symbol, company_name[:255] AS company_nam
        try_cast(change_percentage AS DECIMAL(10, 4)) AS change_percentage,
        volume, average_volume, price_range[:100] AS price_range, currency[:10] AS currency,
        ceo, website, description, country, state, city, address, zip AS zip_code, phone, full_time_employees,
-       COLUMNS('^is_'), ipo_date::DATE AS ipo_date, image AS image_url, default_image,
+       is_etf, is_actively_trading, is_adr, is_fund, ipo_date::DATE AS ipo_date, image AS image_url, default_image,
        load_timestamp AS source_load_timestamp, TIMESTAMP '2025-12-20 06:00:00' AS processed_at
 FROM filled

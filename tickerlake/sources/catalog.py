@@ -1,16 +1,21 @@
 """A warehouse as SQL users see it: one catalog schema per layer, over tables stored under one root."""
 
+import atexit
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerlake.functions.sql import literal, quoted
+from tickerlake.operators.reshape import union_relations
 from tickerlake.session import scratch_folder
 from tickerlake.sources.filesystem import absolute, require
-from tickerlake.sources.stored import StoredTable
+from tickerlake.sources.stored import Compaction, StoredTable
+
+LOAD_COLUMN = "load_batch"
 
 
 class Warehouse:
@@ -29,8 +34,18 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder, under schema names that nobody else uses."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+        """An empty warehouse in the shared folder, under new schema names that last until the program ends."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+
+        def drop_own_schemas() -> None:
+            if spark.sparkContext._jsc is not None:
+                for layer in warehouse._created_layers:
+                    spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.schema(layer)} CASCADE")
+
+        # The in-memory catalog goes with the session anyway.
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop_own_schemas)
+        return warehouse
 
     def schema(self, layer: str) -> str:
         """The layer's catalog schema, created on first use."""
@@ -57,24 +72,25 @@ class Warehouse:
         return self.stored(layer, name).read()
 
     def attach(self, layer: str, name: str, schema: str, path: str) -> None:
-        """Point a table at existing Parquet data, without copying it."""
+        """Point a table at existing Parquet data, without copying it. Other columns define the table anew."""
         require(self.spark, path)
         relation, location = self.relation(layer, name), literal(absolute(self.spark, path))
-        if self.spark.catalog.tableExists(relation):
+        if self._columns(layer, name).simpleString() == StructType.fromDDL(schema).simpleString():
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
         else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {relation}")
             self.spark.sql(f"CREATE TABLE {relation} ({schema}) USING parquet LOCATION {location}")
 
     def attach_loads(self, layer: str, name: str, schema: str) -> None:
         """Publish an append-only stored table, with one catalog partition per completed load."""
         relation, stored = self.relation(layer, name), self.stored(layer, name)
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {relation} ({schema}, load_batch string)
-                USING parquet PARTITIONED BY (load_batch) LOCATION {literal(stored.path)}"""
+            f"""CREATE TABLE IF NOT EXISTS {relation} ({schema}, {LOAD_COLUMN} string)
+                USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION {literal(stored.path)}"""
         )
 
         def partition(folder: str) -> str:
-            return f"PARTITION (load_batch = {literal(folder.rpartition('/')[2])})"
+            return f"PARTITION ({LOAD_COLUMN} = {literal(folder.rpartition('/')[2])})"
 
         if superseded := stored.superseded():
             self.spark.sql(f"ALTER TABLE {relation} DROP IF EXISTS {', '.join(map(partition, superseded))}")
@@ -94,15 +110,77 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS SELECT {', '.join(select_list)} FROM {source}")
         return self.spark.table(relation)
 
-    def find(self, layer: str, pattern: str, exclude: str = "") -> dict[str, DataFrame]:
-        """The layer's relations whose names match a LIKE pattern but not ``exclude``, ignoring case."""
-        listing = self.spark.sql(f"SHOW TABLES IN {self.schema(layer)}").collect()
-        names = sorted(entry.tableName for entry in listing if not entry.isTemporary)
-        return {
-            name: self.spark.table(self.relation(layer, name))
-            for name in names
-            if _is_like(name, pattern) and not _is_like(name, exclude)
-        }
+    def exists(self, layer: str, name: str) -> bool:
+        """Whether :meth:`read` finds a relation of this name."""
+        return self.spark.catalog.tableExists(self.relation(layer, name)) or self.stored(layer, name).exists()
+
+    def create_like(self, layer: str, name: str, model: DataFrame) -> None:
+        """Create an empty table with the columns of ``model``. A table that exists is left as it is."""
+        if not self.exists(layer, name):
+            self.publish_table(layer, name, model.drop(LOAD_COLUMN).limit(0))
+
+    def insert(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Add all of ``rows``, by column name, or none. Only a table of loads is spared a rewrite."""
+        present = self.read(layer, name).drop(LOAD_COLUMN)
+        added = present.limit(0).unionByName(rows).to(present.schema)
+        if LOAD_COLUMN in self._columns(layer, name).names:
+            self.stored(layer, name).append(added)
+            self.attach_loads(layer, name, present.schema.toDDL())
+        else:
+            self.publish_table(layer, name, present.union(added))
+
+    def truncate(self, layer: str, name: str) -> None:
+        """Remove all rows of a table and keep its columns."""
+        self.stored(layer, name).replace(self.read(layer, name).drop(LOAD_COLUMN).limit(0))
+        self._follow_files(layer, name)
+
+    def compact(self, layer: str, name: str) -> Compaction:
+        """Gather a stored table's files into few, changing no row."""
+        compaction = self.stored(layer, name).compact()
+        if compaction.files_after and self._columns(layer, name).names:
+            self._follow_files(layer, name)
+        return compaction
+
+    def drop(self, layer: str, name: str) -> None:
+        """Withdraw a table, if there is one. Its files stay for a retention policy to remove."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.relation(layer, name)}")
+        self.stored(layer, name).drop()
+
+    def find(self, layers: str, names: str, exclude: str = "") -> dict[tuple[str, str], DataFrame]:
+        """The relations whose layer and name match two LIKE patterns, and whose name does not match ``exclude``.
+
+        Case is ignored. The keys are the layer and the name.
+        """
+        prefix, found = self.schema_prefix.lower(), {}
+        schemas = sorted(schema for (schema,) in self.spark.sql("SHOW SCHEMAS").collect() if schema.startswith(prefix))
+        for schema in schemas:
+            if _is_like(layer := schema.removeprefix(prefix), layers):
+                for _, name, is_temporary in sorted(self.spark.sql(f"SHOW TABLES IN {quoted(schema)}").collect()):
+                    if _is_like(name, names) and not _is_like(name, exclude) and not is_temporary:
+                        found[layer, name] = self.spark.table(f"{quoted(schema)}.{quoted(name)}")
+        return found
+
+    def read_matching(self, layers: str, names: str, exclude: str = "", include: Collection[str] = ()) -> DataFrame:
+        """What :meth:`find` finds as one table, matched by column name, with ``source_schema`` and ``source_table``."""
+        found = {f"{layer}.{name}": rows for (layer, name), rows in self.find(layers, names, exclude).items()}
+        return union_relations(found, include=include, source_column="_source").selectExpr(
+            "split_part(_source, '.', 1) AS source_schema",
+            "split_part(_source, '.', 2) AS source_table",
+            "* EXCEPT (_source)",
+        )
+
+    def _columns(self, layer: str, name: str) -> StructType:
+        """As the catalog knows them; none if it does not know the table."""
+        relation = self.relation(layer, name)
+        return self.spark.table(relation).schema if self.spark.catalog.tableExists(relation) else StructType()
+
+    def _follow_files(self, layer: str, name: str) -> None:
+        """Point the catalog at a stored table that has just been rewritten."""
+        stored = self.stored(layer, name)
+        if LOAD_COLUMN in self._columns(layer, name).names:
+            self.attach_loads(layer, name, stored.read().schema.toDDL())
+        else:
+            self.attach(layer, name, stored.read().schema.toDDL(), stored.versions()[-1])
 
 
 def _is_like(name: str, pattern: str) -> bool:

@@ -8,36 +8,53 @@ So every write goes to a new numbered folder, which counts only once Spark has m
     prices/00000003-append/    ... and the complete folders after it
 
 Nothing is renamed or deleted, which suits object stores and leaves running readers alone. A table has one
-writer at a time.
+writer at a time. No write touches rows that it was not given; only ``compact`` gathers many folders into one.
 """
 
+import logging
 import re
-from collections.abc import Callable, Collection
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tickerlake.functions.sql import literal, quoted
+from tickerlake.operators.dedupe import first_per_key
 from tickerlake.session import small_table
 from tickerlake.sources import filesystem
 
-_VERSION_NAME = re.compile(r"\d{8}-(full|append|patch)")
+log = logging.getLogger(__name__)
 
-# Once a table is spread over this many folders, the next change rewrites it as one.
-MAX_FOLDERS = 200
+_VERSION_NAME = re.compile(r"\d{8}-(full|append|patch|drop)")
 
+ROWS_PER_COMPACTED_FILE = 4_000_000
 
-class _VersionedFolder:
-    """The numbered folders under ``path``. Without a declared ``schema``, reads take it from the files."""
+# Up to this many keys are pushed into a scan as a list; more are joined. The rows are the same.
+_MAX_LISTED_KEYS = 1000
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+
+class Compaction(NamedTuple):
+    """How many data files a table had before and after it was compacted."""
+
+    files_before: int
+    files_after: int
+
+
+class VersionedFolder:
+    """The numbered folders under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.schema = schema
 
     def versions(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
         live = []
         for name in reversed(self._version_names()):
             if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                if name.endswith("-drop"):
+                    break
                 live.append(f"{self.path}/{name}")
                 if name.endswith("-full"):
                     break
@@ -60,6 +77,43 @@ class _VersionedFolder:
                 raise OSError(f"{self.path} is not a stored table: it holds {name!r}")
         return names
 
+    def _write(self, writer: DataFrameWriter, kind: str, file_format: str = "parquet") -> str:
+        names = self._version_names()
+        number = int(names[-1].partition("-")[0]) + 1 if names else 1
+        folder = f"{self.path}/{number:08d}-{kind}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, file_format)
+        return folder
+
+
+class _ParquetTable(VersionedFolder, ABC):
+    """Without a declared ``schema``, reads take it from the files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def compact(self) -> Compaction:
+        """Rewrite the table as few files as its size allows, changing no row. A stop leaves the old files."""
+        if not self.exists():
+            return Compaction(0, 0)
+        files_before = self._file_count()
+        self._rewrite()
+        compaction = Compaction(files_before, self._file_count())
+        log.info("compacted %s: %s", self.path, compaction)
+        return compaction
+
+    def drop(self) -> None:
+        """Make the table count as never written. Its files stay for a retention policy to remove."""
+        if self.exists():
+            self._write(self.spark.range(0).write, "drop")
+
+    @abstractmethod
+    def _rewrite(self) -> None:
+        """Write the current rows again as one full folder."""
+
+    def _file_count(self) -> int:
+        return sum(len(self._read([folder]).inputFiles()) for folder in self.versions())
+
     def _read(self, folders: Collection[str]) -> DataFrame:
         if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -68,15 +122,8 @@ class _VersionedFolder:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return small_table(self.spark, [], self.schema)
 
-    def _write(self, writer: DataFrameWriter, kind: str) -> str:
-        names = self._version_names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        folder = f"{self.path}/{number:08d}-{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return folder
-
 
-class StoredTable(_VersionedFolder):
+class StoredTable(_ParquetTable):
     """A table that is replaced whole or appended to."""
 
     def read(self) -> DataFrame:
@@ -88,15 +135,59 @@ class StoredTable(_VersionedFolder):
         folder = self._write(rows.write, "full")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def append(self, rows: DataFrame, compact: bool = True) -> None:
-        """Add all of ``rows`` or, if stopped, none. Without ``compact``, earlier folders are never rewritten."""
-        if compact and len(self.versions()) >= MAX_FOLDERS:
-            self.replace(self.read().unionByName(rows))
-        else:
-            self._write(rows.write, "append")
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add all of ``rows`` or, if stopped, none, and read them back."""
+        folder = self._write(rows.write, "append")
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def writes(self) -> Iterator[DataFrame]:
+        """The rows of each write that still counts, newest first."""
+        return (self._read([folder]) for folder in reversed(self.versions()))
+
+    def _rewrite(self) -> None:
+        rows = self.read()
+        self.replace(rows.repartition(rows.count() // ROWS_PER_COMPACTED_FILE + 1))
 
 
-class PartitionedTable(_VersionedFolder):
+class RevisedTable(_ParquetTable):
+    """A table of one row per ``key``, in which a change costs only the changed rows.
+
+    Revisions are appended, and a read takes each key's first row by ``precedence``, or else its newest. Compaction
+    forgets the others and sorts by key, so that reads of a few keys skip most files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str], precedence: str | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.precedence = f"{precedence}, _file DESC" if precedence else "_file DESC"
+
+    def revise(self, rows: DataFrame) -> DataFrame:
+        """Add at most one row per key, all at once, and read them back."""
+        return self._read([self._write(rows.write, "append")])
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose first key column has a value that occurs in ``like``."""
+        folders, leading = self.versions(), self.key[0]
+        revisions = self._read(folders)
+        if not folders:
+            return revisions
+        rows = revisions.selectExpr("*", "_metadata.file_path AS _file")
+        if like is not None:
+            wanted = like.select(leading).distinct()
+            listed = [literal(value) for (value,) in wanted.take(_MAX_LISTED_KEYS + 1)]
+            if len(listed) <= _MAX_LISTED_KEYS:
+                rows = rows.where(f"{quoted(leading)} IN ({', '.join(listed) or 'NULL'})")
+            else:
+                rows = rows.join(wanted, leading, "semi")
+        return first_per_key(rows, self.key, self.precedence).select(revisions.columns)
+
+    def _rewrite(self) -> None:
+        self._write(self.read().orderBy(*self.key).write, "full")
+
+
+class PartitionedTable(_ParquetTable):
     """A table cut by an integer expression of its key, so that a change rewrites only the parts it touches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
@@ -107,13 +198,17 @@ class PartitionedTable(_VersionedFolder):
         """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows of some or all partitions."""
-        newest = {
+    def partition_folders(self) -> dict[int, str]:
+        """Where the current rows of each partition lie."""
+        return {
             int(name.removeprefix("part=")): f"{version}/{name}"
             for version in self.versions()
             for name in filesystem.list_names(self.spark, version)
         }
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some or all partitions."""
+        newest = self.partition_folders()
         return self._read([folder for part, folder in newest.items() if partitions is None or part in partitions])
 
     def replace(self, rows: DataFrame) -> None:
@@ -123,8 +218,6 @@ class PartitionedTable(_VersionedFolder):
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace, all at once, the partitions in which ``rows`` has any."""
         self._write(self._partitioned(rows), "patch")
-        if len(self.versions()) > MAX_FOLDERS:
-            self.replace(self.read())
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``, and name them."""
@@ -133,6 +226,9 @@ class PartitionedTable(_VersionedFolder):
             self.replace_partitions(combine(self.read(touched), batch))
         return touched
 
+    def _rewrite(self) -> None:
+        self.replace(self.read())
+
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
         labelled = rows.selectExpr("*", f"{self.partition} AS part")

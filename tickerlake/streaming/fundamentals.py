@@ -3,58 +3,78 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.operators.dedupe import first_per_key
 from tickerlake.plans.ingest.fundamentals import NEWEST_ANSWER, REPORT_PRECEDENCE, screen_answers
 from tickerlake.plans.ingest.lake import Lake
 from tickerlake.plans.ingest.payloads import REPORT_FEEDS, ReportFeed, report_records
-from tickerlake.plans.warehouse.dimensions import company_history, update_company_history
+from tickerlake.plans.warehouse.dimensions import company_history
+from tickerlake.plans.warehouse.staging import STAGED_SYMBOL
 from tickerlake.schemas import COMPANY, REPORT_KEY, VENDOR_PAYLOADS
 from tickerlake.session import checkpointed, in_parallel, small_table
-from tickerlake.sources.stored import PartitionedTable, StoredTable
+from tickerlake.sources.stored import RevisedTable
 from tickerlake.streaming.landing import Landing
 
 
-def stream_company_history(spark: SparkSession, landing: Landing, path: str, run_time: datetime) -> DataFrame:
+class CompanyHistory:
+    """The versions of every company. A batch writes only those that it opens or closes."""
+
+    def __init__(self, spark: SparkSession, path: str, run_time: datetime):
+        columns = company_history(small_table(spark, [], COMPANY.ddl), run_time).schema
+        self.versions = RevisedTable(spark, path, columns.toNullable().toDDL(), ("symbol", "valid_from"))
+        self.run_time = run_time
+
+    def apply(self, profiles: DataFrame) -> None:
+        """Apply whole loads to the open versions of their symbols. Loads that were applied before change nothing."""
+        symbols = profiles.selectExpr(f"{STAGED_SYMBOL} AS symbol")
+        still_open = checkpointed(self.versions.read(symbols).where("valid_to IS NULL"))
+        extended = company_history(profiles, self.run_time, still_open)
+        known = still_open.selectExpr("symbol AS open_symbol", "valid_from AS open_since")
+        unchanged = F.expr("symbol = open_symbol AND valid_from = open_since AND valid_to IS NULL")
+        self.versions.revise(extended.join(known, unchanged, "anti"))
+
+
+def stream_company_history(
+    spark: SparkSession, landing: Landing, path: str, run_time: datetime, compact: bool = False
+) -> DataFrame:
     """Apply the landed profile loads, which must arrive whole and in order, to the history at ``path``."""
-    table = StoredTable(spark, path)
-    landing.drain(spark, COMPANY, lambda batch: update_company_history(table, batch, run_time))
-    return table.read() if table.exists() else company_history(small_table(spark, [], COMPANY.ddl), run_time)
+    history = CompanyHistory(spark, path, run_time)
+    landing.drain(spark, COMPANY, history.apply)
+    if compact:
+        history.versions.compact()
+    return history.versions.read()
 
 
 class ReportTables:
     """The four report tables under one root, and the log of rejected answers beside them.
 
-    Rows keep their ``payload_id``, so the newest answer wins in whatever order answers arrive. An answer
-    covers many years of one symbol, so the tables are cut by symbol; keep ``buckets`` fixed for their life.
+    Rows keep their ``payload_id``, so the newest answer wins in whatever order answers arrive. A batch adds its
+    own winners and reads none of the stored reports.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str):
         self.lake = Lake(spark, root)
-        self.buckets = buckets
 
-    def table(self, feed: ReportFeed) -> PartitionedTable:
+    def table(self, feed: ReportFeed) -> RevisedTable:
         """One feed's reports."""
         path, schema = f"{self.lake.root}/{feed.endpoint}", f"{feed.table.ddl}, payload_id bigint"
-        return PartitionedTable(self.lake.spark, path, schema, f"pmod(xxhash64(symbol), {self.buckets})")
+        return RevisedTable(self.lake.spark, path, schema, REPORT_KEY, NEWEST_ANSWER)
 
     def apply(self, answers: DataFrame) -> None:
         """Route a batch of vendor answers to the four tables and the log."""
 
         def route(feed: ReportFeed) -> None:
             reports = report_records(screen_answers(self.lake, answers, feed.endpoint), feed.table)
-            winners = checkpointed(first_per_key(reports, REPORT_KEY, REPORT_PRECEDENCE).drop("position"))
-            self.table(feed).merge(winners, _newest_answer)
+            self.table(feed).revise(first_per_key(reports, REPORT_KEY, REPORT_PRECEDENCE).drop("position"))
 
         in_parallel(self.lake.spark, route, REPORT_FEEDS)
 
 
-def stream_reports(spark: SparkSession, landing: Landing, root: str) -> ReportTables:
+def stream_reports(spark: SparkSession, landing: Landing, root: str, compact: bool = False) -> ReportTables:
     """Route the reports in the landed vendor answers to their tables under ``root``."""
     tables = ReportTables(spark, root)
     landing.drain(spark, VENDOR_PAYLOADS, tables.apply)
+    if compact:
+        in_parallel(spark, lambda feed: tables.table(feed).compact(), REPORT_FEEDS)
     return tables
-
-
-def _newest_answer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return first_per_key(stored.unionByName(arrived), REPORT_KEY, NEWEST_ANSWER)

@@ -1,19 +1,22 @@
 """Keeping the price table, and each symbol's newest indicators, current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerlake.functions.casts import finite, month_number
+from tickerlake.functions.casts import day_of, finite, month_number
 from tickerlake.functions.indicators import decay_of
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.dedupe import latest_load
 from tickerlake.plans.maintenance.jobs import price_table
 from tickerlake.schemas import BAR_KEY, PRICES
-from tickerlake.sources.stored import PartitionedTable, StoredTable
+from tickerlake.session import in_parallel
+from tickerlake.sources.stored import PartitionedTable, RevisedTable
 from tickerlake.streaming.landing import Landing
 
 SMA_LENGTHS = (7, 21)
 EMA_SPANS = (12, 26)
 
+BAR_SCHEMA = "symbol string, date timestamp_ntz, month int, close double, load_timestamp timestamp_ntz"
 MONTH_SCHEMA = """symbol string, month int, bar_count bigint, first_close double, last_date timestamp_ntz,
                   newest_closes array<double>, weighted12 double, weighted26 double"""
 INDICATOR_SCHEMA = """symbol string, bar_count bigint, last_date timestamp_ntz, last_close double,
@@ -25,84 +28,97 @@ def merge_bars(table: PartitionedTable, batch: DataFrame) -> set[int]:
     return table.merge(batch, lambda stored, arrived: latest_load(stored.unionByName(arrived), BAR_KEY))
 
 
-def stream_prices(spark: SparkSession, landing: Landing, path: str) -> DataFrame:
+def stream_prices(spark: SparkSession, landing: Landing, path: str, compact: bool = False) -> DataFrame:
     """Merge the landed bars into the price table at ``path`` and return it."""
     table = price_table(spark, path)
     landing.drain(spark, PRICES, lambda batch: merge_bars(table, batch))
+    if compact:
+        table.compact()
     return table.read()
 
 
 class LatestIndicators:
     """Each symbol's newest moving averages and MACD, revised by late bars and corrections of any age.
 
-    An exponential average depends on the whole series, but it is a weighted sum, so it can be put together
-    from a summary of each month. A batch rereads the bars of the months that it touches and no others.
+    An exponential average depends on the whole series, but it is a weighted sum, so it can be put together from
+    summaries of days and months. A batch writes its bars, its symbols' summaries of the months that it touches,
+    and one row for each of its symbols.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.bars = price_table(spark, f"{root}/bars")
-        self.months = PartitionedTable(spark, f"{root}/months", MONTH_SCHEMA, "month")
-        self.indicators = StoredTable(spark, f"{root}/indicators", INDICATOR_SCHEMA)
+        self.bars = RevisedTable(spark, f"{root}/bars", BAR_SCHEMA, (*BAR_KEY, "month"), "load_timestamp DESC")
+        self.months = RevisedTable(spark, f"{root}/months", MONTH_SCHEMA, ("symbol", "month"))
+        self.symbols = RevisedTable(spark, f"{root}/indicators", INDICATOR_SCHEMA, ("symbol",))
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge a batch of bars and revise what depends on them. A replay repeats all three steps."""
-        if touched := merge_bars(self.bars, batch):
-            self.months.replace_partitions(_summarise_months(self.bars.read(touched)))
-            self.indicators.replace(_combine_months(self.months.read()))
-
-
-def stream_indicators(spark: SparkSession, landing: Landing, root: str) -> DataFrame:
+        """Add a batch of bars and revise what depends on them. A replay repeats all three steps."""
+        closes = batch.selectExpr(
+            *BAR_KEY, f"{month_number('date')} AS month", f"{finite('close_price')} AS close", "load_timestamp"
+        )
+        arrived = self.bars.revise(latest_load(closes, BAR_KEY))
+        if months := [month for (month,) in arrived.select("month").distinct().collect()]:
+            touched = self.bars.read(arrived).where(F.col("month").isin(months))
+            revised = self.months.revise(_summarise_months(touched))
+            self.symbols.revise(_indicators(_rolled_up(self.months.read(revised), ["symbol"])))
+
+    def read(self) -> DataFrame:
+        """One row per symbol with a close. A symbol whose closes were all withdrawn is stored with no bars."""
+        return self.symbols.read().where("bar_count > 0")
+
+
+def stream_indicators(spark: SparkSession, landing: Landing, root: str, compact: bool = False) -> DataFrame:
     """Update the indicators stored under ``root`` after each batch of landed bars, and return them."""
     state = LatestIndicators(spark, root)
     landing.drain(spark, PRICES, state.apply)
-    return state.indicators.read()
+    if compact:
+        in_parallel(spark, RevisedTable.compact, [state.bars, state.months, state.symbols])
+    return state.read()
 
 
 def _summarise_months(bars: DataFrame) -> DataFrame:
-    """A month whose closes were all withdrawn keeps a row with no bars, which replaces its old summary."""
-    closes = bars.selectExpr("symbol", "date", f"{month_number('date')} AS month", f"{finite('close_price')} AS close")
-    later_closes = "count(close) OVER (PARTITION BY symbol, month ORDER BY date DESC ROWS UNBOUNDED PRECEDING) - 1"
-    aged = closes.selectExpr("*", f"if(close IS NULL, NULL, {later_closes}) AS age")
-    newest = f"collect_list(struct(age, close)) FILTER (WHERE age < {max(SMA_LENGTHS)})"
-    return summarise(
-        aged,
-        ["symbol", "month"],
-        {
-            "bar_count": "count(close)",
-            "first_close": "max_by(close, age)",
-            "last_date": "min_by(date, age)",
-            "newest_closes": f"sort_array({newest}).close",
-            **{f"weighted{span}": f"sum(close * pow({decay_of(span)}D, age))" for span in EMA_SPANS},
-        },
+    """Day by day first, so that no task gets more than one day of a symbol's bars."""
+    single_bars = bars.selectExpr(
+        "symbol",
+        "month",
+        f"{day_of('date')} AS day",
+        "if(close IS NULL, 0, 1) AS bar_count",
+        "close AS first_close",
+        "date AS last_date",
+        "array(close) AS newest_closes",
+        *(f"close AS weighted{span}" for span in EMA_SPANS),
     )
+    return _rolled_up(_rolled_up(single_bars, ["symbol", "month", "day"]), ["symbol", "month"])
 
 
-def _combine_months(months: DataFrame) -> DataFrame:
-    later_bars = "sum(bar_count) OVER (PARTITION BY symbol ORDER BY month DESC) - bar_count"
-    aged = months.where("bar_count > 0").selectExpr("*", f"{later_bars} AS age")
-    newest = f"collect_list(struct(age, newest_closes)) FILTER (WHERE age < {max(SMA_LENGTHS)})"
+def _rolled_up(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the summaries of a key's stretches of bars into one. A stretch's age is the number of bars after it."""
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY last_date DESC ROWS UNBOUNDED PRECEDING"
+    aged = stretches.selectExpr("*", f"if(bar_count > 0, sum(bar_count) OVER ({order}) - bar_count, NULL) AS age")
+    kept = max(SMA_LENGTHS)
+    newest = f"collect_list(struct(age, newest_closes)) FILTER (WHERE age < {kept})"
+    totals = {
+        "bar_count": "sum(bar_count)",
+        "first_close": "max_by(first_close, age)",
+        "last_date": "min_by(last_date, age)",
+        "newest_closes": f"slice(flatten(sort_array({newest}).newest_closes), 1, {kept})",
+        **{f"weighted{span}": f"sum(weighted{span} * pow({decay_of(span)}D, age))" for span in EMA_SPANS},
+    }
+    return summarise(aged, keys, totals)
 
+
+def _indicators(series: DataFrame) -> DataFrame:
     def ema(span: int) -> str:
-        decay = f"{decay_of(span)}D"
-        start = f"max_by(first_close, age) * pow({decay}, sum(bar_count))"
-        return f"(1 - {decay}) * sum(weighted{span} * pow({decay}, age)) + {start}"
+        return f"(1 - {decay_of(span)}D) * weighted{span} + first_close * pow({decay_of(span)}D, bar_count)"
 
     def sma(length: int) -> str:
-        return f"if(bar_count < {length}, NULL, aggregate(slice(closes, 1, {length}), 0D, (a, b) -> a + b) / {length})"
+        total = f"aggregate(slice(newest_closes, 1, {length}), 0D, (a, b) -> a + b)"
+        return f"if(bar_count < {length}, NULL, {total} / {length})"
 
-    totals = {
-        "bar_count": "sum(bar_count)",
-        "last_date": "max(last_date)",
-        "closes": f"flatten(sort_array({newest}).newest_closes)",
-        **{f"ema{span}": ema(span) for span in EMA_SPANS},
-    }
-    return summarise(aged, ["symbol"], totals).selectExpr(
+    return series.selectExpr(
         "symbol",
         "bar_count",
         "last_date",
-        "closes[0] AS last_close",
+        "get(newest_closes, 0) AS last_close",
         *(f"{sma(length)} AS sma{length}" for length in SMA_LENGTHS),
-        "ema12",
-        "ema26",
-        "ema12 - ema26 AS macd",
-    )
+        *(f"{ema(span)} AS ema{span}" for span in EMA_SPANS),
+    ).selectExpr("*", "ema12 - ema26 AS macd")

@@ -96,3 +96,30 @@ def test_correlated_pairs_of_the_market(spark, data_dir):
     found = {(a, b): value for a, b, value in rows_of(correlated_pairs_approx(spark, data_dir))}
     assert found == pytest.approx({pair: truth[pair] for pair in found})
     assert len(truth) - len(found) <= len(truth) // 20
+
+
+def test_tiles_between_unlike_clusters_are_skipped_and_nothing_is_lost(spark, monkeypatch):
+    dice, tiles, map_tiles = np.random.default_rng(1), [], correlation._map_tiles
+    themes = dice.normal(size=(4, 60))
+    clustered = {
+        f"s{theme}{member}": base + dice.normal(scale=0.1, size=60)
+        for theme, base in enumerate([*themes, *-themes])
+        for member in range(8)
+    }
+
+    def counting(members, *arguments):
+        pairs = members.selectExpr("block", "explode(partners) AS partner").where("block <= partner")
+        tiles.append(pairs.distinct().count())
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(correlation, "_map_tiles", counting)
+    series, truth = as_series(spark, clustered), true_correlations(clustered)
+    groups = rows_of(correlation.correlated_groups(series, 0.8, block_size=8))
+    peers = rows_of(correlation.extreme_peers(series, 1, block_size=8), "id", "is_highest", "peer")
+
+    assert groups == [(name, f"{name[:2]}0", 8, 7) for name in clustered]
+    assert peers == [
+        (a, pick is max, pick((truth[a, b], b) for b in clustered if b != a)[1]) for a in clustered for pick in (min, max)
+    ]
+    # Of 36 tiles, groups need each cluster's own, and peers also those of the four pairs of opposites.
+    assert tiles == [8, 12]

@@ -67,7 +67,9 @@ def test_groups_follow_chains_across_tiles(spark, vectors, many_partitions):
     assert ("chain19", "chain00", 20) in [row[:3] for row in expected]
 
 
-def test_components_of_a_long_chain_and_a_large_star(table, many_partitions):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_chain_and_a_large_star(table, many_partitions, monkeypatch, links_per_task):
+    monkeypatch.setattr("tickerlake.operators.components.LINKS_PER_TASK", links_per_task)
     chain = random.Random(0).sample(range(300), 300)
     links = table("a int, b int", *pairwise(chain), *((999, leaf) for leaf in range(500, 700)), (5000, 5000))
     expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 700), 999]]

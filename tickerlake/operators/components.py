@@ -16,7 +16,8 @@ from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.joins import join_lookup
 from tickerlake.session import checkpointed
 
-# How many Arrow batches of links a task holds at a time while it collapses them.
+# How many links a task collapses at a time, and how many Arrow batches of the default size that is.
+LINKS_PER_TASK = 1_000_000
 BATCHES_IN_MEMORY = 100
 
 
@@ -25,8 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the two ends of each link in ``a`` and ``b``.
     """
-    edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-    edges = checkpointed(edges.mapInArrow(_collapse, edges.schema))
+    edges = checkpointed(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    # The more links a task sees together, the fewer steps are left.
+    full_tasks = edges.coalesce(edges.count() // LINKS_PER_TASK + 1)
+    edges = checkpointed(full_tasks.mapInArrow(_collapse, edges.schema))
     while not _are_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "root")

@@ -46,6 +46,7 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, table, tmp_path
     texts = clean | toxic | copies | quoting | {400: f"{prose.text(50)} {item.upper()}"}
     rows = [(n, text, None, "web", len(text or ""), "extra") for n, text in texts.items()]
     docs = table(f"{DOCUMENTS.ddl}, n_removed string", *rows, rows[0], (None, "no id", None, None, None, None))
+    docs.write.parquet(DOCUMENTS.path(tmp_path))
     table(LABELS.ddl, *((n, 1, int(n in toxic)) for n in [*clean, *toxic][:-2])).write.parquet(LABELS.path(tmp_path))
     table(BENCHMARK.ddl, (1, item)).write.parquet(BENCHMARK.path(tmp_path))
 

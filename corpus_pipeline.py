@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were given.
+``documents``, ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,8 @@ from tickerlake.llm.tokens import vocabulary_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, rejects. Null and empty texts stay."""
-    chain = toxicity.fit_chain(docs, LABELS.read(spark, sf_dir), cues=toxicity.CATEGORY_CUES)
+    """Drop what a classifier chain, trained on the folder's labelled documents, rejects. Empty texts stay."""
+    chain = toxicity.fit_chain(DOCUMENTS.read(spark, sf_dir), LABELS.read(spark, sf_dir), cues=toxicity.CATEGORY_CUES)
     return toxicity.drop_toxic(docs, chain)
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.test_jaccard_join import related_texts
-from tests.llm.texts import ODD_TEXTS, Prose, by_id, components_of, exact_links, numbered, shingle_set
+from tests.llm.texts import ODD_TEXTS, Prose, components_of, exact_links, numbered, shingle_set
 from tickerlake.llm.minhash import MinHash, near_duplicates
 
 

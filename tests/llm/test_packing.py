@@ -22,7 +22,7 @@ def test_documents_are_cut_only_where_a_slot_would_stay_too_empty():
 def test_every_token_is_packed_once_with_little_padding(documents, library_ids):
     texts = numbered([*map(Prose().text, range(0, 1200, 5)), *ODD_TEXTS, *ODD_TEXTS])
     pieces = pack_documents(documents(texts).repartition(3), vocabulary_path(), end_id=1)
-    assembled = assemble_sequences(pieces, capacity=2048, pad_id=7).collect()
+    assembled = assemble_sequences(pieces.coalesce(1), capacity=2048, pad_id=7).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     rebuilt = defaultdict(list)

@@ -79,7 +79,8 @@ def test_counts_baseline_and_held_out_gain(documents):
     assert scores.keys() == texts.keys()
     for doc_id, row in scores.items():
         own = tokens[doc_id]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), counts.total())
+        known = sum(token in counts for token in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), known, counts.total())
         assert row.base_score == pytest.approx(sum(log10((counts[token] + 0.1) / whole) for token in own))
         if texts[doc_id] in natural and not row.learnt:
             assert row.base_score * 0.7 < row.score < 0

@@ -46,7 +46,8 @@ class MinHash:
         """The share of places in which two signatures agree, which estimates the texts' Jaccard similarity."""
         width = F.lit(VALUE_BYTES)
         places = F.sequence(F.lit(1), F.lit(self.size * VALUE_BYTES), width)
-        return F.size(F.filter(places, lambda at: F.substr(first, at, width) == F.substr(second, at, width))) / self.size
+        agreeing = F.filter(places, lambda at: F.substr(first, at, width) == F.substr(second, at, width))
+        return F.size(agreeing) / self.size
 
     def band_keys(self, signature: Column | str) -> Column:
         """One hash for each band of a signature."""

@@ -9,11 +9,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +99,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, rules: Harmoni
     texts = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     pack = partial(_pack, shared(docs.sparkSession, Encoder(vocabulary)), end_id, rules)
     # With a fixed order, a task that is run again packs the same sequences again.
-    return texts.sortWithinPartitions("doc_id").mapInArrow(pack, _PIECES)
+    return texts.sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -127,8 +127,10 @@ def _pieces(encoder: Broadcast, end_id: int, rules: Harmonic, batches: Iterator[
 def _pack(
     encoder: Broadcast, end_id: int, rules: Harmonic, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sequences = rules.sequences(_pieces(encoder, end_id, rules, batches))
-    for numbered in batched(enumerate(sequences, TaskContext.get().partitionId() << 32), _SEQUENCES_PER_BATCH):
+    if (first := next(batches, None)) is None:
+        return
+    sequences = rules.sequences(_pieces(encoder, end_id, rules, chain([first], batches)))
+    for numbered in batched(enumerate(sequences, first["part"][0].as_py() << 32), _SEQUENCES_PER_BATCH):
         rows = []
         for sequence_id, sequence in numbered:
             offset = 0

@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 ``documents``, ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tickerlake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from tickerlake.llm.queries import PACKING_END_ID
 from tickerlake.llm.scratch import stored
 from tickerlake.llm.tokens import vocabulary_path
+from tickerlake.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of Parquet tables")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.output)

@@ -121,7 +121,9 @@ def test_tiles_between_unlike_clusters_are_skipped_and_nothing_is_lost(spark, mo
 
     assert groups == [(name, f"{name[:2]}0", 8, 7) for name in clustered]
     assert peers == [
-        (a, pick is max, pick((truth[a, b], b) for b in clustered if b != a)[1]) for a in clustered for pick in (min, max)
+        (a, pick is max, pick((truth[a, b], b) for b in clustered if b != a)[1])
+        for a in clustered
+        for pick in (min, max)
     ]
     # Of 36 tiles, groups need each cluster's own, and peers also those of the four pairs of opposites.
     assert tiles == [8, 12]

@@ -73,8 +73,9 @@ def test_history_versions(table):
 def test_history_is_the_same_however_loads_are_batched_or_repeated(table):
     dice = random.Random(3)
     keys = [f"k{n:02}" for n in range(1, 60)]
-    days = {key: dice.sample(range(120), count) for count, key in enumerate(keys, start=1)}
-    rows = [(key, dice.choice(["x", "x", "x", "y", None]), 0, at(day)) for key in keys for day in days[key]]
+    hours = [at(*divmod(hour, 24)) for hour in range(121)]
+    loads = {key: dice.sample(hours[:-1], count) for count, key in enumerate(keys, start=1)}
+    rows = [(key, dice.choice(["x", "x", "x", "y", None]), 0, load) for key in keys for load in loads[key]]
     expected = []
     for key in keys:
         ordered = sorted((row for row in rows if row[0] == key), key=lambda row: row[3])
@@ -84,7 +85,8 @@ def test_history_is_the_same_however_loads_are_batched_or_repeated(table):
     for batches in ([(0, 120)], [(0, 40), (40, 41), (0, 90), (90, 120), (20, 60)]):
         history = None
         for first, last in batches:
-            history = extend(history, table(OBSERVATIONS, *(row for row in rows if at(first) <= row[3] < at(last))))
+            batch = (row for row in rows if hours[first] <= row[3] < hours[last])
+            history = extend(history, table(OBSERVATIONS, *batch))
         assert rows_of(history, "k", "valid_from", "valid_to", "is_first_version") == expected
 
 

@@ -184,7 +184,8 @@ def test_shards_in_several_schemas_are_read_as_one(spark):
     warehouse = Warehouse.scratch(spark)
     for layer, columns in {"east_1": ["1 AS a", "2 AS b"], "east_2": ["3 AS B"], "far_east_1": ["4 AS a"]}.items():
         warehouse.publish_view(layer, "shard", columns, "range(1)")
-    assert rows_of(warehouse.read_matching("EAST%", "sh_rd")) == [("east_1", "shard", 1, 2), ("east_2", "shard", None, 3)]
+    shards = warehouse.read_matching("EAST%", "sh_rd")
+    assert rows_of(shards) == [("east_1", "shard", 1, 2), ("east_2", "shard", None, 3)]
 
 
 def test_csv_keeps_text_nulls_and_doubles(spark, table, tmp_path):

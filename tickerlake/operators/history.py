@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickerlake.functions.casts import month_number
+from tickerlake.functions.casts import day_number
 from tickerlake.functions.keys import fingerprint
 from tickerlake.functions.sql import column_list, quoted
 from tickerlake.operators.dedupe import first_per_key
@@ -40,34 +40,34 @@ def extend_history(
 def _versions(candidates: DataFrame, keys: Sequence[str], tracked: Sequence[str], tie_break: str) -> DataFrame:
     """Keep the rows that differ from their predecessor, without a window over all rows of a key.
 
-    Copies go before the first shuffle. Then each month is worked out alone. Only a month's first and last
-    version depend on other months, so only those two meet in the key's window.
+    Copies go before the first shuffle. Then each day is worked out alone. Only a day's first and last
+    version depend on other days, so only those two meet in the key's window.
     """
-    key, month = column_list(keys), month_number("valid_from")
+    key, day = column_list(keys), day_number("valid_from")
     rows = candidates.selectExpr("*", f"{fingerprint(tracked)} AS _state")
     rows = first_per_key(rows, [*keys, "valid_from"], tie_break)
 
-    in_month = f"(PARTITION BY {key}, _month ORDER BY valid_from)"
-    monthly = (
-        rows.selectExpr("*", f"{month} AS _month")
-        .selectExpr("*", f"lag(_state) OVER {in_month} AS _before")
+    in_day = f"(PARTITION BY {key}, _day ORDER BY valid_from)"
+    daily = (
+        rows.selectExpr("*", f"{day} AS _day")
+        .selectExpr("*", f"lag(_state) OVER {in_day} AS _before")
         .where("_state IS DISTINCT FROM _before")
-        .selectExpr("*", "_before IS NULL AS _opens_month", f"lead(valid_from) OVER {in_month} AS _next_in_month")
-        .selectExpr("*", "if(_opens_month OR _next_in_month IS NULL, 0, _month) AS _scope")
+        .selectExpr("*", "_before IS NULL AS _opens_day", f"lead(valid_from) OVER {in_day} AS _next_in_day")
+        .selectExpr("*", "if(_opens_day OR _next_in_day IS NULL, 0, _day) AS _scope")
     )
 
-    # Scope 0 holds the edges of all months. A month's first row may only continue the month before; it is
-    # then dropped, and the version that it continues lasts until the month's next change.
+    # Scope 0 holds the edges of all days. A day's first row may only continue the day before; it is
+    # then dropped, and the version that it continues lasts until the day's next change.
     across = f"(PARTITION BY {key}, _scope ORDER BY valid_from)"
-    next_change = f"lead(if(_continues, _next_in_month, valid_from)) IGNORE NULLS OVER {across}"
+    next_change = f"lead(if(_continues, _next_in_day, valid_from)) IGNORE NULLS OVER {across}"
     return (
-        monthly.selectExpr("*", f"lag(_state) OVER {across} AS _earlier")
-        .selectExpr("*", "_opens_month AND _state <=> _earlier AS _continues")
-        .selectExpr("*", f"coalesce(_next_in_month, {next_change}) AS valid_to")
+        daily.selectExpr("*", f"lag(_state) OVER {across} AS _earlier")
+        .selectExpr("*", "_opens_day AND _state <=> _earlier AS _continues")
+        .selectExpr("*", f"coalesce(_next_in_day, {next_change}) AS valid_to")
         .where("NOT _continues")
         .selectExpr(
             *(quoted(name) for name in candidates.columns if name != "is_first_version"),
             "valid_to",
-            "is_first_version AND _opens_month AND _earlier IS NULL AS is_first_version",
+            "is_first_version AND _opens_day AND _earlier IS NULL AS is_first_version",
         )
     )

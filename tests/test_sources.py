@@ -140,6 +140,14 @@ def test_tables_are_filled_compacted_emptied_and_dropped(spark, of_loads):
     assert values_of(warehouse.read("raw", "t"), "other") == []
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark):
+    warehouse = Warehouse.scratch(spark)
+    spark.range(1).write.saveAsTable(warehouse.relation("core", "t"))
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.drop("core", "t")
+    assert values_of(warehouse.read("core", "t"), "id") == [0]
+
+
 def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
     export = text.CsvExport(spark, tmp_path)
     export.replace(spark.range(5))

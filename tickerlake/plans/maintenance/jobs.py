@@ -1,14 +1,14 @@
-"""Changes to stored tables. Each is all or nothing, and repeating it changes no value."""
+"""Looking after stored tables. Each change is all or nothing, and repeating it changes no value."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions.casts import month_number
-from tickerlake.functions.sql import literal
+from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.dedupe import latest_load
 from tickerlake.operators.merge import delete_keys, upsert, with_change
 from tickerlake.plans.ingest.prices import normalise_bars
 from tickerlake.schemas import BAR_KEY, COMPANY, PRICES
-from tickerlake.session import materialised
+from tickerlake.session import materialised, small_table
 from tickerlake.sources.catalog import Warehouse
 from tickerlake.sources.stored import PartitionedTable, StoredTable
 from tickerlake.sources.text import read_bulk_text, write_bulk_text
@@ -42,25 +42,16 @@ def transfer_as_text(source: DataFrame, dump_dir: str, warehouse: Warehouse, lay
     return warehouse.read(layer, name)
 
 
-def append_by_quarter(table: StoredTable, rows: DataFrame) -> None:
-    """Replay an append-only table into another, one batch per quarter of ``load_timestamp``, oldest first."""
-    starts = rows.selectExpr("trunc(CAST(load_timestamp AS DATE), 'quarter')").distinct().collect()
-    for (start,) in sorted(starts):
-        since = f"CAST({literal(start)} AS TIMESTAMP_NTZ)"
-        table.append(rows.where(f"load_timestamp >= {since} AND load_timestamp < {since} + INTERVAL 3 MONTHS"))
-
-
-def shard_prices(warehouse: Warehouse) -> None:
-    """Publish the raw prices as the tables ``market_<year>.prices_q<quarter>``, written in one pass.
-
-    Each year also gets a view ``prices_all``, and ``old_market_copy.prices_q1`` stays as a view of everything.
-    """
-    spark, raw = warehouse.spark, warehouse.relation("raw", PRICES.name)
-    shards = PartitionedTable(spark, f"{warehouse.root}/price_shards", PRICES.ddl, "year(date) * 10 + quarter(date)")
-    shards.replace(spark.table(raw).select(*PRICES.columns))
-    folders = shards.partition_folders()
-    for part, folder in folders.items():
-        warehouse.attach(f"market_{part // 10}", f"prices_q{part % 10}", PRICES.ddl, folder)
-    for year in {part // 10 for part in folders}:
-        warehouse.publish_view(f"market_{year}", "prices_all", PRICES.columns, f"{raw} WHERE year(date) = {year}")
-    warehouse.publish_view("old_market_copy", "prices_q1", PRICES.columns, raw)
+def locate_bars(warehouse: Warehouse, layers: str, names: str, exclude: str = "") -> DataFrame:
+    """What each symbol has in each shard of a price table, for the shards that match the LIKE patterns."""
+    if warehouse.find(layers, names, exclude):
+        bars = warehouse.read_matching(layers, names, exclude)
+    else:
+        bars = small_table(warehouse.spark, [], f"source_schema string, source_table string, {PRICES.ddl}")
+    contents = {
+        "row_count": "count(*)",
+        "first_date": "min(date)",
+        "last_date": "max(date)",
+        "total_volume": "coalesce(sum(volume), 0)",
+    }
+    return summarise(bars, ["source_schema", "source_table", "symbol"], contents)

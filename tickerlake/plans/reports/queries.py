@@ -14,11 +14,9 @@ from tickerlake.operators import reshape, statistics
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.dedupe import latest_load
 from tickerlake.operators.series import date_spine, period_number
-from tickerlake.plans.maintenance.jobs import shard_prices
 from tickerlake.plans.warehouse.build import attach_raw
 from tickerlake.plans.warehouse.dimensions import dim_date
 from tickerlake.plans.warehouse.queries import price_history
-from tickerlake.session import small_table
 from tickerlake.sources.catalog import Warehouse
 
 BULKY_PROFILE_COLUMNS = ("description", "phone", "image", "default_image")
@@ -110,30 +108,6 @@ def load_log_by_pattern(
     return log.withColumnRenamed("source_table", "source_relation")
 
 
-def union_shards_across_schemas(
-    spark: SparkSession,
-    data_dir: str,
-    schema_pattern: str = "MARKET_%",
-    pattern: str = "Prices%",
-    exclude: str = "%_ALL",
-) -> DataFrame:
-    """Shard the prices by year and quarter, find the shards by their names, and say where each symbol's bars lie."""
-    warehouse = Warehouse.scratch(spark)
-    attach_raw(warehouse, data_dir, [schemas.PRICES])
-    shard_prices(warehouse)
-    if warehouse.find(schema_pattern, pattern, exclude):
-        bars = warehouse.read_matching(schema_pattern, pattern, exclude)
-    else:
-        bars = small_table(spark, [], f"source_schema string, source_table string, {schemas.PRICES.ddl}")
-    contents = {
-        "row_count": "count(*)",
-        "first_date": "min(date)",
-        "last_date": "max(date)",
-        "total_volume": "coalesce(sum(volume), 0)",
-    }
-    return summarise(bars, ["source_schema", "source_table", "symbol"], contents)
-
-
 def unpivot_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw balance sheet and measure."""
     sheets = schemas.BALANCE_SHEET.read(spark, data_dir)

@@ -90,3 +90,16 @@ def export_features(features: DataFrame, path: str) -> ExportReport:
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a feature file."""
     return CsvExport(spark, path).read(", ".join(f"{name} {sql_type}" for name, sql_type in FEATURE_COLUMNS.items()))
+
+
+def feature_file_summary(spark: SparkSession, path: str) -> DataFrame:
+    """What the feature file holds of each symbol, to see at a glance whether it is complete and current."""
+    contents = {
+        "row_count": "count(*)",
+        "first_date": "min(date)",
+        "last_date": "max(date)",
+        "mean_close": "avg(close_price)",
+        "last_macd": "max_by(macd, date)",
+        "last_rsi": "max_by(rsi, date)",
+    }
+    return summarise(read_features(spark, path), ["symbol"], contents)

@@ -78,7 +78,7 @@ class Warehouse:
         if self._columns(layer, name).simpleString() == StructType.fromDDL(schema).simpleString():
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {relation}")
+            self._unregister(relation)
             self.spark.sql(f"CREATE TABLE {relation} ({schema}) USING parquet LOCATION {location}")
 
     def attach_loads(self, layer: str, name: str, schema: str) -> None:
@@ -143,7 +143,7 @@ class Warehouse:
 
     def drop(self, layer: str, name: str) -> None:
         """Withdraw a table, if there is one. Its files stay for a retention policy to remove."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.relation(layer, name)}")
+        self._unregister(self.relation(layer, name))
         self.stored(layer, name).drop()
 
     def find(self, layers: str, names: str, exclude: str = "") -> dict[tuple[str, str], DataFrame]:
@@ -174,6 +174,12 @@ class Warehouse:
         relation = self.relation(layer, name)
         return self.spark.table(relation).schema if self.spark.catalog.tableExists(relation) else StructType()
 
+    def _unregister(self, relation: str) -> None:
+        if self.spark.catalog.tableExists(relation):
+            if self.spark.catalog.getTable(relation).tableType != "EXTERNAL":
+                raise ValueError(f"{relation} is not an external table; dropping it could delete its data")
+            self.spark.sql(f"DROP TABLE {relation}")
+
     def _follow_files(self, layer: str, name: str) -> None:
         """Point the catalog at a stored table that has just been rewritten."""
         stored = self.stored(layer, name)

@@ -38,6 +38,25 @@ def test_equals_brute_force(documents, join, count_links):
         assert {doc_id: row.n_links for doc_id, row in result.items()} == {k: len(v) for k, v in links.items()}
 
 
+def test_neither_a_long_chain_nor_a_template_is_compared_pair_by_pair(documents, monkeypatch):
+    scroll, template = [f"w{number}" for number in range(4000)], Prose().text(84)
+    chain = [" ".join(scroll[start : start + 90]) for start in range(0, 3900, 6) if start % 1000 > 20]
+    pages = [template + "".join(f" p{page}-{word}" for word in range(20)) for page in range(300)]
+    texts, compared, join_groups = numbered(chain + pages), [], RegionJoin._join_groups
+
+    def counting(join, members, keys):
+        compared.extend(row["count"] ** 2 // 2 for row in members.groupBy(keys).count().collect())
+        return join_groups(join, members, keys)
+
+    monkeypatch.setattr(RegionJoin, "_join_groups", counting)
+    result = by_id(jaccard_components(documents(texts), join=SMALL_TASKS, count_links=True))
+
+    links = exact_links(texts)
+    expected = {doc_id: (root, len(links[doc_id])) for doc_id, root in components_of(links).items()}
+    assert {doc_id: (row.component_id, row.n_links) for doc_id, row in result.items()} == expected
+    assert sum(compared) < 40 * len(texts)
+
+
 @pytest.mark.parametrize("percent", [40, 75, 90, 100])
 def test_regions_give_each_link_once(percent):
     texts = [text for text in related_texts() if shingle_set(text)]

@@ -24,7 +24,7 @@ from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.joins import join_lookup
 
-_PROFILE = "doc_id long, n_shingles long, digest binary, rarest array<long>, shingles binary"
+_PROFILE = "doc_id long, n_shingles long, digest binary, rarest array<long>, aloof boolean, shingles binary"
 
 
 def jaccard_components(
@@ -57,7 +57,7 @@ def jaccard_components(
         totals = {"doc_id": "min(doc_id)", "copies": "count(*)"}
         distinct = scratch.keep(summarise(linkable, ["digest", "rarest"], totals))
         regions = _starting_regions(distinct).join(distinct.select("doc_id", "copies"), "doc_id")
-        members = linkable.select("doc_id", "shingles").join(regions, "doc_id")
+        members = linkable.select("doc_id", "shingles", "rarest", "aloof").join(regions, "doc_id")
         found = scratch.keep(join.run(members, count_links, scratch))
 
         roots = connected_components(found.where("doc_id != root").selectExpr("doc_id AS a", "root AS b"))
@@ -122,7 +122,8 @@ class _Rarity:
         ranks, sizes = Groups.of(hashes).spread(Inbox(answers).read("rank", np.uint64)), np.diff(offsets)
         # A partner lacks at most this many of a set's shingles, so it has one of any that are one more.
         spare = sizes * (100 - self.percent) // 100
-        linkable = (sizes > 0) & (arrays.row_sums(ranks == 0, offsets) <= spare)
+        unshared = arrays.row_sums(ranks == 0, offsets)
+        linkable = (sizes > 0) & (unshared <= spare)
         rarest = [()] * len(docs)
         for row in np.flatnonzero(linkable):
             first = np.sort(ranks[offsets[row] : offsets[row + 1]])[: spare[row] + 1]
@@ -134,6 +135,8 @@ class _Rarity:
                 "n_shingles": sizes,
                 "digest": arrays.to_binary(digests, np.arange(len(offsets))),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
+                # With this many shingles of its own, a set can link only to a smaller one.
+                "aloof": unshared * (100 + self.percent) > sizes * (100 - self.percent),
                 "shingles": pc.if_else(linkable, arrays.to_binary(hashes, offsets), b""),
             }
         )

@@ -1,7 +1,10 @@
 """The recursive metric-space join on Spark: regions too large for one task are split around pivots, again and again.
 
-A member is a row with its ``region``, ``doc_id``, the ``copies`` it stands for and its ``shingles``. ``barred`` has
-one bit for each split in which the member became a guest; two members that share a bit meet elsewhere.
+A member is a row with its ``region``, ``doc_id``, the ``copies`` it stands for and its ``shingles``. Members that
+link share a key in their ordered arrays ``rarest``, and are not both ``aloof``.
+
+No pair is looked at twice. ``barred`` has one bit for each split in which the member became a guest, and ``earlier``
+has the keys before the one that its region was made for, if any; members that share a bit or such a key meet elsewhere.
 """
 
 from dataclasses import dataclass
@@ -12,22 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.arrays import offsets_of
 from tickerlake.llm.scratch import Scratch
 from tickerlake.llm.voronoi import Sets, Space
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.components import least_reachable
 from tickerlake.operators.joins import join_lookup
 
-# The two bits of ``barred`` after these tell the sides of a tile apart.
+# Of the bits of ``barred`` after these, two tell the sides of a tile apart and one marks the aloof members.
 MAX_SPLITS = 60
 
-# A region that is still over this share of its parent is one dense cluster, which pivots cannot split.
+# Pivots cannot split a region that is still over this share of its parent. It is either one dense cluster, or
+# scattered so widely that hardly any member is near a pivot.
 STUCK_SHARE = 0.9
 
-_MEMBER = ["doc_id", "copies", "shingles", "weight"]
+_MEMBER = ["doc_id", "copies", "shingles", "rarest", "earlier", "weight"]
 _PLACED = (
-    "region long, doc_id long, copies long, shingles binary, weight long, barred long, load long,"
-    " cell long, guest boolean, pivot long, distance double"
+    "region long, doc_id long, copies long, shingles binary, rarest array<long>, earlier array<long>, weight long,"
+    " barred long, load long, cell long, guest boolean, pivot long, distance double"
 )
 
 
@@ -44,8 +49,14 @@ class RegionJoin:
 
         Without ``count_links``, pairs that are known to be connected are not compared, and the sums fall short.
         """
-        weight = f"greatest(length(shingles) div 8, {self.capacity // self.max_sets})"
-        members = members.selectExpr("*", f"{weight} AS weight", "0L AS barred", "double('inf') AS parent_load")
+        members = _as_new_regions(
+            members.selectExpr(
+                "*",
+                "CAST(NULL AS ARRAY<BIGINT>) AS earlier",
+                f"greatest(length(shingles) div 8, {self.capacity // self.max_sets}) AS weight",
+                f"shiftleft(bigint(aloof), {MAX_SPLITS + 2}) AS barred",
+            )
+        )
         results = []
         for depth in range(MAX_SPLITS + 1):
             members = scratch.keep(members)
@@ -56,18 +67,26 @@ class RegionJoin:
             }
             if "fits" in by_fate:
                 results.append(self._join_groups(by_fate["fits"], ["region"]))
-            if "stuck" in by_fate:
-                results.append(self._join_in_rings(by_fate["stuck"], count_links, scratch))
-            if "split" not in by_fate:
+            if "dense" in by_fate:
+                results.append(self._join_in_rings(by_fate["dense"], count_links, scratch))
+            smaller = [self._split(by_fate["split"], depth, scratch)] if "split" in by_fate else []
+            if "scattered" in by_fate:
+                smaller.append(_by_key(by_fate["scattered"]))
+            if not smaller:
                 break
-            members = self._split(by_fate["split"], depth, scratch)
+            members = reduce(DataFrame.unionByName, smaller)
         return reduce(DataFrame.union, results, members.selectExpr("doc_id", "doc_id AS root", "0L AS links").limit(0))
 
     def _loads(self, members: DataFrame, last: bool) -> DataFrame:
-        loads = summarise(members, ["region"], {"load": "sum(weight)", "before": "max(parent_load)", "n": "count(*)"})
-        stuck = f"{last} OR load > {STUCK_SHARE} * before"
-        fate = f"CASE WHEN load <= {self.capacity} THEN 'fits' WHEN {stuck} THEN 'stuck' ELSE 'split' END"
-        return loads.where("n > 1").selectExpr("region", "load", f"{fate} AS fate")
+        totals = {
+            "load": "sum(weight)",
+            "n": "count(*)",
+            "stuck": f"sum(weight) > {STUCK_SHARE} * max(parent_load)",
+            "scattered": f"every(distance > {2 * self.space.radius}D AND earlier IS NULL)",
+        }
+        fate = f"""CASE WHEN load <= {self.capacity} THEN 'fits' WHEN {last} THEN 'dense' WHEN NOT stuck THEN 'split'
+                        WHEN scattered THEN 'scattered' ELSE 'dense' END"""
+        return summarise(members, ["region"], totals).where("n > 1").selectExpr("region", "load", f"{fate} AS fate")
 
     def _split(self, members: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
         """Choose each region's pivots from a sample, and hand them to every piece of the region."""
@@ -96,12 +115,12 @@ class RegionJoin:
         link, and within the whole radius they are at least connected. The other pairs are compared in tiles of
         bounded size, unless their rings are too far apart for a link.
         """
-        core_radius = self.space.sure_radius / (2 if count_links else 1)
+        core = f"distance <= {self.space.sure_radius}D"
+        if count_links:
+            core = f"distance <= {self.space.sure_radius / 2}D AND get(earlier, 0) IS NULL"
         ring = ["region", "barred", "core", "ring"]
         members = scratch.keep(
-            members.selectExpr(
-                "*", f"distance <= {core_radius}D AS core", f"floor(distance / {self.space.radius / 2}D) AS ring"
-            )
+            members.selectExpr("*", f"{core} AS core", f"floor(distance / {self.space.radius / 2}D) AS ring")
         )
         totals = {"pieces": f"sum(weight) div {self.capacity} + 1", "documents": "sum(copies)"}
         rings = scratch.keep(summarise(members, ring, totals))
@@ -127,11 +146,23 @@ class RegionJoin:
         return settled.union(self._join_groups(tiled.withColumn("barred", F.expr("barred | mark")), ["region", "tile"]))
 
     def _join_groups(self, members: DataFrame, keys: list[str]) -> DataFrame:
-        groups = members.select(*keys, "doc_id", "copies", "shingles", "barred").groupBy(*keys)
+        groups = members.select(*keys, "doc_id", "copies", "shingles", "barred", "earlier").groupBy(*keys)
         join = partial(_join, self.space)
         return groups.applyInArrow(lambda rows: join(rows), "doc_id long, root long, links long")
 
 
+def _as_new_regions(members: DataFrame) -> DataFrame:
+    unmeasured = ["double('inf') AS parent_load", "doc_id AS `pivot`", "1D AS distance"]
+    return members.selectExpr("region", *_MEMBER, "barred", *unmeasured)
+
+
+def _by_key(members: DataFrame) -> DataFrame:
+    """Replace scattered regions by one for each of their members' keys."""
+    copies = members.selectExpr("*", "posexplode(rarest) AS (place, key)")
+    keyed = {"region": F.xxhash64("region", "key"), "earlier": F.expr("slice(rarest, 1, place)")}
+    return _as_new_regions(copies.withColumns(keyed))
+
+
 def _choose(space: Space, sample: pa.Table) -> pa.Table:
     sample = sample.sort_by("draw")
     chosen = sample.take(space.choose_pivots(Sets.of(sample["shingles"])))
@@ -149,8 +180,11 @@ def _place(space: Space, piece: pa.Table, pivots: pa.Table) -> pa.Table:
 def _join(space: Space, members: pa.Table) -> pa.Table:
     members = members.sort_by("doc_id")
     doc_ids, copies, barred = (members[name].to_numpy() for name in ("doc_id", "copies", "barred"))
-    linked = np.zeros((len(members), len(members)), bool)
-    for first, second in space.links(Sets.of(members["shingles"]), barred[:, None] & barred == 0):
+    wanted, earlier = barred[:, None] & barred == 0, members["earlier"].combine_chunks()
+    if len(keys := earlier.flatten().to_numpy().view(np.uint64)):
+        wanted &= Sets(keys, offsets_of(earlier.value_lengths().to_numpy())).overlaps()[0] == 0
+    linked = np.zeros_like(wanted)
+    for first, second in space.links(Sets.of(members["shingles"]), wanted):
         linked[first, second] = True
     roots = least_reachable(len(members), *np.nonzero(linked))
     return pa.table({"doc_id": doc_ids, "root": doc_ids[roots], "links": (linked | linked.T) @ copies})

@@ -48,7 +48,7 @@ def test_doubling_goes_on_until_nothing_survives(documents):
 
 
 def test_untidy_and_empty_tables(untidy):
-    result = by_id(remove_repeats(untidy))
+    result = by_id(remove_repeats(untidy.selectExpr("*", "now() AS spans", "map(1, array(struct(1))) AS nested")))
     assert {n: (row.n_words, row.n_removed) for n, row in result.items()} == {1: (40, 0), 2: (40, 40), 3: (0, 0)}
     assert {row[name] for row in result.values() for name in ("receiver", "carried", "a.b")} == {"extra"}
     assert remove_repeats(untidy.limit(0)).count() == 0

@@ -18,7 +18,7 @@ DOCUMENTS = Table(
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, ("doc_id",))
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"}, ("item_id",))
 
-# About 16 MB of pairs of ids.
+# Under 100 MB as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
 
 

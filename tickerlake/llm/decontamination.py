@@ -18,7 +18,7 @@ from tickerlake.llm import arrays
 from tickerlake.llm.arrays import HashSet
 from tickerlake.llm.corpus import other_columns, shared, with_fields
 from tickerlake.llm.scratch import stored
-from tickerlake.llm.words import NON_ALPHANUMERIC, SPANS, Words, text_udf, window_hashes
+from tickerlake.llm.words import NON_ALPHANUMERIC, SPANS, Words, spans_of, text_udf, window_hashes
 
 WINDOW = 10
 
@@ -134,7 +134,7 @@ def _scan(benchmark: Broadcast, texts: pa.Array, earlier_spans: pa.Array) -> pa.
     findings = {
         "n_words": words.counts,
         "n_hit": n_hit,
-        "hit_spans": words.spans(hit),
+        "hit_spans": spans_of(np.flatnonzero(hit), words.offsets),
         "new_items": arrays.to_lists(index.item_ids.take(items), np.searchsorted(text, np.arange(len(texts) + 1))),
         "cut_text": pc.if_else(n_hit > 0, words.without(hit), None),
     }

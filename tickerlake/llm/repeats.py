@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerlake.llm import arrays, parcels
 from tickerlake.llm.arrays import Groups
-from tickerlake.llm.corpus import one_per_id, other_columns, part_count
+from tickerlake.llm.corpus import one_per_id, other_columns, part_count, with_fields
 from tickerlake.llm.parcels import BLOCK_BYTES, Inbox
 from tickerlake.llm.scratch import Scratch, stored
-from tickerlake.llm.words import SPANS, Words, window_hashes, window_starts, word_hashes
+from tickerlake.llm.words import SPANS, Words, spans_of, text_udf, window_hashes, window_starts, word_hashes
 from tickerlake.operators.aggregate import summarise
 
 WINDOW = 13
@@ -47,15 +48,14 @@ def remove_repeats(
     count = part_count(docs, block_bytes)
     with Scratch(docs.sparkSession) as scratch:
         *_, (_, last) = _levels(docs, count, min(first_length, window), window, scratch)
-        removed = stored(last.select("receiver", "sender", "places"))
+        removed = stored(parcels.for_rows(_covered_spans, f"doc_id long, spans {SPANS}", last.drop("hashes")))
 
+    wrapped = docs.selectExpr("doc_id", "struct(*) AS doc").join(removed.hint("shuffle_hash"), "doc_id", "left")
+    marked = wrapped.withColumn("removed_spans", F.coalesce("spans", F.array()))
+    cut = with_fields(marked, text_udf(_cut, "n_words long, n_removed long, text string")("doc.text", "removed_spans"))
     added = ["n_words", "n_removed", "removed_spans"]
-    carried = other_columns(docs, ["text", *added])
-    blocks = parcels.in_blocks(docs, count, f"struct({', '.join(carried)}) AS carried")
-    carried_type = blocks.select("carried").schema.toDDL()
-    result = f"{carried_type}, text string, n_words long, n_removed long, removed_spans {SPANS}"
-    columns = (f"carried.{name}" if name in carried else name for name in other_columns(docs, added))
-    return parcels.for_each(_cut, result, blocks, removed).selectExpr(*columns, *added)
+    rewritten = cut.withColumn("doc", F.col("doc").withField("text", F.coalesce("text", "doc.text")))
+    return rewritten.selectExpr(*(f"doc.{name}" for name in other_columns(docs, added)), *added)
 
 
 def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -201,18 +201,17 @@ def _ones(state: Inbox, column: str) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(state.read(column, np.uint8)))
 
 
-def _cut(_: int, block: pa.Table, state: pa.Table) -> pa.Table:
-    block = block.sort_by("doc_id")
-    words = Words.of(block["text"])
-    removed = np.zeros(len(words.starts), bool)
-    removed[_ones(Inbox(state), "places")] = True
+def _covered_spans(_: int, row: pa.Table) -> pa.Table:
+    state = Inbox(row)
+    spans = spans_of(_ones(state, "places"), state.read("offsets", np.int64))
+    documents = pa.table({"doc_id": state.read("doc_ids", np.int64), "spans": spans})
+    return documents.filter(spans.value_lengths().to_numpy() > 0)
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The text is null where nothing is cut, so that it need not be sent back."""
+    words = Words.of(texts)
+    removed = words.marked(spans)
     n_removed = arrays.row_sums(removed, words.offsets)
-    return pa.table(
-        {
-            "carried": block["carried"],
-            "text": pc.if_else(n_removed > 0, words.without(removed), block["text"]),
-            "n_words": words.counts,
-            "n_removed": n_removed,
-            "removed_spans": words.spans(removed),
-        }
-    )
+    rest = pc.if_else(n_removed > 0, words.without(removed), None)
+    return pa.StructArray.from_arrays([words.counts, n_removed, rest], ["n_words", "n_removed", "text"])

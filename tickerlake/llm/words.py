@@ -73,15 +73,6 @@ class Words:
         edges = np.append(np.column_stack([self.starts, self.stops]), len(self.data))
         return arrays.to_binary(self.data, edges).take(2 * chosen)
 
-    def spans(self, marked: np.ndarray) -> pa.Array:
-        """Per text, the runs of marked words as ``SPANS``."""
-        chosen = np.flatnonzero(marked)
-        text = np.searchsorted(self.offsets, chosen, "right") - 1
-        heads = np.flatnonzero(arrays.run_heads(chosen - np.arange(len(chosen)), text))
-        start = chosen[heads] - self.offsets[text[heads]]
-        runs = pa.StructArray.from_arrays([start, start + np.diff(heads, append=len(chosen))], ["start", "stop"])
-        return arrays.to_lists(runs, np.searchsorted(text[heads], np.arange(len(self.offsets))))
-
     def marked(self, spans: pa.Array) -> np.ndarray:
         """Which words lie in the texts' ``SPANS``."""
         runs, first_words = spans.flatten(), np.repeat(self.offsets[:-1], spans.value_lengths().to_numpy())
@@ -103,6 +94,15 @@ class Words:
         return arrays.to_binary(self.data[: len(kept)][kept], offsets).view(pa.string())
 
 
+def spans_of(places: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Per text, the runs among these ascending places of words, as ``SPANS``."""
+    text = np.searchsorted(offsets, places, "right") - 1
+    heads = np.flatnonzero(arrays.run_heads(places - np.arange(len(places)), text))
+    start = places[heads] - offsets[text[heads]]
+    runs = pa.StructArray.from_arrays([start, start + np.diff(heads, append=len(places))], ["start", "stop"])
+    return arrays.to_lists(runs, np.searchsorted(text[heads], np.arange(len(offsets))))
+
+
 def in_pieces(texts: Column, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``size`` bytes each."""
     return arrays.even_slices(_sizes(texts), size)

@@ -116,7 +116,9 @@ def test_a_daily_load_and_history_read_only_the_new_rows(spark, tmp_path, writte
     build.extend_company_history(warehouse, at(50))
     assert load(20)[1:5] == (at(19), 40, 2, 40)
     build.extend_company_history(warehouse, at(50))
-    assert ["GreaterThan(load_timestamp,2024-01-19" in plan for plan in written_plans[:2]] == [True, True]
+    loading, _, extending, _ = written_plans
+    assert all("GreaterThan(load_timestamp,2024-01-19" in plan for plan in (loading, extending))
+    assert "raw_company/00000002" in loading and "raw_company/00000001" not in loading + extending
 
     # As after a stop between storing the history and recording its progress.
     progress = warehouse.stored("audit", f"{build.HISTORY_TABLE}_progress")

@@ -12,7 +12,7 @@ from tickerlake.operators.reshape import union_all
 from tickerlake.plans.warehouse import dimensions, facts, marts, staging
 from tickerlake.plans.warehouse.bars import daily_bars
 from tickerlake.session import checkpointed, in_parallel, small_table
-from tickerlake.sources.catalog import Warehouse
+from tickerlake.sources.catalog import LOAD_COLUMN, Warehouse
 
 LAYERS = ("staging", "core", "marts", "audit")
 HISTORY_TABLE = "company_snapshot_scd2"
@@ -38,14 +38,17 @@ def build_staging(warehouse: Warehouse, run_time: datetime) -> None:
 def extend_company_history(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Apply the profile loads that came after the last one applied, and return the history.
 
-    Progress is recorded after the history is stored. A stop between the two applies loads again, to no effect.
+    Where the raw table has a partition per load, the earlier ones are not even opened. Progress is recorded after
+    the history is stored; a stop between the two applies loads again, to no effect.
     """
     stored, loads = warehouse.stored("core", HISTORY_TABLE), warehouse.read("raw", schemas.COMPANY.name)
-    progress = warehouse.stored("audit", f"{HISTORY_TABLE}_progress", "last_load timestamp_ntz")
+    progress = warehouse.stored("audit", f"{HISTORY_TABLE}_progress", "last_load timestamp_ntz, last_batch string")
+    batch = LOAD_COLUMN if LOAD_COLUMN in loads.columns else "CAST(NULL AS STRING)"
     before = stored.read() if stored.exists() else None
     if before is not None and (applied := progress.read().first()):
         loads = loads.where(f"load_timestamp > {literal(applied.last_load)}")
-    newest = loads.selectExpr("max(load_timestamp)").first()
+        loads = loads.where(f"({batch} <= {literal(applied.last_batch)}) IS NOT TRUE")
+    newest = loads.selectExpr("max(load_timestamp)", f"max({batch})").first()
     history = warehouse.publish_table("core", HISTORY_TABLE, dimensions.company_history(loads, run_time, before))
     if newest[0] is not None:
         progress.replace(small_table(warehouse.spark, [newest], progress.schema))

@@ -9,8 +9,8 @@ from tickerlake.llm import jaccard_join, repeats, vocabulary
 from tickerlake.llm.arrays import Groups
 
 QUESTIONS = {
-    "windows": repeats._Sieve(4, 8, 5).ask,
-    "last windows": repeats._Verdict(13, 13, 5).ask,
+    "windows": repeats._Sieve(4, 8, 5, np.uint32).ask,
+    "last windows": repeats._LastLevel(13, 13, 5, np.uint64).ask,
     "shingles": jaccard_join._Rarity(5, 75, 5).ask,
     "words": lambda block, docs: vocabulary._ask(5, block, docs),
 }

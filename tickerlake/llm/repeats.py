@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm import arrays, parcels
-from tickerlake.llm.arrays import Groups
+from tickerlake.llm.arrays import GOLDEN, Groups
 from tickerlake.llm.corpus import one_per_id, other_columns, part_count, with_fields
 from tickerlake.llm.parcels import BLOCK_BYTES, Inbox
 from tickerlake.llm.scratch import Scratch, stored
@@ -61,8 +61,8 @@ def remove_repeats(
 def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each document that shares ``first_length`` words with another, the longest doubled ``length`` that it does.
 
-    Its longest shared passage is shorter than twice that. This survey uses only the short fingerprints, so about
-    one window in 4,000 is taken for repeated by chance.
+    Its longest shared passage is shorter than twice that. The doubling goes on until no candidate survives, and
+    since every level is reported, all of them compare 64-bit fingerprints.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     with Scratch(docs.sparkSession) as scratch:
@@ -128,6 +128,7 @@ class _Sieve:
     length: int
     longer: int
     buckets: int
+    width: type[np.unsignedinteger]
 
     question = ("fingerprint",)
 
@@ -137,12 +138,13 @@ class _Sieve:
 
     def ask(self, block: int, rows: pa.Table) -> pa.Table:
         _, windows = self.grouped(rows)
-        return parcels.send(block, parcels.bucket_of(windows.keys, self.buckets), fingerprint=windows.keys.astype("u4"))
+        buckets = parcels.bucket_of(windows.keys, self.buckets)
+        return parcels.send(block, buckets, fingerprint=windows.keys.astype(self.width))
 
     def answer(self, bucket: int, asked: pa.Table) -> pa.Table:
         inbox = Inbox(asked)
-        windows = Groups.of(inbox.read("fingerprint", np.uint32).astype(np.uint64) << 32)
-        return parcels.send(bucket, inbox.senders("fingerprint", np.uint32), found=windows.spread(windows.sizes > 1))
+        windows = Groups.of(inbox.read("fingerprint", self.width) * GOLDEN)
+        return parcels.send(bucket, inbox.senders("fingerprint", self.width), found=windows.spread(windows.sizes > 1))
 
     def found_in_block(self, windows: Groups, later: np.ndarray) -> np.ndarray:
         return windows.spread(windows.reduce(later, np.logical_or))
@@ -155,7 +157,7 @@ class _Sieve:
         return candidates.extended(block, found, self.length, self.longer)
 
 
-class _Verdict(_Sieve):
+class _LastLevel(_Sieve):
     """The last level, which finds the candidates that a document with a smaller id has too."""
 
     question = ("fingerprint", "earliest")
@@ -172,7 +174,7 @@ class _Verdict(_Sieve):
 
     def answer(self, bucket: int, asked: pa.Table) -> pa.Table:
         inbox = Inbox(asked)
-        windows, earliest = Groups.of(inbox.read("fingerprint", np.uint64)), inbox.read("earliest", np.int64)
+        windows, earliest = Groups.of(inbox.read("fingerprint", self.width)), inbox.read("earliest", np.int64)
         preceded = earliest > windows.spread(windows.reduce(earliest, np.minimum))
         return parcels.send(bucket, inbox.senders("earliest", np.int64), found=preceded)
 
@@ -187,7 +189,8 @@ def _levels(
     state = parcels.in_blocks(docs, count)
     while True:
         longer = min(2 * length, last or 2 * length)
-        level = (_Verdict if length == last else _Sieve)(length, longer, count)
+        width = np.uint64 if last in (None, length) else np.uint32
+        level = (_LastLevel if length == last else _Sieve)(length, longer, count, width)
         asked = parcels.for_each(level.ask, parcels.schema(*level.question), state)
         answers = parcels.for_each(level.answer, parcels.schema("found"), asked)
         state = scratch.keep(parcels.for_each(level.advance, _STATE, state, answers))

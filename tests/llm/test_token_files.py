@@ -32,6 +32,15 @@ def test_encoder_gives_the_ids_of_the_library(name, texts):
         assert ids[offsets[row] : offsets[row + 1]].tolist() == expected
 
 
+def test_a_length_set_in_the_vocabulary_file_neither_cuts_nor_pads(library_ids, tmp_path):
+    tokenizer, text = Tokenizer.from_file(vocabulary_path()), Prose().text(50)
+    tokenizer.enable_truncation(8)
+    tokenizer.enable_padding(length=8)
+    tokenizer.save(f"{tmp_path}/fixed.json")
+    ids, _ = Encoder(f"{tmp_path}/fixed.json").encode(pa.array([text, "a"]), end_id=2)
+    assert ids.tolist() == [*library_ids(text), 2, *library_ids("a"), 2]
+
+
 def coded_block(size, distinct=50_000):
     ids = (np.random.default_rng(size).zipf(1.3, size) % distinct).astype(np.uint32)
     table = rans.FrequencyTable.from_counts(np.bincount(ids))

@@ -39,6 +39,8 @@ class Encoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tickerlake.functions.casts import day_of
 from tickerlake.functions.sql import quoted
 
+# An as-of join tells these years apart. Earlier and later days are matched as part of the first and the last.
+FIRST_YEAR, LAST_YEAR = 2010, 2035
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: str = "true"
@@ -34,7 +37,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: s
 
     ``versions`` has half-open timestamp ranges ``valid_from`` and ``valid_to`` that do not overlap within a
     key, so no row is lost or multiplied. Versions that cover no such moment are left out before the join,
-    which leaves a key at most one version per day.
+    which leaves a key at most one version per day, and a row meets only the versions of its own year.
     """
     if moment not in ("start", "end"):
         raise ValueError(f"moment must be 'start' or 'end', not {moment!r}")
@@ -42,10 +45,15 @@ def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: s
     def first_day(bound: str) -> str:
         return day_of(bound) if moment == "end" else f"{day_of(f'{bound} - INTERVAL 1 MICROSECOND')} + 1"
 
+    def year_of(a_day: str) -> str:
+        return f"least(greatest(year({a_day}), {FIRST_YEAR}), {LAST_YEAR})"
+
     spans = versions.selectExpr(
         "* EXCEPT (valid_from, valid_to)",
         f"{first_day('valid_from')} AS _from_day",
         f"{first_day('valid_to')} AS _to_day",
     ).where("_from_day < _to_day")
     in_force = f"_from_day <= {quoted(day)} AND {quoted(day)} < _to_day"
-    return join_lookup(rows, spans, keys, "left", in_force).drop("_from_day", "_to_day")
+    by_year = spans.selectExpr("*", f"explode(sequence({year_of('_from_day')}, {year_of('_to_day - 1')})) AS _year")
+    dated = rows.selectExpr("*", f"{year_of(quoted(day))} AS _year")
+    return join_lookup(dated, by_year, [*keys, "_year"], "left", in_force).drop("_from_day", "_to_day", "_year")

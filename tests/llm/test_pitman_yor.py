@@ -6,13 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, Prose, by_id, lowered, numbered, words_of
+from tickerlake.llm import pitman_yor
 from tickerlake.llm.pitman_yor import Settings, score_documents
 from tickerlake.llm.seating import EXACT_CUSTOMERS, Restaurant
+from tickerlake.llm.vocabulary import number_words
 
 SHORT_CHAIN = Settings(burn_in=1, samples=2)
 END = None
 
 
+@pytest.fixture(params=[0, 1 << 40], ids=["narrow", "wide"])
+def numbers_of_either_width(request, monkeypatch):
+    """Leaves gaps between the buckets' word numbers, as if the vocabulary had outgrown 32 bits."""
+
+    def with_gaps(*arguments):
+        corpus = number_words(*arguments)
+        return corpus._replace(numbering=corpus.numbering._replace(stride=corpus.numbering.stride + request.param))
+
+    monkeypatch.setattr(pitman_yor, "number_words", with_gaps)
+
+
 def tables_by_enumeration(restaurant, customers, parent_probability):
     """The distribution of the number of tables, by following every way in which the customers can sit down."""
     seatings = [((1,), 1.0)]
@@ -45,7 +58,7 @@ def test_crowded_dishes_continue_the_exact_ones(weight):
     assert crowded == pytest.approx(exact, rel=0.03)
 
 
-def test_scores_by_hand_where_only_one_seating_exists(documents):
+def test_scores_by_hand_where_only_one_seating_exists(documents, numbers_of_either_width):
     settings = Settings(Restaurant(0.5, 1.0), Restaurant(0.25, 2.0), burn_in=1, samples=1)
     scores = by_id(score_documents(documents({1: "a B", 2: "b", 3: "new"}), F.col("doc_id") == 1, settings))
     unknown = (2 + 0.25 * 3) / 4 / 5
@@ -56,7 +69,7 @@ def test_scores_by_hand_where_only_one_seating_exists(documents):
     assert scores[3].perplexity == pytest.approx((0.75 * unknown * known) ** -0.5)
 
 
-def test_probabilities_of_all_texts_add_up_to_one(documents):
+def test_probabilities_of_all_texts_add_up_to_one(documents, numbers_of_either_width):
     """Over the words "a" and "b", where "b" is unknown, the ratios of short texts' probabilities give all others'."""
     probes = ["", "a", "b", "a a", "a b", "b a", "b b"]
     texts = dict(enumerate(probes + ["a " * (number % 6) for number in range(60)]))

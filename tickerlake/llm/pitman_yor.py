@@ -27,10 +27,7 @@ from tickerlake.llm.corpus import one_per_id, part_count
 from tickerlake.llm.parcels import BLOCK_BYTES, Inbox, for_each, schema
 from tickerlake.llm.scratch import Scratch, stored
 from tickerlake.llm.seating import Restaurant
-from tickerlake.llm.vocabulary import PSEUDO_COUNT, Block, NumberedCorpus, number_words, stride
-
-# Multiplying by ``GOLDEN`` spreads pairs of numbers like a hash, and this undoes it.
-_UNSPREAD = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+from tickerlake.llm.vocabulary import PSEUDO_COUNT, Block, NumberedCorpus, Numbering, number_words
 
 _SCORES = "doc_id long, learnt boolean, n_tokens long, n_known long, log_counts double, score double"
 
@@ -62,7 +59,8 @@ def score_documents(
     with Scratch(docs.sparkSession) as scratch:
         corpus = number_words(parcels.in_blocks(docs, buckets, "learnt"), buckets, scratch)
         model, word_samples, discounted = _sample(corpus, settings, scratch)
-        asked = parcels.for_rows(model.ask_words, schema("word"), corpus.blocks.select("receiver", "sender", "words"))
+        words = corpus.blocks.select("receiver", "sender", "homes", "places")
+        asked = parcels.for_rows(_ask_words, schema("word"), words)
         factors = for_each(model.word_factors, schema("factors"), corpus.vocabulary, word_samples, asked)
         scores = stored(for_each(model.score, _SCORES, corpus.blocks, discounted, factors))
 
@@ -78,10 +76,11 @@ def score_documents(
 
 def _sample(corpus: NumberedCorpus, settings: Settings, scratch: Scratch) -> tuple["_Model", DataFrame, DataFrame]:
     """Run the chain. Returns the kept seatings: the parent's totals, the words' share, and each block's pairs."""
-    model, kept = _Model(settings, corpus.buckets, corpus.distinct_tokens), []
-    counted = parcels.for_rows(model.ask_pairs, schema("pair", "count"), corpus.blocks)
+    model, kept = _Model(settings, corpus.numbering, corpus.distinct_tokens), []
+    counted = parcels.for_rows(model.ask_pairs, schema("context", "dish", "count"), corpus.blocks)
     with Scratch(corpus.blocks.sparkSession) as chain:
-        repeated = chain.keep(for_each(_repeated_pairs, schema("customers", "words", "contexts", "dishes"), counted))
+        pairs = schema("customers", "words", "contexts", "dishes")
+        repeated = chain.keep(for_each(model.repeated_pairs, pairs, counted))
         sweep, offers = _Sweep(model, 0, _ParentTotals(corpus.tokens, corpus.distinct_tokens)), []
         for number in range(settings.burn_in + settings.samples):
             joins = for_each(sweep.seat_pairs, schema("word", "as_context", "as_dish", "tables"), repeated, *offers)
@@ -110,7 +109,7 @@ class _Model:
     """The few numbers that every task needs, and the steps that turn the kept seatings into scores."""
 
     settings: Settings
-    buckets: int
+    numbering: Numbering
     known: int
     parents: tuple[_ParentTotals, ...] = ()
 
@@ -120,23 +119,36 @@ class _Model:
 
     def to_words(self, sender: int, words: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """Parcels to the buckets of these word numbers, in which ``word`` is each one's place."""
-        buckets, places = np.divmod(words, np.uint32(stride(self.buckets)))
-        return parcels.send(sender, buckets, word=places, **columns)
+        homes, places = self.numbering.homes_and_places(words)
+        return parcels.send(sender, homes, word=places, **columns)
 
     def ask_pairs(self, sender: int, row: pa.Table) -> pa.Table:
         block = Block.of(Inbox(row))
         pairs = _pairs(block)
         counts = pairs.reduce(np.repeat(block.learnt, np.diff(block.offsets))).astype(np.uint32)
-        buckets = parcels.bucket_of(pairs.keys, self.buckets)
-        return parcels.send(sender, buckets, pair=pairs.keys * _UNSPREAD, count=counts)
+        buckets = parcels.bucket_of(pairs.keys, self.numbering.buckets)
+        numbers, first = self.numbering.numbers(block.homes, block.places)[block.tokens], pairs.first_rows
+        return parcels.send(sender, buckets, context=numbers[first - 1], dish=numbers[first], count=counts)
+
+    def counted_pairs(self, asked: Inbox) -> tuple[Groups, np.ndarray]:
+        """A bucket's pairs and their customers. They are told apart by another hash than the one that led here."""
+        contexts, dishes = (asked.read(role, self.numbering.width) for role in ("context", "dish"))
+        pairs = Groups.of(arrays.mixed(contexts + GOLDEN) + dishes * GOLDEN)
+        return pairs, pairs.reduce(asked.read("count", np.uint32).astype(np.int64))
 
-    def ask_words(self, sender: int, row: pa.Table) -> pa.Table:
-        return self.to_words(sender, Inbox(row).read("words", np.uint32))
+    def repeated_pairs(self, bucket: int, asked: pa.Table) -> pa.Table:
+        inbox = Inbox(asked)
+        pairs, customers = self.counted_pairs(inbox)
+        first = pairs.first_rows[customers > 1]
+        repeated = [inbox.read(role, self.numbering.width)[first] for role in ("context", "dish")]
+        words, places = np.unique(repeated, return_inverse=True)
+        contexts, dishes = places.astype(np.int32).reshape(2, -1)
+        return parcels.hold(bucket, customers=customers[customers > 1], words=words, contexts=contexts, dishes=dishes)
 
     def discounted_counts(self, bucket: int, asked: pa.Table, samples: pa.Table) -> pa.Table:
         """Each pair's customers less the discount on its mean number of tables."""
         inbox = Inbox(asked)
-        pairs, customers = _counted_pairs(inbox)
+        pairs, customers = self.counted_pairs(inbox)
         tables = np.minimum(customers, 1.0)
         tables[customers > 1] = Inbox(samples).read("tables", np.int64).reshape(len(self.parents), -1).mean(axis=0)
         discounted = (customers - self.settings.contexts.discount * tables).astype(np.float32)
@@ -186,7 +198,7 @@ class _Sweep:
     def seat_pairs(self, bucket: int, repeated: pa.Table, offers: pa.Table | None = None) -> pa.Table:
         """Reseat a bucket's pairs given the words' last offers. The chain starts from the typical power law."""
         own, restaurant = Inbox(repeated), self.model.settings.contexts
-        customers, words = own.read("customers", np.int64), own.read("words", np.uint32)
+        customers, words = own.read("customers", np.int64), own.read("words", self.model.numbering.width)
         contexts, dishes = own.read("contexts", np.int32), own.read("dishes", np.int32)
         if offers is None:
             tables = np.rint(customers**restaurant.discount).astype(np.int64)
@@ -224,19 +236,10 @@ class _Sweep:
 
 
 def _pairs(block: Block) -> Groups:
-    numbers = block.words.astype(np.uint64)[block.tokens]
-    return Groups.of((np.roll(numbers, 1) << 32 | numbers) * GOLDEN)
-
-
-def _counted_pairs(asked: Inbox) -> tuple[Groups, np.ndarray]:
-    pairs = Groups.of(arrays.mixed(asked.read("pair", np.uint64)))
-    return pairs, pairs.reduce(asked.read("count", np.uint32).astype(np.int64))
+    hashes = arrays.mixed(block.homes.astype(np.uint64) << 32 | block.places)[block.tokens]
+    return Groups.of(np.roll(hashes, 1) * GOLDEN + hashes)
 
 
-def _repeated_pairs(bucket: int, asked: pa.Table) -> pa.Table:
-    inbox = Inbox(asked)
-    pairs, customers = _counted_pairs(inbox)
-    repeated = inbox.read("pair", np.uint64)[pairs.first_rows[customers > 1]]
-    words, places = np.unique(np.stack([repeated >> 32, repeated]).astype(np.uint32), return_inverse=True)
-    contexts, dishes = places.astype(np.int32).reshape(2, -1)
-    return parcels.hold(bucket, customers=customers[customers > 1], words=words, contexts=contexts, dishes=dishes)
+def _ask_words(block: int, row: pa.Table) -> pa.Table:
+    own = Inbox(row)
+    return parcels.send(block, own.read("homes", np.int32), word=own.read("places", np.uint32))

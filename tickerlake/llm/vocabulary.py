@@ -1,7 +1,7 @@
 """Numbering and counting the words of a corpus, with the vocabulary spread over buckets like everything else.
 
-A token is a lower-cased word or the end of a text. A word's number is its bucket times :func:`stride`, plus its
-place in the bucket, so numbers ascend with the buckets and fit in 32 bits.
+A token is a lower-cased word or the end of a text. A word is known by its *home*, the bucket of its hash, and by its
+place there.
 """
 
 from functools import partial
@@ -21,7 +21,26 @@ from tickerlake.llm.words import word_hashes
 PSEUDO_COUNT = 0.1
 
 _END = GOLDEN
-_BLOCK = ("doc_ids", "learnt", "offsets", "n_known", "log_counts", "words", "tokens")
+_BLOCK = ("doc_ids", "learnt", "offsets", "n_known", "log_counts", "homes", "places", "tokens")
+
+
+class Numbering(NamedTuple):
+    """A word's number is its home times ``stride``, the size of the fullest bucket, plus its place."""
+
+    buckets: int
+    stride: int
+
+    @property
+    def width(self) -> type[np.unsignedinteger]:
+        """Numbers are shuffled in 32 bits while they fit, and in 64 beyond."""
+        return np.uint32 if self.buckets * self.stride < 1 << 32 else np.uint64
+
+    def numbers(self, homes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return homes.astype(self.width) * self.width(self.stride) + places
+
+    def homes_and_places(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        homes, places = np.divmod(numbers, self.width(self.stride))
+        return homes, places.astype(np.uint32)
 
 
 class NumberedCorpus(NamedTuple):
@@ -29,24 +48,26 @@ class NumberedCorpus(NamedTuple):
 
     blocks: DataFrame
     vocabulary: DataFrame
-    buckets: int
+    numbering: Numbering
     tokens: int
     distinct_tokens: int
 
 
 class Block(NamedTuple):
-    """Documents as ``tokens``, which point into the ascending numbers of the block's ``words``."""
+    """Documents as ``tokens``, which point into the ascending ``homes`` and the ``places`` of the block's words."""
 
     learnt: np.ndarray
     offsets: np.ndarray
-    words: np.ndarray
+    homes: np.ndarray
+    places: np.ndarray
     tokens: np.ndarray
 
     @classmethod
     def of(cls, row: Inbox) -> "Block":
         offsets = row.read("offsets", np.int64)
         tokens = np.frombuffer(pa.decompress(row.read("tokens", np.uint8), 4 * offsets[-1], "zstd"), np.uint32)
-        return cls(row.read("learnt", bool), offsets, row.read("words", np.uint32), tokens.astype(np.int64))
+        homes, places = row.read("homes", np.int32), row.read("places", np.uint32)
+        return cls(row.read("learnt", bool), offsets, homes, places, tokens.astype(np.int64))
 
     @property
     def contexts(self) -> np.ndarray:
@@ -54,20 +75,16 @@ class Block(NamedTuple):
         return np.roll(self.tokens, 1)
 
 
-def stride(buckets: int) -> int:
-    """How many numbers each bucket can give out."""
-    return ((1 << 32) - 1) // buckets
-
-
 def number_words(blocks: DataFrame, buckets: int, scratch: Scratch) -> NumberedCorpus:
     """Number the words of all documents, and count them in those where ``learnt`` is true."""
     asked = parcels.for_each(partial(_ask, buckets), parcels.schema("word", "count"), blocks)
-    answers = parcels.for_each(partial(_number, buckets), parcels.schema("number", "count", "counts"), asked)
-    result = f"{parcels.schema(*_BLOCK, 'counts')}, documents long, total long, known long"
+    answers = parcels.for_each(_place, parcels.schema("place", "count", "counts"), asked)
+    result = f"{parcels.schema(*_BLOCK, 'counts')}, documents long, total long, known long, words long"
     rows = scratch.keep(parcels.for_each(_encode, result, blocks, answers))
-    totals = rows.selectExpr("coalesce(sum(total), 0)", "coalesce(sum(known), 0)").first()
+    stride, *totals = rows.selectExpr("max(words)", "coalesce(sum(total), 0)", "coalesce(sum(known), 0)").first()
     encoded = rows.where("documents > 0").select("receiver", "sender", *_BLOCK)
-    return NumberedCorpus(encoded, rows.select("receiver", "sender", "counts"), buckets, *totals)
+    vocabulary = rows.select("receiver", "sender", "counts")
+    return NumberedCorpus(encoded, vocabulary, Numbering(buckets, stride or 1), *totals)
 
 
 def _tokens(docs: pa.Table) -> tuple[Groups, np.ndarray]:
@@ -81,15 +98,13 @@ def _ask(buckets: int, block: int, docs: pa.Table) -> pa.Table:
     return parcels.send(block, parcels.bucket_of(words.keys, buckets), word=words.keys, count=counts)
 
 
-def _number(buckets: int, bucket: int, asked: pa.Table) -> pa.Table:
+def _place(bucket: int, asked: pa.Table) -> pa.Table:
     """Reply to the blocks, and leave the bucket's counts with the block of the same number for storing."""
     inbox = Inbox(asked)
     words = Groups.of(inbox.read("word", np.uint64) * GOLDEN)
-    if len(words.keys) > stride(buckets):
-        raise OverflowError("the corpus has more distinct words than 32 bits can number")
     counts = words.reduce(inbox.read("count", np.uint32).astype(np.int64))
-    numbers = (words.labels() + bucket * stride(buckets)).astype(np.uint32)
-    replies = parcels.send(bucket, inbox.senders("count", np.uint32), number=numbers, count=words.spread(counts))
+    places = words.labels().astype(np.uint32)
+    replies = parcels.send(bucket, inbox.senders("count", np.uint32), place=places, count=words.spread(counts))
     return parcels.together(replies, parcels.hold(bucket, counts=counts))
 
 
@@ -103,9 +118,11 @@ def _encode(block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
         offsets=offsets,
         n_known=arrays.row_sums((counts > 0)[tokens], offsets),
         log_counts=arrays.row_sums(np.log10(counts + PSEUDO_COUNT)[tokens], offsets),
-        words=inbox.read("number", np.uint32),
+        homes=inbox.senders("place", np.uint32),
+        places=inbox.read("place", np.uint32),
         tokens=np.frombuffer(pa.compress(tokens.astype(np.uint32), "zstd"), np.uint8),
         counts=own_counts,
     )
-    totals = {"documents": len(docs), "total": own_counts.sum(), "known": np.count_nonzero(own_counts)}
+    known = np.count_nonzero(own_counts)
+    totals = {"documents": len(docs), "total": own_counts.sum(), "known": known, "words": len(own_counts)}
     return pa.table({name: row[name] for name in row.column_names} | {name: [n] for name, n in totals.items()})

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.sql import quoted
@@ -22,12 +22,14 @@ from tickerlake.llm import arrays
 from tickerlake.llm.corpus import shared
 from tickerlake.llm.scratch import Scratch
 from tickerlake.llm.text_features import STRUCTURE, WORD_ENTRY, WORD_SLOTS, text_features
-from tickerlake.llm.training import labelled_sample, sigmoid
+from tickerlake.llm.training import labelled_sample, read_model, sigmoid, write_model
 from tickerlake.llm.words import text_udf
 
 # Standardised inputs are cut off at this many deviations, so that no freak value decides a score alone.
 MAX_DEVIATIONS = 6
 
+_MODEL_KIND = "quality model"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -60,6 +62,16 @@ class Machine:
     deviations: np.ndarray
     parameters: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Machine":
+        """The model that :meth:`save` stored."""
+        parts = read_model(spark, path, _MODEL_KIND)
+        return cls(tuple(parts["metadata"].tolist()), parts["means"], parts["deviations"], parts["parameters"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later crawls are scored on the same scale."""
+        write_model(spark, path, _MODEL_KIND, **vars(self))
+
     def features(self, words: np.ndarray, offsets: np.ndarray, dense: np.ndarray) -> Features:
         scaled = np.clip((dense - self.means) / self.deviations, -MAX_DEVIATIONS, MAX_DEVIATIONS)
         scaled = np.column_stack([scaled, np.ones(len(dense))])

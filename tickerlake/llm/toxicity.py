@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.sql import quoted, rows_of
@@ -22,7 +22,7 @@ from tickerlake.llm.arrays import Groups, HashSet
 from tickerlake.llm.corpus import with_fields
 from tickerlake.llm.logistic import SparseRows, fit_logistic
 from tickerlake.llm.scratch import Scratch
-from tickerlake.llm.training import labelled_sample, sigmoid
+from tickerlake.llm.training import labelled_sample, read_model, sigmoid, write_model
 from tickerlake.llm.words import NON_ALPHANUMERIC, SHINGLE_WORDS, Words, in_pieces, shingles, text_udf
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.dedupe import first_per_key
@@ -47,6 +47,8 @@ MIN_EVIDENCE = 10.83
 # slightly more abuse than others pass the test above.
 MIN_LIFT = 3
 
+_MODEL_KIND = "toxicity chain"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -66,6 +68,18 @@ class Chain:
     terms: HashSet
     links: tuple[np.ndarray, ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Chain":
+        """The chain that :meth:`save` stored."""
+        parts = read_model(spark, path, _MODEL_KIND)
+        categories = tuple(parts["categories"].tolist())
+        return cls(categories, HashSet(parts["terms"]), tuple(parts[f"link_{k}"] for k in range(len(categories))))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the chain in a new folder, so that later crawls are judged by the same model."""
+        links = {f"link_{k}": weights for k, weights in enumerate(self.links)}
+        write_model(spark, path, _MODEL_KIND, categories=self.categories, terms=self.terms.keys, **links)
+
     def probabilities(self, rates: SparseRows) -> Iterator[np.ndarray]:
         for weights in self.links:
             probability = sigmoid(rates.scores(weights))

@@ -1,12 +1,19 @@
-"""What the classifiers share: a bounded sample of labelled documents, and the logistic function."""
+"""What the classifiers share: a bounded sample of labelled documents, model files, and the logistic function."""
+
+from io import BytesIO
 
 import numpy as np
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.sql import quoted
 from tickerlake.llm.corpus import one_per_id
+from tickerlake.llm.scratch import write_table
 from tickerlake.operators.aggregate import summarise
+from tickerlake.session import small_table
+
+_MODEL = "kind string, npz binary"
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, names: list[str], max_rows: int) -> DataFrame:
@@ -21,6 +28,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: list[str], max_ro
     return wrapped.join(F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id")
 
 
+def write_model(spark: SparkSession, path: str, kind: str, **parts: ArrayLike) -> None:
+    """Store a model's arrays as one Parquet row in the new folder ``path``, on any file system that Spark reaches."""
+    archive = BytesIO()
+    np.savez(archive, **parts)
+    write_table(small_table(spark, [(kind, archive.getvalue())], _MODEL), path)
+
+
+def read_model(spark: SparkSession, path: str, kind: str) -> dict[str, np.ndarray]:
+    """The arrays of a stored model. Nothing is unpickled, so a model file cannot run code."""
+    row = spark.read.schema(_MODEL).parquet(path).first()
+    if row is None or row.kind != kind:
+        raise ValueError(f"{path} does not hold a {kind}")
+    return dict(np.load(BytesIO(row.npz), allow_pickle=False))
+
+
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * scores)

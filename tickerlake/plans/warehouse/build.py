@@ -67,7 +67,7 @@ def build_facts(warehouse: Warehouse, run_time: datetime) -> None:
     companies, tables = warehouse.read("core", "dim_company"), {}
     for fact in facts.FACTS:
         staged = fact.view.apply(warehouse.read("raw", fact.view.source.name), run_time)
-        tables[fact.name] = fact.build(staged, companies)
+        tables[fact.name] = fact.for_storage(staged, companies)
     _publish_all(warehouse, "core", tables)
 
 

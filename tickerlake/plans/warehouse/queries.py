@@ -25,7 +25,7 @@ def _companies(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 def _fact(spark: SparkSession, data_dir: str, fact: facts.Fact, run_time: datetime) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     build.attach_raw(warehouse, data_dir, [fact.view.source])
-    rows = fact.build(fact.view.publish(warehouse, run_time), _companies(spark, data_dir))
+    rows = fact.for_storage(fact.view.publish(warehouse, run_time), _companies(spark, data_dir))
     return warehouse.publish_table("core", fact.name, rows)
 
 

@@ -80,6 +80,17 @@ def test_the_fact_join_splits_a_hot_symbol(spark, data_dir, skewed_prices):
     assert "SortMergeJoin(skew=true)" in plan
 
 
+def test_a_reader_of_one_month_skips_most_of_the_stored_fact(spark, data_dir, skewed_prices, configure):
+    # Small pages give these small files as many as large files have.
+    configure({"parquet.page.row.count.limit": "200"})
+    companies = dimensions.dim_company(dimensions.company_history(COMPANY.read(spark, data_dir), at(1)))
+    rows = facts.STOCK_PRICE.for_storage(staging.STOCK_PRICE.apply(skewed_prices), companies)
+    march = Warehouse.scratch(spark).publish_table("core", "fact", rows).where("date_key BETWEEN 20240301 AND 20240331")
+    assert len(march.toArrow()) == skewed_prices.where("year(date) = 2024 AND month(date) = 3").count()
+    scan = march._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() < skewed_prices.count() / 5
+
+
 def test_the_orphan_check_splits_a_hot_symbol(spark, data_dir, skewed_prices):
     unknown = orphans(skewed_prices, "symbol", COMPANY.read(spark, data_dir), "symbol")
     assert "SortMergeJoin(skew=true)" in plan_of(unknown, run=True)
@@ -103,6 +114,13 @@ def test_the_quality_report_scans_the_prices_once(spark, smallest_data_dir, writ
     assert "".join(written_plans).count("raw_prices.parquet") == 1
 
 
+def test_a_daily_batch_is_written_once(spark, tmp_path, written_plans):
+    lake, batch = Lake(spark, tmp_path), raw(spark, PRICES, "symbol date", ("A", at(2)))
+    assert_same_rows(lake.merge(PRICES, batch, only_new_keys=True), batch)
+    assert_same_rows(lake.read(PRICES), batch)
+    assert len(written_plans) == 1
+
+
 def test_a_daily_load_and_history_read_only_the_new_rows(spark, tmp_path, written_plans):
     lake, warehouse = Lake(spark, tmp_path), Warehouse.scratch(spark)
 

@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one at ``path``."""
+    filesystem, location = _locate(spark, path)
+    filesystem.createNewFile(location)
+
+
 def remove_on_exit(spark: SparkSession, path: str) -> None:
     """Remove a temporary folder that this run has just made, once the application ends."""
     filesystem, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """Parquet tables that a stopped job cannot damage.
 
 Spark cannot overwrite a folder that it is reading, and an overwrite that stops half way loses the old rows.
-So every write goes to a new numbered folder, which counts only once Spark has marked it ``_SUCCESS``::
+So every write goes to a new numbered folder, which counts only once it is marked ``_SUCCESS``::
 
     prices/00000001-full/      superseded
     prices/00000002-full/      the table is the newest complete full folder ...
@@ -77,11 +77,11 @@ class VersionedFolder:
                 raise OSError(f"{self.path} is not a stored table: it holds {name!r}")
         return names
 
-    def _write(self, writer: DataFrameWriter, kind: str, file_format: str = "parquet") -> str:
+    def _write(self, writer: DataFrameWriter, kind: str, file_format: str = "parquet", mark: bool = True) -> str:
         names = self._version_names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
         folder = f"{self.path}/{number:08d}-{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, file_format)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark).save(folder, file_format)
         return folder
 
 
@@ -140,6 +140,14 @@ class StoredTable(_ParquetTable):
         folder = self._write(rows.write, "append")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def append_if_any(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but a write that turns out empty stays unmarked and never becomes part of the table."""
+        folder = self._write(rows.write, "append", mark=False)
+        added = self.spark.read.schema(rows.schema).parquet(folder)
+        if not added.isEmpty():
+            filesystem.touch(self.spark, f"{folder}/_SUCCESS")
+        return added
+
     def writes(self) -> Iterator[DataFrame]:
         """The rows of each write that still counts, newest first."""
         return (self._read([folder]) for folder in reversed(self.versions()))

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import at, raw
+from tests.builders import at, raw, rows_of
 from tests.comparison import assert_same_rows
 from tickerlake.operators.checks import orphans
+from tickerlake.operators.joins import join_as_of
 from tickerlake.plans.forecast import queries as forecast
 from tickerlake.plans.ingest.lake import Lake
 from tickerlake.plans.ingest.raw_load import load_table
@@ -144,3 +145,12 @@ def test_a_daily_load_and_history_read_only_the_new_rows(spark, tmp_path, writte
     load(21, 24)
     rebuilt = dimensions.company_history(warehouse.read("raw", COMPANY.name), at(50))
     assert_same_rows(build.extend_company_history(warehouse, at(50)), rebuilt)
+
+
+def test_versions_that_are_repeated_for_each_year_are_not_broadcast(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    version = ("A", 1, dimensions.BEGINNING_OF_TIME, dimensions.END_OF_TIME)
+    versions = table("symbol string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz", version)
+    joined = join_as_of(table("symbol string, day date", ("A", at(1).date())), versions, ["symbol"], "day", "end")
+    assert "Broadcast" not in plan_of(joined, run=True)
+    assert rows_of(joined) == [("A", at(1).date(), 1)]

@@ -17,6 +17,7 @@ from tickerlake.plans.research.inputs import feature_rows
 from tickerlake.plans.warehouse import build, dimensions, facts, staging
 from tickerlake.plans.warehouse.queries import core_quality_report
 from tickerlake.schemas import COMPANY, PRICES
+from tickerlake.session import materialised
 from tickerlake.sources.catalog import Warehouse
 
 
@@ -154,3 +155,12 @@ def test_versions_that_are_repeated_for_each_year_are_not_broadcast(table, confi
     joined = join_as_of(table("symbol string, day date", ("A", at(1).date())), versions, ["symbol"], "day", "end")
     assert "Broadcast" not in plan_of(joined, run=True)
     assert rows_of(joined) == [("A", at(1).date(), 1)]
+
+
+@pytest.mark.parametrize("fact", facts.FACTS, ids=lambda fact: fact.name)
+def test_no_fact_broadcasts_the_company_versions(spark, configure, fact):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    companies = dimensions.dim_company(dimensions.company_history(raw(spark, COMPANY, "symbol", ("A",)), at(1)))
+    source = materialised(raw(spark, fact.view.source, "symbol", ("A",)))
+    plan = plan_of(fact.build(fact.view.apply(source), companies))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

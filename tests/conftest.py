@@ -61,3 +61,20 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps small data in many partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs an action and tells how many bytes it shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measure(action):
+        before = total()
+        action()
+        return total() - before
+
+    return measure

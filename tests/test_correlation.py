@@ -127,3 +127,15 @@ def test_tiles_between_unlike_clusters_are_skipped_and_nothing_is_lost(spark, mo
     ]
     # Of 36 tiles, groups need each cluster's own, and peers also those of the four pairs of opposites.
     assert tiles == [8, 12]
+
+
+@pytest.fixture(scope="module")
+def unrelated(spark):
+    """Long series of noise, between which no tile can be skipped, and their size in bytes."""
+    noise = np.random.default_rng(2).normal(size=(120, 2000))
+    return as_series(spark, {f"n{i}": values for i, values in enumerate(noise)}), noise.nbytes
+
+
+def test_peers_shuffle_a_series_once_however_many_tiles_it_is_in(unrelated, shuffled_bytes):
+    series, size = unrelated
+    assert shuffled_bytes(lambda: correlation.extreme_peers(series, 5, block_size=12).toArrow()) < 3 * size

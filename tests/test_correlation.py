@@ -139,3 +139,8 @@ def unrelated(spark):
 def test_peers_shuffle_a_series_once_however_many_tiles_it_is_in(unrelated, shuffled_bytes):
     series, size = unrelated
     assert shuffled_bytes(lambda: correlation.extreme_peers(series, 5, block_size=12).toArrow()) < 3 * size
+
+
+def test_groups_shuffle_a_series_once_however_many_tiles_it_is_in(unrelated, shuffled_bytes):
+    series, size = unrelated
+    assert shuffled_bytes(lambda: correlation.correlated_groups(series, 0.8, block_size=12).toArrow()) < 3 * size

@@ -144,3 +144,8 @@ def test_peers_shuffle_a_series_once_however_many_tiles_it_is_in(unrelated, shuf
 def test_groups_shuffle_a_series_once_however_many_tiles_it_is_in(unrelated, shuffled_bytes):
     series, size = unrelated
     assert shuffled_bytes(lambda: correlation.correlated_groups(series, 0.8, block_size=12).toArrow()) < 3 * size
+
+
+def test_the_matrix_shuffles_a_series_once_however_many_tiles_it_is_in(unrelated, shuffled_bytes):
+    series, size = unrelated
+    assert shuffled_bytes(lambda: correlation.all_correlations(series, block_size=12).toArrow()) < 1.5 * size

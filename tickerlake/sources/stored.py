@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickerlake.functions.sql import literal, quoted
 from tickerlake.operators.dedupe import first_per_key
+from tickerlake.operators.partitioning import in_bounded_tasks
 from tickerlake.session import small_table
 from tickerlake.sources import filesystem
 
@@ -188,7 +189,10 @@ class RevisedTable(_ParquetTable):
             if len(listed) <= _MAX_LISTED_KEYS:
                 rows = rows.where(f"{quoted(leading)} IN ({', '.join(listed) or 'NULL'})")
             else:
-                rows = rows.join(wanted, leading, "semi")
+                row_count = revisions.count()
+                rows, wanted = (in_bounded_tasks(side, [leading], row_count) for side in (rows, wanted))
+                # Not a semi join: Spark may move that before the partitioning, at the cost of another shuffle.
+                rows = rows.join(wanted, leading)
         return first_per_key(rows, self.key, self.precedence).select(revisions.columns)
 
     def _rewrite(self) -> None:

@@ -149,3 +149,21 @@ def test_groups_shuffle_a_series_once_however_many_tiles_it_is_in(unrelated, shu
 def test_the_matrix_shuffles_a_series_once_however_many_tiles_it_is_in(unrelated, shuffled_bytes):
     series, size = unrelated
     assert shuffled_bytes(lambda: correlation.all_correlations(series, block_size=12).toArrow()) < 1.5 * size
+
+
+def test_hashing_does_not_send_whole_series_to_every_band(unrelated, shuffled_bytes):
+    series, size = unrelated
+    assert shuffled_bytes(lambda: correlation.highly_correlated(series, 0.9, block_size=24).toArrow()) < 3 * size
+
+
+def test_sketches_lose_no_pair_that_barely_reaches_the_threshold(spark):
+    """One spike per series makes its sketch coarse: the small moves, which decide the pair, round to zero."""
+    dice, vectors = np.random.default_rng(3), {}
+    for i in range(10):
+        a = dice.uniform(-0.003, 0.003, 4000)
+        b = a.copy()
+        a[2 * i], b[2 * i : 2 * i + 2] = 1, (1, 0.486 + 0.0002 * i)
+        vectors |= {f"a{i}": a, f"b{i}": b}
+    truth = sorted(pair for pair, value in true_correlations(vectors).items() if pair[0] < pair[1] and value >= 0.9)
+    assert 0 < len(truth) < 10
+    assert rows_of(correlation.highly_correlated(as_series(spark, vectors), 0.9), "id_a", "id_b") == truth

@@ -1,3 +1,4 @@
+import gzip
 import math
 from datetime import datetime
 from pathlib import Path
@@ -237,3 +238,14 @@ def test_database_replaces_appends_and_reads_in_slices(spark, table):
     assert rows_of(rows) == [(None, "", None), (1, " é ", 0.1), (3, "z", 2.0), (5, None, None)]
     with pytest.raises(ValueError):
         database.write(rows, "t", "merge")
+
+
+def test_an_export_is_plain_csv_in_half_the_space(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("'é' AS s", "sqrt(id) AS x")
+    export = text.CsvExport(spark, tmp_path)
+    export.replace(rows)
+    [file] = tmp_path.glob("*/part-*")
+    content = gzip.decompress(file.read_bytes())
+    assert content.decode().startswith("s,x\né,0.0\né,1.0\né,1.4142135623730951\n")
+    assert file.stat().st_size < len(content) / 2
+    assert rows_of(export.read("s string, x double")) == rows_of(rows)

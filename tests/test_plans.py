@@ -15,6 +15,7 @@ from tickerlake.plans.ingest.raw_load import load_table
 from tickerlake.plans.research import queries as research
 from tickerlake.plans.research.inputs import feature_rows
 from tickerlake.plans.warehouse import build, dimensions, facts, staging
+from tickerlake.plans.warehouse.bars import daily_bars
 from tickerlake.plans.warehouse.queries import core_quality_report
 from tickerlake.schemas import COMPANY, PRICES
 from tickerlake.session import materialised
@@ -164,3 +165,8 @@ def test_no_fact_broadcasts_the_company_versions(spark, configure, fact):
     source = materialised(raw(spark, fact.view.source, "symbol", ("A",)))
     plan = plan_of(fact.build(fact.view.apply(source), companies))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_prices_are_rounded_before_they_are_shuffled(skewed_prices):
+    after_the_shuffle, _, before_it = plan_of(daily_bars(skewed_prices)).partition("Exchange")
+    assert "rint(" in before_it and "rint(" not in after_the_shuffle

@@ -17,17 +17,20 @@ from tickerlake.schemas import BAR_KEY, PRICE_COLUMNS
 def daily_bars(raw_prices: DataFrame) -> DataFrame:
     """The last delivered bar of each staged symbol and calendar day, typed as in the price fact.
 
-    Ties go by the raw time and spelling, which the fact no longer has; hence the raw input.
+    Ties go by the raw time and spelling, which the fact no longer has; hence the raw input. Prices are rounded
+    and the time is cut from its day before the shuffle, since small whole numbers compress far better.
     """
     delivered = raw_prices.selectExpr(
         f"{STAGED_SYMBOL} AS symbol",
         f"{day_of('date')} AS date",
-        "* EXCEPT (symbol, date)",
-        "date AS raw_date",
+        *(f"{fixed_point(price)} AS {price}" for price in PRICE_COLUMNS),
+        "volume",
+        "load_timestamp",
+        f"date - CAST({day_of('date')} AS TIMESTAMP_NTZ) AS time_of_day",
         "symbol AS raw_symbol",
     ).where(MARKET_CALENDAR.contains("date"))
-    latest = first_per_key(delivered, BAR_KEY, "load_timestamp DESC, raw_date DESC, raw_symbol DESC")
-    return latest.selectExpr(*BAR_KEY, *(f"{fixed_point(price)} AS {price}" for price in PRICE_COLUMNS), "volume")
+    latest = first_per_key(delivered, BAR_KEY, "load_timestamp DESC, time_of_day DESC, raw_symbol DESC")
+    return latest.selectExpr(*BAR_KEY, *PRICE_COLUMNS, "volume")
 
 
 def price_history(raw_prices: DataFrame, companies: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tickerlake.definitions import definition
 from tickerlake.plans.forecast import datasets, evaluation, jobs, linear, queries
 from tickerlake.plans.forecast.packed import Series, pack
 from tickerlake.plans.forecast.training import Epoch, stop_early
-from tickerlake.plans.research.features import MODEL_FEATURES, feature_table, model_features
+from tickerlake.plans.research.features import MODEL_FEATURES, export_features, feature_table, model_features
 from tickerlake.session import checkpointed
 from tickerlake.sources.stored import StoredTable
 
@@ -183,3 +183,11 @@ def test_loss_curve_of_the_market(spark, data_dir, market):
     assert [row.epoch for row in curve] == list(range(1, min(best.epoch + 15, 100) + 1))
     assert (best.train_count, best.validation_count) == (len(train), len(validation))
     assert best.validation_loss <= ((validation - train.mean()) ** 2).mean() / 5
+
+
+def test_a_compressed_feature_file_gives_the_forecasts_of_its_rows(spark, waves, tmp_path):
+    export_features(waves, str(tmp_path / "file"))
+    assert {file.suffix for file in tmp_path.glob("file/*/part-*")} == {".gz"}
+    from_file = jobs.forecast_from_file(spark, str(tmp_path / "file"), str(tmp_path / "from file"))
+    from_rows = jobs.train_pooled_model(waves, str(tmp_path / "from rows"))
+    assert rows_of(from_file) == [(*row[:-1], pytest.approx(row[-1])) for row in rows_of(from_rows)]

@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.builders import values_of
+from tests.builders import at, raw, values_of
+from tests.comparison import assert_same_rows
 from tickerlake.operators import partitioning
-from tickerlake.schemas import PRICE_COLUMNS
+from tickerlake.plans.warehouse import dimensions, facts, staging
+from tickerlake.schemas import COMPANY, PRICE_COLUMNS
 from tickerlake.session import materialised
 from tickerlake.streaming.prices import LatestIndicators
 
@@ -46,3 +48,12 @@ def test_a_large_batch_of_bars_is_summarised_in_bounded_tasks(spark, bars, symbo
     assert values_of(state.read(), "bar_count") == [DAYS] * symbols
     january = spark.read.parquet(*state.months.versions()).where("month = 202401")
     assert largest(january, "input_file_name()") <= 25
+
+
+def test_no_task_sorts_all_the_facts_of_a_heavily_reloaded_symbol(spark, bars, many_partitions):
+    profiles = raw(spark, COMPANY, "symbol ceo load_timestamp", ("HOT", "first", at(1)), ("HOT", "second", at(40)))
+    companies = dimensions.dim_company(dimensions.company_history(profiles, at(50)))
+    staged = staging.STOCK_PRICE.apply(bars.selectExpr("if(volume < 9, symbol, 'HOT') AS symbol", "* EXCEPT (symbol)"))
+    stored = facts.STOCK_PRICE.for_storage(staged, companies)
+    assert largest(stored) < bars.count() / 2
+    assert_same_rows(stored, facts.STOCK_PRICE.build(staged, companies))

@@ -5,12 +5,17 @@ import pytest
 from tests.builders import at, raw, values_of
 from tests.comparison import assert_same_rows
 from tickerlake.operators import partitioning
+from tickerlake.plans.forecast import jobs
+from tickerlake.plans.research import features
 from tickerlake.plans.warehouse import dimensions, facts, staging
+from tickerlake.plans.warehouse.bars import price_history
 from tickerlake.schemas import COMPANY, PRICE_COLUMNS
 from tickerlake.session import materialised
+from tickerlake.sources.stored import StoredTable
 from tickerlake.streaming.prices import LatestIndicators
 
 DAYS = 100
+HELD_OUT_DAYS = 6
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +62,9 @@ def test_no_task_sorts_all_the_facts_of_a_heavily_reloaded_symbol(spark, bars, m
     stored = facts.STOCK_PRICE.for_storage(staged, companies)
     assert largest(stored) < bars.count() / 2
     assert_same_rows(stored, facts.STOCK_PRICE.build(staged, companies))
+
+
+def test_a_task_fits_a_bounded_number_of_symbols(spark, bars, symbols, tmp_path):
+    metrics = jobs.forecast_per_symbol(features.feature_table(price_history(bars, bars)), str(tmp_path))
+    assert values_of(metrics, "test_count") == [HELD_OUT_DAYS] * symbols
+    assert largest(StoredTable(spark, tmp_path / "predictions").read(), "input_file_name()") <= 25 * HELD_OUT_DAYS

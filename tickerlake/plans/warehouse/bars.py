@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tickerlake.functions.calendars import MARKET_CALENDAR
 from tickerlake.functions.casts import day_of, fixed_point
 from tickerlake.operators.dedupe import first_per_key
+from tickerlake.operators.partitioning import in_bounded_tasks
 from tickerlake.plans.warehouse.staging import STAGED_SYMBOL
 from tickerlake.schemas import BAR_KEY, PRICE_COLUMNS
 
@@ -34,7 +35,13 @@ def daily_bars(raw_prices: DataFrame) -> DataFrame:
 
 
 def price_history(raw_prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The *sessions*: daily bars with a close, of the symbols in ``companies`` (raw profiles or dimension)."""
+    """The *sessions*: daily bars with a close, of the symbols in ``companies`` (raw profiles or dimension).
+
+    A large market comes partitioned by symbol into tasks of bounded size, in which the indicators, the export and
+    the models go on to work. The raw rows are counted for that.
+    """
     known = companies.selectExpr(f"{STAGED_SYMBOL} AS symbol").distinct()
+    closed, row_count = daily_bars(raw_prices).where("close_price IS NOT NULL"), raw_prices.count()
+    closed, known = (in_bounded_tasks(side, ["symbol"], row_count) for side in (closed, known))
     # Not a semi join: Spark would move that before the reduction, and shuffle the raw rows by symbol alone.
-    return daily_bars(raw_prices).where("close_price IS NOT NULL").join(known, "symbol")
+    return closed.join(known, "symbol")

@@ -68,3 +68,10 @@ def test_a_task_fits_a_bounded_number_of_symbols(spark, bars, symbols, tmp_path)
     metrics = jobs.forecast_per_symbol(features.feature_table(price_history(bars, bars)), str(tmp_path))
     assert values_of(metrics, "test_count") == [HELD_OUT_DAYS] * symbols
     assert largest(StoredTable(spark, tmp_path / "predictions").read(), "input_file_name()") <= 25 * HELD_OUT_DAYS
+
+
+def test_features_are_exported_in_bounded_tasks(spark, bars, symbols, tmp_path):
+    report = features.export_features(features.feature_table(price_history(bars, bars)), str(tmp_path))
+    rows_per_symbol = DAYS - features.WARM_UP_SESSIONS
+    assert report.row_count == symbols * rows_per_symbol
+    assert largest(spark.read.csv(f"{tmp_path}/*", header=True), "input_file_name()") <= 25 * rows_per_symbol

@@ -2,14 +2,14 @@
 
 import pytest
 
-from tests.builders import at, raw, values_of
+from tests.builders import at, raw, rows_of, values_of
 from tests.comparison import assert_same_rows
-from tickerlake.operators import partitioning
+from tickerlake.operators import checks, partitioning
 from tickerlake.plans.forecast import jobs
 from tickerlake.plans.research import features
 from tickerlake.plans.warehouse import dimensions, facts, staging
 from tickerlake.plans.warehouse.bars import price_history
-from tickerlake.schemas import COMPANY, PRICE_COLUMNS
+from tickerlake.schemas import BAR_KEY, COMPANY, PRICE_COLUMNS
 from tickerlake.session import materialised
 from tickerlake.sources.stored import StoredTable
 from tickerlake.streaming.prices import LatestIndicators
@@ -75,3 +75,9 @@ def test_features_are_exported_in_bounded_tasks(spark, bars, symbols, tmp_path):
     rows_per_symbol = DAYS - features.WARM_UP_SESSIONS
     assert report.row_count == symbols * rows_per_symbol
     assert largest(spark.read.csv(f"{tmp_path}/*", header=True), "input_file_name()") <= 25 * rows_per_symbol
+
+
+def test_repeated_keys_are_counted_in_bounded_tasks(bars, symbols):
+    repeated = checks.repeated_keys(bars.union(bars), BAR_KEY, {"loads": "count(DISTINCT load_timestamp)"})
+    assert rows_of(repeated, "n_records", "loads") == [(2, 1)] * symbols * DAYS
+    assert largest(repeated) <= partitioning.ROWS_PER_TASK

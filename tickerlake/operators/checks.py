@@ -11,6 +11,7 @@ from tickerlake.functions.sql import Value, column_list, literal, quoted, rows_o
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.ordering import with_neighbour
+from tickerlake.operators.partitioning import in_bounded_tasks
 from tickerlake.operators.reshape import label_matches
 
 # How a range's end must compare with the start of the next range.
@@ -43,8 +44,13 @@ def broken_group_rules(rows: DataFrame, group_by: Sequence[str], rules: Mapping[
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], details: Mapping[str, str] | None = None) -> DataFrame:
-    """The key combinations, nulls included, with more than one row: ``n_records`` and any ``details``."""
-    return summarise(rows, keys, {"n_records": "count(*)", **(details or {})}).where("n_records > 1")
+    """The key combinations, nulls included, with more than one row: ``n_records`` and any ``details``.
+
+    Keys are mostly unique, so counting them before the shuffle would hold a whole input split and save nothing.
+    A large table is shuffled first, into tasks of bounded size.
+    """
+    spread = in_bounded_tasks(rows, keys, rows.count())
+    return summarise(spread, keys, {"n_records": "count(*)", **(details or {})}).where("n_records > 1")
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, field: str) -> DataFrame:

@@ -10,9 +10,11 @@ from tests.comparison import assert_same_rows
 from tickerlake.operators.checks import orphans
 from tickerlake.operators.joins import join_as_of
 from tickerlake.plans.forecast import queries as forecast
+from tickerlake.plans.forecast.datasets import sequence_samples
 from tickerlake.plans.ingest.lake import Lake
 from tickerlake.plans.ingest.raw_load import load_table
 from tickerlake.plans.research import queries as research
+from tickerlake.plans.research.features import MODEL_FEATURES
 from tickerlake.plans.research.inputs import feature_rows
 from tickerlake.plans.warehouse import build, dimensions, facts, staging
 from tickerlake.plans.warehouse.bars import daily_bars
@@ -170,3 +172,9 @@ def test_no_fact_broadcasts_the_company_versions(spark, configure, fact):
 def test_prices_are_rounded_before_they_are_shuffled(skewed_prices):
     after_the_shuffle, _, before_it = plan_of(daily_bars(skewed_prices)).partition("Exchange")
     assert "rint(" in before_it and "rint(" not in after_the_shuffle
+
+
+def test_input_windows_are_slices_of_rows_that_are_gathered_once(skewed_prices):
+    rows = skewed_prices.selectExpr("symbol", "date", *(f"close_price AS {name}" for name in MODEL_FEATURES))
+    windows = [line for line in plan_of(sequence_samples(rows)).splitlines() if "Window [" in line]
+    assert windows and not any("collect_list" in line for line in windows)

@@ -91,18 +91,23 @@ def sequence_samples(rows: DataFrame) -> DataFrame:
 
     This is the hand-over format for other training tools. It is 100 times the size of the feature rows, so
     the models of this package cut their windows inside their tasks instead.
+
+    A symbol's rows, which the calendar bounds, are gathered once and each input is a slice of them. A sliding
+    frame would gather every row 50 times.
     """
-    step = f"array({', '.join(MODEL_FEATURES)})"
-    samples = scale(with_bounds(with_split(rows))).selectExpr(
+    row = f"struct(date, split, array({', '.join(MODEL_FEATURES)}) AS step)"
+    series = summarise(scale(with_bounds(with_split(rows))), ["symbol"], {"series": f"sort_array(collect_list({row}))"})
+    starts = series.where(f"size(series) > {WINDOW}").selectExpr("*", "series.step AS steps")
+    samples = starts.selectExpr("*", f"explode(sequence(0, size(series) - {WINDOW + 1})) AS start").selectExpr(
         "symbol",
-        "date",
-        f"lag(date, {WINDOW}) OVER ({SERIES}) AS window_start",
-        "split",
-        "close_price AS label",
-        f"collect_list({step}) OVER ({SERIES} ROWS BETWEEN {WINDOW} PRECEDING AND 1 PRECEDING) AS inputs",
+        f"series[start + {WINDOW}].date AS date",
+        "series[start].date AS window_start",
+        f"series[start + {WINDOW}].split AS split",
+        f"steps[start + {WINDOW}][{MODEL_FEATURES.index('close_price')}] AS label",
+        f"slice(steps, start + 1, {WINDOW}) AS inputs",
     )
     blocks = ", ".join(f"slice(inputs, {start + 1}, {BLOCK_ROWS})" for start in range(0, WINDOW, BLOCK_ROWS))
-    return samples.where("split IS NOT NULL").selectExpr("*", f"array({blocks}) AS blocks")
+    return samples.selectExpr("*", f"array({blocks}) AS blocks")
 
 
 def sequence_checksums(samples: DataFrame) -> DataFrame:
@@ -117,10 +122,11 @@ def sequence_checksums(samples: DataFrame) -> DataFrame:
     steps = (
         samples.selectExpr("*", "posexplode(blocks) AS (block, block_rows)")
         .selectExpr("*", "posexplode(block_rows) AS (row_in_block, step)")
+        .selectExpr(*keys, "block", "step", f"inputs[{row}] AS flat", f"CAST({row} * {width} AS DOUBLE) AS before")
         .selectExpr(
             *keys,
             "block",
-            " + ".join(f"({row} * {width} + {j + 1}) * inputs[{row}][{j}]" for j in range(width)) + " AS weighted",
+            " + ".join(f"(before + {j + 1}) * flat[{j}]" for j in range(width)) + " AS weighted",
             " + ".join(f"step[{j}]" for j in range(width)) + " AS plain",
         )
     )

@@ -81,3 +81,9 @@ def test_repeated_keys_are_counted_in_bounded_tasks(bars, symbols):
     repeated = checks.repeated_keys(bars.union(bars), BAR_KEY, {"loads": "count(DISTINCT load_timestamp)"})
     assert rows_of(repeated, "n_records", "loads") == [(2, 1)] * symbols * DAYS
     assert largest(repeated) <= partitioning.ROWS_PER_TASK
+
+
+def test_a_task_compares_the_models_on_a_bounded_number_of_symbols(spark, bars, symbols, tmp_path):
+    compared = jobs.compare_models(features.feature_table(price_history(bars, bars)), str(tmp_path))
+    assert compared.count() == 5 * symbols
+    assert largest(StoredTable(spark, tmp_path / "predictions").read(), "input_file_name()") <= 25 * HELD_OUT_DAYS

@@ -19,7 +19,7 @@ from tickerlake.plans.research.inputs import feature_rows
 from tickerlake.plans.warehouse import build, dimensions, facts, staging
 from tickerlake.plans.warehouse.bars import daily_bars
 from tickerlake.plans.warehouse.queries import core_quality_report
-from tickerlake.schemas import COMPANY, PRICES
+from tickerlake.schemas import COMPANY, PRICES, RAW_TABLES
 from tickerlake.session import materialised
 from tickerlake.sources.catalog import Warehouse
 
@@ -178,3 +178,21 @@ def test_input_windows_are_slices_of_rows_that_are_gathered_once(skewed_prices):
     rows = skewed_prices.selectExpr("symbol", "date", *(f"close_price AS {name}" for name in MODEL_FEATURES))
     windows = [line for line in plan_of(sequence_samples(rows)).splitlines() if "Window [" in line]
     assert windows and not any("collect_list" in line for line in windows)
+
+
+@pytest.fixture(scope="module")
+def core_layer(spark):
+    """A warehouse of one made-up company, built up to its facts."""
+    warehouse = Warehouse.scratch(spark)
+    for source in RAW_TABLES:
+        warehouse.publish_table("raw", source.name, raw(spark, source, "symbol", ("A",)))
+    build.build_warehouse(warehouse, at(9), "core")
+    return warehouse
+
+
+@pytest.mark.parametrize("layer", ["marts", "audit"])
+def test_the_later_layers_broadcast_neither_companies_nor_bars(spark, configure, written_plans, core_layer, layer):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    build.build_warehouse(core_layer, at(9), layer)
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)

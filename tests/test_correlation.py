@@ -9,7 +9,7 @@ import pytest
 from tests.builders import rows_of
 from tests.comparison import run_sql
 from tickerlake.definitions import definition
-from tickerlake.operators import correlation
+from tickerlake.operators import correlation, grid
 from tickerlake.operators.components import connected_components
 from tickerlake.plans.research.queries import correlated_pairs_approx
 from tickerlake.session import small_table
@@ -167,3 +167,12 @@ def test_sketches_lose_no_pair_that_barely_reaches_the_threshold(spark):
     truth = sorted(pair for pair, value in true_correlations(vectors).items() if pair[0] < pair[1] and value >= 0.9)
     assert 0 < len(truth) < 10
     assert rows_of(correlation.highly_correlated(as_series(spark, vectors), 0.9), "id_a", "id_b") == truth
+
+
+def test_filling_the_series_shuffles_little_more_than_their_values(spark, shuffled_bytes):
+    keys, days = 200, 500
+    rows = spark.range(keys * days, numPartitions=1).selectExpr(
+        f"concat('S', id DIV {days}) AS k", f"DATE '2024-01-01' + CAST(id % {days} AS INT) AS d", "sin(id) AS v"
+    )
+    filled = grid.fill_gaps(rows, "k", "d", "v")
+    assert shuffled_bytes(lambda: grid.as_vectors(filled, "k", "d", "v").toArrow()) < 1.3 * 8 * keys * days

@@ -249,3 +249,17 @@ def test_an_export_is_plain_csv_in_half_the_space(spark, tmp_path):
     assert content.decode().startswith("s,x\né,0.0\né,1.0\né,1.4142135623730951\n")
     assert file.stat().st_size < len(content) / 2
     assert rows_of(export.read("s string, x double")) == rows_of(rows)
+
+
+def test_a_bucketed_export_keeps_every_value_and_is_grouped_without_a_shuffle(spark, table, tmp_path, shuffled_bytes):
+    rows = table("s string, n int", *((value, n) for value in AWKWARD_TEXTS for n in range(3)))
+    export, tables = text.CsvExport(spark, tmp_path / "an export"), spark.catalog.listTables()
+    export.replace(rows, text.Buckets(5, "s"))
+    with pytest.raises(Exception, match="stopped"):
+        export.replace(failing(spark.range(3)).selectExpr("'x' AS s", "id AS n"), text.Buckets(2, "s"))
+
+    read = export.read("s string, n int")
+    assert_same_rows(read, rows)
+    assert values_of(read.groupBy("s").count(), "count") == [3] * len(AWKWARD_TEXTS)
+    assert shuffled_bytes(read.groupBy("s").count().collect) == 0
+    assert spark.catalog.listTables() == tables

@@ -5,11 +5,11 @@ import pytest
 from tests.builders import at, raw, rows_of, values_of
 from tests.comparison import assert_same_rows
 from tickerlake.operators import checks, partitioning
-from tickerlake.plans.forecast import jobs
-from tickerlake.plans.research import features
+from tickerlake.plans.forecast import jobs, packed
+from tickerlake.plans.research import features, inputs
 from tickerlake.plans.warehouse import dimensions, facts, staging
 from tickerlake.plans.warehouse.bars import price_history
-from tickerlake.schemas import BAR_KEY, COMPANY, PRICE_COLUMNS
+from tickerlake.schemas import BAR_KEY, COMPANY, PRICE_COLUMNS, PRICES
 from tickerlake.session import materialised
 from tickerlake.sources.stored import StoredTable
 from tickerlake.streaming.prices import LatestIndicators
@@ -87,3 +87,16 @@ def test_a_task_compares_the_models_on_a_bounded_number_of_symbols(spark, bars,
     compared = jobs.compare_models(features.feature_table(price_history(bars, bars)), str(tmp_path))
     assert compared.count() == 5 * symbols
     assert largest(StoredTable(spark, tmp_path / "predictions").read(), "input_file_name()") <= 25 * HELD_OUT_DAYS
+
+
+def test_forecasts_from_the_feature_file_keep_its_bounded_tasks(spark, bars, symbols, tmp_path):
+    folder = str(tmp_path)
+    bars.write.parquet(PRICES.path(folder))
+    raw(spark, COMPANY, "symbol", *((f"S{number}",) for number in range(symbols))).write.parquet(COMPANY.path(folder))
+    file = inputs.feature_file(spark, folder)
+    series = packed.pack(features.model_features(features.read_features(spark, file)))
+    assert "Exchange" not in series._jdf.queryExecution().executedPlan().toString()
+
+    predictions = jobs.forecast_from_file(spark, file, f"{folder}/from_file")
+    assert largest(predictions, "input_file_name()") <= 25 * HELD_OUT_DAYS
+    assert_same_rows(predictions, jobs.train_pooled_model(inputs.feature_rows(spark, folder), f"{folder}/direct"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas
 from tickerlake.defaults import HISTORY_FLOOR
+from tickerlake.operators.partitioning import bounded_task_count
 from tickerlake.plans.forecast.jobs import forecast_from_file, score_next_session
 from tickerlake.plans.ingest.daily_run import DATASETS, ingest_datasets, run_daily
 from tickerlake.plans.ingest.lake import MODES, Lake
@@ -100,8 +101,9 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the feature file."""
     warehouse = _warehouse(spark, args)
-    sessions = price_history(warehouse.read("raw", schemas.PRICES.name), warehouse.read("core", "dim_company"))
-    export_features(feature_table(sessions), args.features)
+    prices = warehouse.read("raw", schemas.PRICES.name)
+    sessions = price_history(prices, warehouse.read("core", "dim_company"))
+    export_features(feature_table(sessions), args.features, bounded_task_count(spark, prices.count()))
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -110,3 +110,19 @@ def test_most_traded_returns_equal_a_pandas_pivot(spark, data_dir):
     actual = queries.most_traded_returns(spark, data_dir).toArrow().to_pandas().set_index("date").sort_index()
     expected.columns = [slug(f"top{rank}_{symbol}") for rank, symbol in enumerate(leaders, start=1)]
     pd.testing.assert_frame_equal(actual, expected)
+
+
+def test_quartiles_of_a_large_feature_file_are_taken_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    symbols, days = 20 * spark.sparkContext.defaultParallelism, 10
+    monkeypatch.setattr("tickerlake.operators.partitioning.ROWS_PER_TASK", 10 * days)
+    # Made up for the test: every figure is the number of its day.
+    figures = [f"CAST(id % {days} AS {kind}) AS {name}" for name, kind in features.FEATURE_COLUMNS.items()][2:]
+    rows = spark.range(symbols * days).selectExpr(
+        f"concat('S', id DIV {days}) AS symbol", f"DATE '2024-01-01' + CAST(id % {days} AS INT) AS date", *figures
+    )
+    features.export_features(rows, f"{tmp_path}/features")
+    scorecard = exploration.explore(spark, f"{tmp_path}/features", str(tmp_path))
+    assert [row.median_close for row in scorecard.collect()] == [4.5] * symbols
+    for name in ("close_summary", "volatility_box_by_year"):
+        files = spark.read.parquet(f"{tmp_path}/{name}/*").selectExpr("input_file_name() AS file")
+        assert max(size for _, size in files.groupBy("file").count().collect()) <= 25

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.operators.partitioning import in_bounded_tasks
 from tickerlake.plans.research import summaries
 from tickerlake.plans.research.features import MODEL_FEATURES, read_features
 from tickerlake.session import checkpointed, in_parallel
@@ -13,6 +14,8 @@ FEATURE_REPORTS = {
     "feature_correlation": summaries.feature_correlation,
     "feature_histograms": summaries.feature_histograms,
 }
+# These sort each symbol's values for exact quartiles. The others keep only running totals.
+BOX_REPORTS = ("close_summary", "volatility_box_by_year")
 SYMBOL_REPORTS = {
     "risk_return": summaries.risk_return,
     "risk_quadrants": summaries.risk_quadrants,
@@ -37,9 +40,11 @@ def explore(spark: SparkSession, feature_file: str, output_dir: str) -> DataFram
     used = {"symbol", "date", "upper_band", "lower_band", *MODEL_FEATURES}
     features = checkpointed(features.selectExpr(*(name for name in features.columns if name in used)))
     symbols = checkpointed(summaries.symbol_statistics(features))
+    [row_count] = symbols.selectExpr("coalesce(sum(trading_days), 0)").first()
 
     def store(name: str) -> tuple[str, DataFrame]:
-        report = FEATURE_REPORTS[name](features) if name in FEATURE_REPORTS else SYMBOL_REPORTS[name](symbols)
+        rows = in_bounded_tasks(features, ["symbol"], row_count) if name in BOX_REPORTS else features
+        report = FEATURE_REPORTS[name](rows) if name in FEATURE_REPORTS else SYMBOL_REPORTS[name](symbols)
         return name, StoredTable(spark, f"{output_dir}/{name}").replace(report)
 
     stored = dict(in_parallel(spark, store, [*FEATURE_REPORTS, *SYMBOL_REPORTS]))

@@ -1,5 +1,6 @@
 """Large tables are worked on in more tasks, not in larger ones. All symbols and prices here are made up."""
 
+import numpy as np
 import pytest
 
 from tests.builders import at, raw, rows_of, values_of
@@ -100,3 +101,18 @@ def test_forecasts_from_the_feature_file_keep_its_bounded_tasks(spark, bars, sym
     predictions = jobs.forecast_from_file(spark, file, f"{folder}/from_file")
     assert largest(predictions, "input_file_name()") <= 25 * HELD_OUT_DAYS
     assert_same_rows(predictions, jobs.train_pooled_model(inputs.feature_rows(spark, folder), f"{folder}/direct"))
+
+
+def test_small_tasks_reach_python_one_by_one_and_are_summed_before_the_shuffle(spark, shuffled_bytes):
+    cores, size = spark.sparkContext.defaultParallelism, 20_000
+    one_symbol_each = spark.range(5 * cores, numPartitions=5 * cores).selectExpr(
+        "array_repeat(0D, 8) AS features", "id AS train_count", "0L AS validation_count"
+    )
+
+    def noise_by_squared_count(all_series):
+        return np.random.default_rng(0).random(size) * len(list(all_series)) ** 2
+
+    sums = []
+    shuffled = shuffled_bytes(lambda: sums.append(packed.sum_over_tasks(one_symbol_each, noise_by_squared_count)))
+    assert np.allclose(sums[0], 5 * cores * np.random.default_rng(0).random(size))
+    assert shuffled < 2 * cores * 8 * size

@@ -80,6 +80,8 @@ def sum_over_tasks(packed: DataFrame, partial_sum: Callable[[Iterator[Series]],
         yield pa.record_batch({"start": offsets[:-1], "chunk": chunks})
 
     chunks = packed.selectExpr(*_SERIES_COLUMNS).mapInArrow(in_chunks, "start bigint, chunk array<double>")
+    # Python still gets one partition at a time, but the arrays of many are added up before they are shuffled.
+    chunks = chunks.coalesce(packed.sparkSession.sparkContext.defaultParallelism)
     sums = chunks.groupBy("start").agg(vector_to_array(Summarizer.sum(array_to_vector("chunk"))).alias("chunk"))
     values = sums.toArrow().sort_by("start")["chunk"].combine_chunks().flatten().to_numpy()
     nothing = partial_sum(iter(()))

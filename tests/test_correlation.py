@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import rows_of
@@ -43,6 +44,18 @@ def test_all_correlations(spark, vectors, block_size):
     assert result == [(a, b, pytest.approx(truth.get((a, b)))) for a in names for b in names if a <= b]
 
 
+def test_the_stored_matrix_is_whole_and_takes_little_more_than_its_values(spark, tmp_path):
+    noise = np.random.default_rng(4).normal(size=(2500, 12))
+    series = as_series(spark, {f"{i:04}": values for i, values in enumerate(noise)})
+    correlation.all_correlations(series, block_size=1250).write.parquet(str(tmp_path / "matrix"))
+
+    stored = pq.read_table(tmp_path / "matrix").sort_by([("id_a", "ascending"), ("id_b", "ascending")])
+    a, b = (stored[name].cast("int32").to_numpy() for name in ("id_a", "id_b"))
+    np.testing.assert_array_equal((a, b), np.triu_indices(len(noise)))
+    np.testing.assert_allclose(stored["correlation"].to_numpy(), np.corrcoef(noise)[a, b], rtol=0, atol=1e-14)
+    assert sum(file.stat().st_size for file in tmp_path.glob("matrix/part-*")) < 1.03 * 8 * len(stored)
+
+
 @pytest.mark.parametrize("block_size", [3, 20])
 def test_extreme_peers_are_exact_and_break_ties_by_name(spark, vectors, block_size):
     truth, expected = true_correlations(vectors), []

@@ -1,3 +1,5 @@
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,9 @@ from tickerlake.definitions import definition
 from tickerlake.functions import indicators
 from tickerlake.operators.reshape import slug
 from tickerlake.plans.research import comovement, exploration, features, queries, series, summaries
+from tickerlake.session import checkpointed, rereadable
 from tickerlake.sources.stored import StoredTable
+from tickerlake.sources.text import Buckets, CsvExport
 
 
 def with_ema(rows, span, **options):
@@ -126,3 +130,67 @@ def test_quartiles_of_a_large_feature_file_are_taken_in_bounded_tasks(spark, tmp
     for name in ("close_summary", "volatility_box_by_year"):
         files = spark.read.parquet(f"{tmp_path}/{name}/*").selectExpr("input_file_name() AS file")
         assert max(size for _, size in files.groupBy("file").count().collect()) <= 25
+
+
+def noisy_features(spark, symbols, days):
+    """Made up for the tests: feature rows whose figures are noise."""
+    kinds = list(features.FEATURE_COLUMNS.items())[2:]
+    figures = (f"CAST(hash(id, '{name}') / 1e9 AS {kind}) AS {name}" for name, kind in kinds)
+    return spark.range(symbols * days).selectExpr(
+        f"concat('S', id DIV {days}) AS symbol", f"DATE '2024-01-01' + CAST(id % {days} AS INT) AS date", *figures
+    )
+
+
+def test_exploration_neither_shuffles_nor_copies_the_rows_of_a_bucketed_file(
+    spark, tmp_path, monkeypatch, shuffled_bytes
+):
+    buckets, days = 2 * spark.sparkContext.defaultParallelism, 5000
+    monkeypatch.setattr("tickerlake.operators.partitioning.ROWS_PER_TASK", days)
+    rows, row_count = noisy_features(spark, buckets - 1, days), (buckets - 1) * days
+    features.export_features(rows.repartition(buckets, "symbol"), f"{tmp_path}/features", buckets)
+    copies, checkpoint = [], type(rows).checkpoint
+
+    def recording(frame):
+        copies.append(copy := checkpoint(frame))
+        return copy
+
+    monkeypatch.setattr(type(rows), "checkpoint", recording)
+    shuffled = shuffled_bytes(lambda: exploration.explore(spark, f"{tmp_path}/features", str(tmp_path)))
+    assert shuffled < 4 * row_count
+    assert [copy.count() for copy in copies].count(row_count) == 1
+    assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
+
+
+def test_quartiles_are_not_taken_in_buckets_that_are_too_large(spark, tmp_path, monkeypatch):
+    symbols, days = 20 * spark.sparkContext.defaultParallelism, 10
+    monkeypatch.setattr("tickerlake.operators.partitioning.ROWS_PER_TASK", 10 * days)
+    features.export_features(noisy_features(spark, symbols, days), f"{tmp_path}/features", buckets=2)
+    exploration.explore(spark, f"{tmp_path}/features", str(tmp_path))
+    for name in exploration.BOX_REPORTS:
+        files = spark.read.parquet(f"{tmp_path}/{name}/*").selectExpr("input_file_name() AS file")
+        assert max(values_of(files.groupBy("file").count(), "count")) <= 25
+
+
+@pytest.mark.parametrize("kept, scored", [("true", ["", "S2", "bare"]), ("false", [])])
+def test_exploration_in_buckets_takes_nulls_repeated_days_and_no_rows(spark, table, tmp_path, kept, scored):
+    odd = noisy_features(spark, 3, 40).selectExpr(
+        "CASE symbol WHEN 'S0' THEN NULL WHEN 'S1' THEN '' ELSE symbol END AS symbol",
+        "nullif(trunc(date, 'week'), DATE '2024-01-01') AS date",
+        "* EXCEPT (symbol, date)",
+    )
+    bare = table("symbol string, date date, close_price double", ("bare", date(2024, 1, 1), 1.0), ("void", None, None))
+    rows = odd.unionByName(bare, allowMissingColumns=True).where(kept)
+    CsvExport(spark, f"{tmp_path}/features").replace(rows, Buckets(7, "symbol"))
+    assert values_of(exploration.explore(spark, f"{tmp_path}/features", str(tmp_path)), "symbol") == scored
+    for name, report in exploration.FEATURE_REPORTS.items():
+        assert_same_rows(StoredTable(spark, tmp_path / name).read(), report(rows))
+    for name, report in exploration.SYMBOL_REPORTS.items():
+        assert_same_rows(StoredTable(spark, tmp_path / name).read(), report(summaries.symbol_statistics(rows)))
+
+
+def test_only_plain_selections_from_a_checkpoint_are_read_again_in_place(spark):
+    stored = checkpointed(spark.range(10))
+    selected = stored.where("id > 2").selectExpr("id + 1 AS id")
+    assert rereadable(selected) is selected
+    for rows in (spark.range(10), stored.distinct(), stored.selectExpr("rand() AS x").where("x > 0")):
+        assert rereadable(rows) is not rows

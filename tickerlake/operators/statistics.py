@@ -11,7 +11,7 @@ from tickerlake.functions.sql import column_list, literal, named, quoted, rows_o
 from tickerlake.operators.aggregate import summarise
 from tickerlake.operators.ordering import with_position
 from tickerlake.operators.reshape import unpivot
-from tickerlake.session import checkpointed, small_table
+from tickerlake.session import checkpointed, rereadable, small_table
 
 # Doubles this close count as equal, so that rounding noise cannot move a value over an edge.
 TOLERANCE = 1e-9
@@ -89,7 +89,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     Only rows that have all the columns count. A bin includes its lower edge, and the last also its upper.
     A constant column gets a range of 1 around its value.
     """
-    values = unpivot(checkpointed(_complete_doubles(rows, columns)), cast_to="double", field_name="feature")
+    values = unpivot(rereadable(_complete_doubles(rows, columns)), cast_to="double", field_name="feature")
     margin = "if(min(value) = max(value), 0.5D, 0)"
     bounds = {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"}
     one_row_per_column = checkpointed(summarise(values, ["feature"], bounds))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators.partitioning import in_bounded_tasks
+from tickerlake.operators.partitioning import bounded_task_count, in_bounded_tasks
 from tickerlake.plans.research import summaries
 from tickerlake.plans.research.features import MODEL_FEATURES, read_features
-from tickerlake.session import checkpointed, in_parallel
+from tickerlake.session import checkpointed, checkpointed_in_buckets, in_parallel
 from tickerlake.sources.stored import StoredTable
+from tickerlake.sources.text import CsvExport
 
 FEATURE_REPORTS = {
     "close_summary": summaries.close_summary,
@@ -34,16 +35,21 @@ SCORECARD = {
 def explore(spark: SparkSession, feature_file: str, output_dir: str) -> DataFrame:
     """Store each report as a table under ``output_dir`` and return one scorecard row per symbol.
 
-    The file is parsed once, and the scorecard is read from the stored tables so that it agrees with them.
+    The file is parsed once, into one copy that keeps its buckets and that all reports share. The scorecard is read
+    from the stored tables so that it agrees with them.
     """
     features = read_features(spark, feature_file)
     used = {"symbol", "date", "upper_band", "lower_band", *MODEL_FEATURES}
-    features = checkpointed(features.selectExpr(*(name for name in features.columns if name in used)))
-    symbols = checkpointed(summaries.symbol_statistics(features))
+    features = checkpointed_in_buckets(features.selectExpr(*(name for name in features.columns if name in used)))
+    # Gathering the one row per symbol spares each symbol report a task and a tiny file per bucket.
+    symbols = checkpointed(summaries.symbol_statistics(features).repartition("symbol"))
     [row_count] = symbols.selectExpr("coalesce(sum(trading_days), 0)").first()
+    by_symbol = features
+    if CsvExport(spark, feature_file).bucket_count("symbol") < (bounded_task_count(spark, row_count) or 0):
+        by_symbol = in_bounded_tasks(features, ["symbol"], row_count)
 
     def store(name: str) -> tuple[str, DataFrame]:
-        rows = in_bounded_tasks(features, ["symbol"], row_count) if name in BOX_REPORTS else features
+        rows = by_symbol if name in BOX_REPORTS else features
         report = FEATURE_REPORTS[name](rows) if name in FEATURE_REPORTS else SYMBOL_REPORTS[name](symbols)
         return name, StoredTable(spark, f"{output_dir}/{name}").replace(report)
 

@@ -10,7 +10,7 @@ from tickerlake.operators.aggregate import with_totals
 from tickerlake.operators.ordering import with_position
 from tickerlake.plans.research.features import MODEL_FEATURES, model_features
 from tickerlake.plans.research.series import GROWTH_FACTOR
-from tickerlake.session import checkpointed
+from tickerlake.session import rereadable
 
 MARKET_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -42,7 +42,7 @@ def risk_return(symbols: DataFrame) -> DataFrame:
 
 def risk_quadrants(symbols: DataFrame) -> DataFrame:
     """Where each symbol stands against the risk and the return of the average symbol. Ties are low."""
-    moments = checkpointed(symbols.selectExpr("symbol", "avg_return", "std_return"))
+    moments = rereadable(symbols.selectExpr("symbol", "avg_return", "std_return"))
     return with_totals(moments, {"reward": "avg(avg_return)", "risk": "avg(std_return)"}).selectExpr(
         "* EXCEPT (totals)",
         f"{safe_divide('avg_return', 'std_return')} AS sharpe_ratio",
@@ -54,7 +54,7 @@ def risk_quadrants(symbols: DataFrame) -> DataFrame:
 
 def volume_share(symbols: DataFrame) -> DataFrame:
     """Each symbol's traded volume against the whole market's and the most traded symbol's."""
-    volumes = checkpointed(symbols.selectExpr("symbol", "total_volume"))
+    volumes = rereadable(symbols.selectExpr("symbol", "total_volume"))
     totals = {"market": "sum(CAST(total_volume AS DECIMAL(20, 0)))", "largest": "max(total_volume)"}
     return with_totals(volumes, totals).selectExpr(
         "* EXCEPT (totals)",
@@ -65,7 +65,7 @@ def volume_share(symbols: DataFrame) -> DataFrame:
 
 def performance_tiers(symbols: DataFrame) -> DataFrame:
     """Rank the symbols by what 100 invested became, in thirds. ``ntile`` would favour the top third."""
-    values = checkpointed(symbols.selectExpr("symbol", "100 * growth AS final_value"))
+    values = rereadable(symbols.selectExpr("symbol", "100 * growth AS final_value"))
     ranked = with_position(values, "round(final_value, 6) DESC, symbol", "performance_rank", count_name="n")
     return ranked.selectExpr(
         "* EXCEPT (n)",

@@ -120,6 +120,37 @@ def test_correlation_matrix_uses_complete_rows_and_gives_null_for_constants(tabl
     assert cells["ac"] == cells["cc"] == (None, 3)
 
 
+def test_correlation_matrix_aggregates_a_row_once_per_column(spark, monkeypatch):
+    columns, aggregated, summarise = list("abcde"), [], statistics.summarise
+
+    def counting(values, *grouping):
+        aggregated.append(values.count())
+        return summarise(values, *grouping)
+
+    monkeypatch.setattr(statistics, "summarise", counting)
+    rows = spark.range(200, numPartitions=3).selectExpr(*(f"hash(id, '{name}') AS {name}" for name in columns))
+    cells = [correlation for _, _, correlation, _ in rows_of(statistics.correlation_matrix(rows, columns))]
+    np.testing.assert_allclose(cells, np.corrcoef(rows_of(rows), rowvar=False).ravel())
+    assert aggregated == [200 * len(columns)]
+
+
+@pytest.mark.parametrize(
+    "rows, correlations, row_count",
+    [
+        ([], [None] * 4, 0),
+        ([(None, 1.0), (2.0, math.nan)], [None] * 4, 0),
+        ([(1.0, 2.0)], [None] * 4, 1),
+        ([(1.0, 2.0), (1.0, 2.0), (1.0, 5.0)], [None, None, None, 1], 3),
+        ([(1e-200, 1.0), (2e-200, 2.0)], [None, None, None, 1], 2),
+        ([(1.0, 1.0), (math.inf, 2.0)], [math.nan, math.nan, math.nan, 1], 2),
+    ],
+)
+def test_correlation_matrix_has_every_cell_for_odd_rows(table, rows, correlations, row_count):
+    cells = rows_of(statistics.correlation_matrix(table("a double, b double", *rows), ["a", "b"]))
+    assert [(a + b, n) for a, b, _, n in cells] == [(pair, row_count) for pair in ("aa", "ab", "ba", "bb")]
+    assert [correlation for _, _, correlation, _ in cells] == pytest.approx(correlations, nan_ok=True)
+
+
 def test_histograms_equal_numpy(table):
     values = np.random.default_rng(0).normal(size=300)
     bins = statistics.histograms(table("x double, same double", *((x, 2.0) for x in values)), ["x", "same"], 7)

@@ -1,7 +1,7 @@
 """Descriptive statistics in long form: the numbers behind box plots, histograms and heat maps."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, permutations
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,17 +70,27 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A constant column gives null, where Spark's ``corr`` would raise or return rounding noise.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
+    # One group per column: a single group with every pair is too wide for Spark to compile into one loop.
     values = _complete_doubles(rows, columns).selectExpr(
-        rows_of({"pair": str(number), "x": quoted(a), "y": quoted(b)} for number, (a, b) in enumerate(pairs))
+        rows_of({"_column": str(number), "_value": quoted(name)} for number, name in enumerate(columns)), "*"
     )
-    pearson = "try_divide(covar_pop(x, y), sqrt(covar_pop(x, x) * covar_pop(y, y)))"
-    measured = summarise(
-        values, ["pair"], {"correlation": f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)", "n": "count(*)"}
+    with_each = ", ".join(f"covar_pop(_value, {quoted(name)})" for name in columns)
+    moments = {"varies": "min(_value) < max(_value)", "covariances": f"array({with_each})", "n": "count(*)"}
+    one_row_per_column = summarise(values, ["_column"], moments).collect()
+
+    covariance = {}
+    for a, varies, covariances, _ in one_row_per_column:
+        for b in range(a, len(columns)):
+            covariance[a, b] = covariance[b, a] = covariances[b] if varies else None
+    cells = (
+        (columns[a], columns[b], covariance.get((a, b)), covariance.get((a, a)), covariance.get((b, b)))
+        for a, b in product(range(len(columns)), repeat=2)
     )
-    cells = sorted({(number, *cell) for number, pair in enumerate(pairs) for cell in permutations(pair)})
-    matrix = small_table(rows.sparkSession, cells, "pair int, feature_a string, feature_b string")
-    return matrix.join(measured, "pair", "left").selectExpr("* EXCEPT (pair, n)", "coalesce(n, 0) AS row_count")
+    schema = "feature_a string, feature_b string, covariance double, variance_a double, variance_b double"
+    matrix = small_table(rows.sparkSession, cells, schema).coalesce(1)
+    pearson = "try_divide(covariance, sqrt(variance_a * variance_b))"
+    row_count = one_row_per_column[0].n if one_row_per_column else 0
+    return matrix.selectExpr("feature_a", "feature_b", f"{pearson} AS correlation", f"{row_count}L AS row_count")
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:

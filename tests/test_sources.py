@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import rows_of, values_of
 from tests.comparison import assert_same_rows
@@ -263,3 +264,31 @@ def test_a_bucketed_export_keeps_every_value_and_is_grouped_without_a_shuffle(sp
     assert values_of(read.groupBy("s").count(), "count") == [3] * len(AWKWARD_TEXTS)
     assert shuffled_bytes(read.groupBy("s").count().collect) == 0
     assert spark.catalog.listTables() == tables
+
+
+def test_a_bucketed_export_plans_no_sort(spark, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def explaining(writer, name, *arguments, **options):
+        save(writer, name, *arguments, **options)
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM range(9)").first().plan)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", explaining)
+    text.CsvExport(spark, tmp_path).replace(spark.range(9).repartition(3, "id"), text.Buckets(3, "id"))
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("tasks, copies", [(5, 9), (1, 9), (5, 0)], ids=["one bucket each", "mixed buckets", "empty"])
+def test_a_bucketed_export_keeps_null_and_repeated_rows_in_small_files(
+    spark, table, tmp_path, monkeypatch, tasks, copies
+):
+    monkeypatch.setattr(text, "CSV_ROWS_PER_FILE", 4)
+    rows = table("s string, n int", *((value, 1) for value in AWKWARD_TEXTS * copies))
+    export = text.CsvExport(spark, tmp_path)
+    export.replace(rows.repartition(tasks, "s"), text.Buckets(5, "s"))
+
+    read = export.read("s string, n int")
+    assert_same_rows(read.groupBy("s", "n").count(), rows.groupBy("s", "n").count())
+    assert read.selectExpr("input_file_name() AS file").groupBy("file").count().where("count > 4").isEmpty()

@@ -3,6 +3,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import random_walk, rows_of, sessions, values_of
 from tests.comparison import assert_same_rows, run_sql
@@ -161,6 +162,29 @@ def test_exploration_neither_shuffles_nor_copies_the_rows_of_a_bucketed_file(
     assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
 
 
+def test_exploration_finds_ranges_and_covariances_in_one_pass(spark, tmp_path, monkeypatch):
+    report = features.export_features(noisy_features(spark, 3, 10), f"{tmp_path}/features")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    monkeypatch.setattr(exploration, "checkpointed_in_buckets", lambda rows: checkpointed(rows).where(counted("date")))
+    exploration.explore(spark, f"{tmp_path}/features", str(tmp_path))
+    passes = ["symbol statistics", *exploration.BOX_REPORTS, "ranges and covariances", "bin counts"]
+    assert rows_read.value == len(passes) * report.row_count
+
+
+@pytest.mark.parametrize("rsi", ["rsi", "7D", "if(rsi > 0, rsi, NULL)", "if(rsi > 0, rsi, double('NaN'))", "NULL"])
+def test_shared_moments_give_the_same_histograms_of_constant_missing_and_repeated_values(spark, rsi):
+    once = noisy_features(spark, 2, 10).withColumn("rsi", F.expr(rsi))
+    rows = checkpointed(once.union(once).coalesce(2))
+    shared = summaries.feature_histograms(rows, summaries.feature_moments(rows))
+    assert rows_of(shared) == rows_of(summaries.feature_histograms(rows))
+
+
 def test_quartiles_are_not_taken_in_buckets_that_are_too_large(spark, tmp_path, monkeypatch):
     symbols, days = 20 * spark.sparkContext.defaultParallelism, 10
     monkeypatch.setattr("tickerlake.operators.partitioning.ROWS_PER_TASK", 10 * days)

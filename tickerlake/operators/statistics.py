@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,23 +66,39 @@ def _complete_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*named({name: f"CAST({quoted(name)} AS DOUBLE)" for name in columns})).dropna()
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, over the rows that have them all, in one pass.
+class Moments(NamedTuple):
+    """The range of the column at ``position`` among some columns, and its covariance with each of them."""
 
-    A constant column gives null, where Spark's ``corr`` would raise or return rounding noise.
-    """
+    position: int
+    minimum: float
+    maximum: float
+    covariances: list[float]
+    row_count: int
+
+
+def column_moments(rows: DataFrame, columns: Sequence[str]) -> list[Moments]:
+    """Each column's moments over the rows that have all the columns, in one pass; none if there are no such rows."""
     # One group per column: a single group with every pair is too wide for Spark to compile into one loop.
     values = _complete_doubles(rows, columns).selectExpr(
         rows_of({"_column": str(number), "_value": quoted(name)} for number, name in enumerate(columns)), "*"
     )
     with_each = ", ".join(f"covar_pop(_value, {quoted(name)})" for name in columns)
-    moments = {"varies": "min(_value) < max(_value)", "covariances": f"array({with_each})", "n": "count(*)"}
-    one_row_per_column = summarise(values, ["_column"], moments).collect()
+    moments = {"min": "min(_value)", "max": "max(_value)", "covariances": f"array({with_each})", "n": "count(*)"}
+    return [Moments(*row) for row in summarise(values, ["_column"], moments).collect()]
+
 
+def correlation_matrix(rows: DataFrame, columns: Sequence[str], moments: Sequence[Moments] | None = None) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns, over the rows that have them all, in one pass.
+
+    A constant column gives null, where Spark's ``corr`` would raise or return rounding noise.
+    The :func:`column_moments` of the same rows and columns, if at hand, spare the pass.
+    """
+    if moments is None:
+        moments = column_moments(rows, columns)
     covariance = {}
-    for a, varies, covariances, _ in one_row_per_column:
+    for a, minimum, maximum, covariances, _ in moments:
         for b in range(a, len(columns)):
-            covariance[a, b] = covariance[b, a] = covariances[b] if varies else None
+            covariance[a, b] = covariance[b, a] = covariances[b] if minimum < maximum else None
     cells = (
         (columns[a], columns[b], covariance.get((a, b)), covariance.get((a, a)), covariance.get((b, b)))
         for a, b in product(range(len(columns)), repeat=2)
@@ -89,20 +106,27 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     schema = "feature_a string, feature_b string, covariance double, variance_a double, variance_b double"
     matrix = small_table(rows.sparkSession, cells, schema).coalesce(1)
     pearson = "try_divide(covariance, sqrt(variance_a * variance_b))"
-    row_count = one_row_per_column[0].n if one_row_per_column else 0
+    row_count = moments[0].row_count if moments else 0
     return matrix.selectExpr("feature_a", "feature_b", f"{pearson} AS correlation", f"{row_count}L AS row_count")
 
 
-def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
+def histograms(
+    rows: DataFrame, columns: Sequence[str], bins: int = 30, moments: Sequence[Moments] | None = None
+) -> DataFrame:
     """Counts in equal-width bins from each column's least to its greatest value, empty bins included.
 
     Only rows that have all the columns count. A bin includes its lower edge, and the last also its upper.
     A constant column gets a range of 1 around its value.
+    The :func:`column_moments` of the same rows and columns, if at hand, spare the pass that finds the ranges.
     """
     values = unpivot(rereadable(_complete_doubles(rows, columns)), cast_to="double", field_name="feature")
-    margin = "if(min(value) = max(value), 0.5D, 0)"
-    bounds = {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"}
-    one_row_per_column = checkpointed(summarise(values, ["feature"], bounds))
+    if moments is None:
+        ranges = checkpointed(summarise(values, ["feature"], {"minimum": "min(value)", "maximum": "max(value)"}))
+    else:
+        known = ((columns[column.position], column.minimum, column.maximum) for column in moments)
+        ranges = small_table(rows.sparkSession, known, "feature string, minimum double, maximum double").coalesce(1)
+    margin = "if(minimum = maximum, 0.5D, 0)"
+    one_row_per_column = ranges.selectExpr("feature", f"minimum - {margin} AS low", f"maximum + {margin} AS high")
 
     number = f"least(CAST({bins} * (value - low) / (high - low) + {TOLERANCE} AS INT) + 1, {bins})"
     binned = values.join(F.broadcast(one_row_per_column), "feature").selectExpr("feature", f"{number} AS bin")

@@ -47,10 +47,15 @@ def explore(spark: SparkSession, feature_file: str, output_dir: str) -> DataFram
     by_symbol = features
     if CsvExport(spark, feature_file).bucket_count("symbol") < (bounded_task_count(spark, row_count) or 0):
         by_symbol = in_bounded_tasks(features, ["symbol"], row_count)
+    moments = summaries.feature_moments(features)
 
     def store(name: str) -> tuple[str, DataFrame]:
-        rows = by_symbol if name in BOX_REPORTS else features
-        report = FEATURE_REPORTS[name](rows) if name in FEATURE_REPORTS else SYMBOL_REPORTS[name](symbols)
+        if name in SYMBOL_REPORTS:
+            report = SYMBOL_REPORTS[name](symbols)
+        elif name in BOX_REPORTS:
+            report = FEATURE_REPORTS[name](by_symbol)
+        else:
+            report = FEATURE_REPORTS[name](features, moments)
         return name, StoredTable(spark, f"{output_dir}/{name}").replace(report)
 
     stored = dict(in_parallel(spark, store, [*FEATURE_REPORTS, *SYMBOL_REPORTS]))

@@ -95,11 +95,16 @@ def market_quantiles(features: DataFrame) -> DataFrame:
     return statistics.approximate_quantiles(by_year, ["year"], columns, MARKET_QUANTILES)
 
 
-def feature_correlation(features: DataFrame) -> DataFrame:
+def feature_moments(features: DataFrame) -> list[statistics.Moments]:
+    """The pooled ranges and covariances behind the model features' correlations and histograms."""
+    return statistics.column_moments(model_features(features), MODEL_FEATURES)
+
+
+def feature_correlation(features: DataFrame, moments: list[statistics.Moments] | None = None) -> DataFrame:
     """The model features' correlations with each other, over all symbols pooled."""
-    return statistics.correlation_matrix(model_features(features), MODEL_FEATURES)
+    return statistics.correlation_matrix(model_features(features), MODEL_FEATURES, moments)
 
 
-def feature_histograms(features: DataFrame) -> DataFrame:
+def feature_histograms(features: DataFrame, moments: list[statistics.Moments] | None = None) -> DataFrame:
     """A histogram of each model feature, over all symbols pooled."""
-    return statistics.histograms(model_features(features), MODEL_FEATURES)
+    return statistics.histograms(model_features(features), MODEL_FEATURES, moments=moments)
